@@ -115,3 +115,27 @@ SELECT * FROM (
   SELECT p.*, TIMESTAMP '2026-09-23 00:30:00' AS calculated_at FROM newrows p
 )
 """
+
+DAILY_PROFITABILITY_RUN_SQL = EXPENSE_CTES + """
+, newrows AS (SELECT * FROM profit WHERE report_date = DATE '2026-09-27'),
+after AS (
+  SELECT v.vehicle_id, v.profitability_status FROM vehicle_profit v ANTI JOIN newrows p USING (vehicle_id, report_date)
+  WHERE v.report_date = DATE '2026-09-27'
+  UNION ALL SELECT vehicle_id, profitability_status FROM newrows
+)
+SELECT profitability_status, count(*) AS vehicles FROM after GROUP BY 1 ORDER BY 1
+"""
+
+EXPORT_PROFITABILITY_REPORT_SQL = """
+SELECT vehicle_id, report_date,
+  CAST(round(CAST(earnings AS DECIMAL(18, 6)), 2) AS DOUBLE) AS earnings,
+  CAST(round(CAST(fuel_cost AS DECIMAL(18, 6)), 2) AS DOUBLE) AS fuel_cost,
+  CAST(round(CAST(maintenance_cost AS DECIMAL(18, 6)), 2) AS DOUBLE) AS maintenance_cost,
+  CAST(round(CAST(operating_cost AS DECIMAL(18, 6)), 2) AS DOUBLE) AS operating_cost,
+  CAST(round(CAST(profit AS DECIMAL(18, 6)), 2) AS DOUBLE) AS profit,
+  CAST(round(CAST(profit_margin AS DECIMAL(18, 6)), 2) AS DOUBLE) AS profit_margin,
+  CAST(round(CAST(distance_covered AS DECIMAL(18, 6)), 2) AS DOUBLE) AS distance_covered,
+  service_flag, profitability_status
+FROM vehicle_profit WHERE report_date = DATE '2026-09-22'
+ORDER BY round(CAST(profit AS DECIMAL(18, 6)), 2), vehicle_id
+"""

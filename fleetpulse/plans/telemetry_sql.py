@@ -228,3 +228,26 @@ SELECT TIMESTAMP '2026-09-27 12:00:00' AS as_of,
   count(*) FILTER (WHERE broker_ts > TIMESTAMP '2026-09-27 11:59:00') AS recent_rows
 FROM ev WHERE broker_ts <= TIMESTAMP '2026-09-27 12:00:00'
 """
+
+FLEET_EARNINGS_UNROUNDED_SQL = TELEMETRY_CTES + """
+SELECT zone, time_of_day, count(*) AS trips, CAST(sum(CAST(final_fare AS DECIMAL(18, 6))) AS DOUBLE) AS earnings
+FROM trips GROUP BY zone, time_of_day ORDER BY zone, time_of_day
+"""
+
+TELEMETRY_DAILY_PARTITIONS_SQL = TELEMETRY_CTES + """
+SELECT CAST(event_timestamp AS DATE) AS event_date, count(*) AS "rows" FROM ev GROUP BY 1 ORDER BY 1
+"""
+
+UPSERT_FLEET_METRICS_SQL = TELEMETRY_CTES + """
+, newrows AS (
+  SELECT s.*, coalesce(e.trips, 0) AS trips, coalesce(e.earnings, 0.0) AS earnings
+  FROM win_states s LEFT JOIN win_earnings e USING (window_start, window_end, zone, time_of_day)
+)
+SELECT timezone('UTC', m.window_start) AS window_start, timezone('UTC', m.window_end) AS window_end, m.zone, m.time_of_day,
+  m.active_vehicles, m.idle_vehicles, m.enroute_vehicles, m.on_trip_vehicles, m.trips, m.earnings
+FROM window_metrics m
+WHERE NOT EXISTS (SELECT 1 FROM newrows n WHERE n.window_start = timezone('UTC', m.window_start)
+  AND n.window_end = timezone('UTC', m.window_end) AND n.zone = m.zone AND n.time_of_day = m.time_of_day)
+UNION ALL
+SELECT * FROM newrows
+"""
