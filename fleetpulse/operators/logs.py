@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.sources.messages import parse_once
+
 RECORD_KEYS = ("ts", "level", "service", "stage", "event")
 LEVEL_RANK = {"INFO": 0, "WARNING": 1, "ERROR": 2}
 LOG_COLUMNS = ["log_file", "line_no", "ts", "level", "service", "stage", "event", "fields"]
@@ -24,16 +26,9 @@ def parse_logs(lines: DataFrame) -> DataFrame:
     dropped without failing the job.
     """
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    parsed = lines.select(
-        "log_file",
-        "line_no",
-        text.alias("_text"),
-    ).select(
-        "log_file",
-        "line_no",
-        "_text",
-        F.when(F.col("_text").startswith("{"), F.from_json("_text", "map<string,string>")).alias("_m"),
-    )
+    stripped = lines.select("log_file", "line_no", text.alias("_text"))
+    as_map = F.when(F.col("_text").startswith("{"), F.from_json("_text", "map<string,string>"))
+    parsed = parse_once(stripped, as_map, "_m")
     m = F.col("_m")
     has_keys = F.map_contains_key(m, "ts") & F.map_contains_key(m, "event")
     rec = parsed.filter(m.isNotNull() & has_keys).select(

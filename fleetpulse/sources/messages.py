@@ -60,16 +60,44 @@ def read_landed_topic(
     """
     use_utc(spark)
     if not streaming:
-        return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+        return spread_messages(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
     reader = spark.readStream.schema(MESSAGES).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
+def spread_messages(msgs: DataFrame) -> DataFrame:
+    """Spread a landed topic over the cluster when it arrives in fewer scan partitions
+    than there are task slots.
+
+    Decoding JSON is the expensive step of every telemetry job. A topic landed as a few
+    large unsplittable files would otherwise be decoded by a handful of tasks. Large
+    inputs already scan in many partitions and are left alone, so the extra shuffle is
+    only paid when it is cheap. Messages are hashed on their unique broker position,
+    which keeps the placement deterministic when a task is retried.
+    """
+    slots = msgs.sparkSession.sparkContext.defaultParallelism
+    if msgs.rdd.getNumPartitions() >= slots:
+        return msgs
+    return msgs.repartition(slots, "kafka_partition", "msg_offset")
+
+
+def parse_once(df: DataFrame, parsed, name: str) -> DataFrame:
+    """Add the value of an expensive expression (a JSON parse) as column ``name``,
+    evaluated once per row.
+
+    A plain projection would let the optimizer push later filters below it by copying
+    the expression into every predicate that uses one of its fields, parsing the same
+    text a dozen times per row. Producing the value through a one-element generator
+    keeps it a single evaluation, placed after any repartitioning of the input.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def _decode(msgs: DataFrame, schema: str) -> DataFrame:
     body = F.from_json(F.col("msg_value").cast("string"), schema, {"mode": "PERMISSIVE"})
-    return msgs.select(*_ENVELOPE, body.alias("m")).select(*_ENVELOPE, "m.*")
+    return parse_once(msgs.select(*_ENVELOPE, "msg_value"), body, "m").select(*_ENVELOPE, "m.*")
 
 
 def decode_telemetry(msgs: DataFrame) -> DataFrame:
