@@ -60,11 +60,16 @@ def streaming_fleet_metrics(ev: DataFrame, length: str = "5 minutes", lateness:
     )
 
 
-def upsert_fleet_metrics(spark: SparkSession, new_rows: DataFrame, table: str) -> DataFrame:
+def merge_metric_rows(spark: SparkSession, new_rows: DataFrame, table: str) -> None:
     """Merge metric rows into the metrics table at ``table`` by window, zone and time of
     day, rewriting only the touched window dates. Replaying rows changes nothing."""
     batch = new_rows.select(*METRIC_COLUMNS).withColumn(PARTITION, F.to_date("window_start"))
     upsert_partitions(spark, batch, table, METRIC_KEY + [PARTITION], PARTITION)
+
+
+def upsert_fleet_metrics(spark: SparkSession, new_rows: DataFrame, table: str) -> DataFrame:
+    """``merge_metric_rows``, then the whole table."""
+    merge_metric_rows(spark, new_rows, table)
     return read_metrics_table(spark, table)
 
 
@@ -77,7 +82,7 @@ def start_fleet_metrics_stream(msgs: DataFrame, table: str, checkpoint: str, len
     metrics = streaming_fleet_metrics(clean_telemetry(decode_telemetry(msgs)), length)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_fleet_metrics(spark, batch, table)
+        merge_metric_rows(spark, batch, table)
 
     return start(metrics, checkpoint, available_now=available_now, foreach_batch=each_batch)
 

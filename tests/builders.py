@@ -65,3 +65,28 @@ def expense(**overrides) -> dict:
     }
     e.update(overrides)
     return e
+
+
+def write_topic_file(folder: str, name: str, bodies: list, start_offset: int = 0, arrivals=None, partition: int = 0) -> None:
+    """Land message bodies as one Parquet file ``<folder>/<name>-<offset>.parquet``."""
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    values, keys, times = [], [], []
+    for i, b in enumerate(bodies):
+        values.append(json.dumps(b).encode() if isinstance(b, dict) else (b.encode() if isinstance(b, str) else None))
+        keys.append((b.get("vehicle_id") or "").strip().encode() if isinstance(b, dict) and b.get("vehicle_id") else None)
+        times.append(arrivals[i] if arrivals else dt.datetime(2026, 10, 1, 12, 0, tzinfo=UTC) + dt.timedelta(seconds=start_offset + i))
+    table = pa.table(
+        {
+            "kafka_partition": pa.array([partition] * len(bodies), pa.int32()),
+            "msg_offset": pa.array(range(start_offset, start_offset + len(bodies)), pa.int64()),
+            "msg_key": pa.array(keys, pa.binary()),
+            "msg_value": pa.array(values, pa.binary()),
+            "broker_ts": pa.array(times, pa.timestamp("us", tz="UTC")),
+        }
+    )
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(table, os.path.join(folder, f"{name}-{start_offset:08d}.parquet"))
