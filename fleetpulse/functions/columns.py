@@ -117,5 +117,19 @@ def labels_json(labels: Column | str) -> Column:
 
 
 def _quoted(c: Column) -> Column:
-    arr = F.to_json(F.array(c))
-    return F.regexp_extract(arr, r"^\[(.*)\]$", 1)
+    """JSON string literal with every non-ASCII character escaped as ``\\uXXXX``.
+
+    This is the common JSON writer default, so label texts compare equal to those of
+    other producers of the same series.
+    """
+    raw = F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    escaped = F.array_join(
+        F.transform(
+            F.split(raw, ""),
+            lambda ch: F.when(
+                F.ascii(ch) > 127, F.concat(F.lit("\\u"), F.lower(F.lpad(F.hex(F.ascii(ch)), 4, "0")))
+            ).otherwise(ch),
+        ),
+        "",
+    )
+    return F.when(raw.rlike("[^\\x00-\\x7F]"), escaped).otherwise(raw)

@@ -1,80 +1,169 @@
-"""All business and freshness gauges at one moment, as one long table of samples."""
+"""All business and freshness gauges at one moment, as one long table of samples.
+
+The telemetry topic is read once. Each clean event becomes a vehicle row and, when it
+has a trip, a trip row; one aggregation keyed by ``(kind, id)`` yields every vehicle's
+latest state, last active time and arrival freshness, and every trip's final fare. Each
+vehicle and trip then emits its gauge contributions, and one final aggregation keyed by
+``(metric, labels)`` adds them up. Global gauges (counts over the fleet, the newest
+arrival) are reduced map-side, so no single task receives all vehicles.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import exact_money, labels_json
-from fleetpulse.operators.fleet import trip_final_fare, vehicle_idle_rows
-from fleetpulse.operators.reports import profitability_gauges, report_freshness, telemetry_freshness
+from fleetpulse.functions import exact_money, labels_json, seconds_between
+from fleetpulse.operators.reports import profitability_gauges, report_freshness
 
 SNAPSHOT_COLUMNS = ["metric", "labels", "ts", "value"]
 IDLE_THRESHOLD_MINUTES = 180.0
+RECENT_SECONDS = 60
+
+_GAUGE = "struct<metric:string,labels:map<string,string>,value:double,money:decimal(28,6),how:string>"
 
 
-def _labels(*pairs):
-    """JSON labels from (name, column) pairs; a null value leaves its key out."""
+def _labels(*pairs) -> Column:
+    """A label map from (name, column) pairs; a null value leaves its key out."""
     entries = [F.when(v.isNotNull(), F.struct(F.lit(k).alias("key"), v.alias("value"))) for k, v in pairs]
     arr = F.filter(F.array(*entries), lambda e: e.isNotNull()) if entries else F.array()
-    return labels_json(F.map_from_entries(arr.cast("array<struct<key:string,value:string>>")))
+    return F.map_from_entries(arr.cast("array<struct<key:string,value:string>>"))
 
 
-def _rows(df: DataFrame, metric, labels, value) -> DataFrame:
-    metric_col = F.lit(metric) if isinstance(metric, str) else metric
-    return df.select(metric_col.alias("metric"), labels.alias("labels"), F.col(value).cast("double").alias("value") if isinstance(value, str) else value.cast("double").alias("value"))
+def _gauge(metric: str, labels: Column, value: Column, how: str = "sum") -> Column:
+    """One gauge contribution; ``how`` (sum, min, max or money, an exact sum) says how
+    contributions to one series combine."""
+    money = how == "money"
+    return F.struct(
+        F.lit(metric).alias("metric"),
+        labels.alias("labels"),
+        (F.lit(None) if money else value).cast("double").alias("value"),
+        (value if money else F.lit(None)).cast("decimal(28,6)").alias("money"),
+        F.lit(how).alias("how"),
+    ).cast(_GAUGE)
 
 
-def metric_snapshot(ev: DataFrame, prof: DataFrame, as_of) -> DataFrame:
-    """Gauges at ``as_of``: vehicle states per zone, trips and earnings per zone and time
-    of day, latest-day profitability, idle minutes per vehicle, the idle alert count and
-    telemetry and report freshness. ``ev`` must carry ``broker_ts`` for freshness.
+def _as_ts(as_of) -> dt.datetime:
+    if isinstance(as_of, dt.datetime):
+        return as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
+    return dt.datetime.fromisoformat(str(as_of).replace("Z", "+00:00"))
 
-    Vehicle state and idle time come from one per-vehicle aggregation that both the
-    zone counts and the idle gauges reuse.
-    """
-    at = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of).replace("Z", "+00:00"))
-    idle = vehicle_idle_rows(ev)
-    zone = F.col("zone")
-    st = F.col("status")
-    states = idle.groupBy("zone").agg(
-        F.count(F.lit(1)).alias("a"),
-        F.count_if(st == "idle").alias("i"),
-        F.count_if(st == "enroute").alias("e"),
-        F.count_if(st == "on_trip").alias("o"),
+
+def fleet_entities(ev: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """One row per vehicle (kind ``v``) and per trip (kind ``t``) from a single pass."""
+    at = F.lit(as_of)
+    recent_from = F.lit(as_of - dt.timedelta(seconds=RECENT_SECONDS))
+    has_trip = F.col("trip_id").isNotNull() & (F.col("trip_id") != "")
+    keys = F.array(
+        F.struct(F.lit("v").alias("kind"), F.col("vehicle_id").alias("id")),
+        F.when(has_trip, F.struct(F.lit("t").alias("kind"), F.col("trip_id").alias("id"))),
+    )
+    rows = ev.select("*", F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("_k"))
+    is_v = F.col("_k.kind") == "v"
+    arrived = is_v & (F.col("broker_ts") <= at)
+    return rows.groupBy(F.col("_k.kind").alias("kind"), F.col("_k.id").alias("id")).agg(
+        F.max(F.when(is_v, F.struct("event_timestamp", "event_id", "zone", "status"))).alias("latest"),
+        F.max(F.when(is_v & F.col("status").isin("enroute", "on_trip"), F.col("event_timestamp"))).alias("idle_since"),
+        F.max(F.when(arrived, F.col("broker_ts"))).alias("newest_arrival"),
+        F.count_if(arrived & (F.col("broker_ts") > recent_from)).alias("recent"),
+        F.max(F.when(~is_v, F.struct("fare", "event_timestamp", "event_id", "zone", "time_of_day"))).alias("final"),
     )
+
+
+def _vehicle_gauges(as_of: dt.datetime) -> Column:
+    zone = F.col("latest.zone")
+    status = F.col("latest.status")
+    minutes = F.when(
+        (status == "idle") & F.col("idle_since").isNotNull(),
+        seconds_between("latest.event_timestamp", "idle_since") / F.lit(60.0),
+    ).otherwise(F.lit(0.0))
     zl = _labels(("zone", zone))
-    parts = [
-        _rows(states, "fleet_active_vehicles", zl, "a"),
-        _rows(states, "fleet_idle_vehicles", zl, "i"),
-        _rows(states, "fleet_enroute_vehicles", zl, "e"),
-        _rows(states, "fleet_on_trip_vehicles", zl, "o"),
-    ]
-    earn = trip_final_fare(ev).groupBy("zone", "time_of_day").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum(exact_money("final_fare")).alias("earnings")
+    one = F.lit(1)
+    return F.array(
+        _gauge("fleet_active_vehicles", zl, one),
+        _gauge("fleet_idle_vehicles", zl, (status == "idle").cast("int")),
+        _gauge("fleet_enroute_vehicles", zl, (status == "enroute").cast("int")),
+        _gauge("fleet_on_trip_vehicles", zl, (status == "on_trip").cast("int")),
+        _gauge(
+            "vehicle_idle_minutes",
+            _labels(("vehicle_id", F.col("id")), ("zone", F.coalesce(zone, F.lit("unknown")))),
+            minutes,
+        ),
+        _gauge("vehicles_idle_too_long", _labels(), (minutes > F.lit(IDLE_THRESHOLD_MINUTES)).cast("int")),
+        _gauge("telemetry_age_seconds", _labels(), seconds_between(F.lit(as_of), "newest_arrival"), "min"),
+        _gauge("telemetry_events_last_minute", _labels(), F.col("recent")),
+    )
+
+
+def _trip_gauges() -> Column:
+    tl = _labels(("time_of_day", F.col("final.time_of_day")), ("zone", F.col("final.zone")))
+    return F.array(
+        _gauge("fleet_trips_total", tl, F.lit(1)),
+        _gauge("fleet_earnings_total", tl, exact_money("final.fare"), "money"),
     )
-    zt = _labels(("time_of_day", F.col("time_of_day")), ("zone", zone))
-    parts += [_rows(earn, "fleet_trips_total", zt, "trips"), _rows(earn, "fleet_earnings_total", zt, "earnings")]
+
+
+def _defaults() -> Column:
+    """Global gauges that exist even without telemetry."""
+    return F.array(
+        _gauge("vehicles_idle_too_long", _labels(), F.lit(0)),
+        _gauge("idle_alert_threshold_minutes", _labels(), F.lit(IDLE_THRESHOLD_MINUTES), "max"),
+        _gauge("telemetry_events_last_minute", _labels(), F.lit(0)),
+        _gauge("telemetry_age_seconds", _labels(), F.lit(None), "min"),
+    )
+
+
+def metric_snapshot(ev: DataFrame, prof: DataFrame, as_of) -> DataFrame:
+    """Gauges at ``as_of``: vehicle states per zone, trips and unrounded earnings per zone
+    and time of day, latest-day profitability, idle minutes per vehicle, the idle alert
+    count, and telemetry and report freshness. ``ev`` must carry ``broker_ts``; only
+    freshness is cut at ``as_of``. ``labels`` is JSON text with sorted keys.
+    """
+    at = _as_ts(as_of)
+    entities = fleet_entities(ev, at)
+    contributions = entities.select(
+        F.explode(F.when(F.col("kind") == "v", _vehicle_gauges(at)).otherwise(_trip_gauges())).alias("g")
+    )
+    defaults = prof.sparkSession.range(1).select(F.explode(_defaults()).alias("g"))
     gauges = profitability_gauges(prof)
     label_key = F.when(F.col("metric") == "vehicles_by_status", F.lit("status")).otherwise(F.lit("vehicle_id"))
-    gl = labels_json(
-        F.when(F.col("label").isNotNull(), F.create_map(label_key, F.col("label"))).otherwise(
-            F.create_map().cast("map<string,string>")
+    profit_rows = gauges.select(
+        F.struct(
+            F.col("metric"),
+            F.when(F.col("label").isNotNull(), F.create_map(label_key, F.col("label")))
+            .otherwise(F.create_map().cast("map<string,string>"))
+            .alias("labels"),
+            F.col("value").alias("_v"),
+        ).alias("g")
+    )
+    report = report_freshness(prof, at).select(
+        F.struct(F.lit("report_age_seconds").alias("metric"), _labels().alias("labels"), F.col("age_seconds").alias("_v")).alias("g")
+    )
+    how = F.col("_how")
+    summed = (
+        contributions.unionByName(defaults)
+        .select(F.col("g.metric").alias("metric"), labels_json("g.labels").alias("labels"), "g.value", "g.money", "g.how")
+        .groupBy("metric", "labels")
+        .agg(
+            F.sum(F.when(F.col("how") == "sum", F.col("value"))).alias("_sum"),
+            F.min(F.when(F.col("how") == "min", F.col("value"))).alias("_min"),
+            F.max(F.when(F.col("how") == "max", F.col("value"))).alias("_max"),
+            F.sum("money").alias("_money"),
+            F.max(F.col("how")).alias("_how"),
         )
+        .select(
+            "metric",
+            "labels",
+            F.when(how == "sum", F.col("_sum"))
+            .when(how == "min", F.coalesce(F.col("_min"), F.lit(float("inf"))))
+            .when(how == "money", F.col("_money").cast("double"))
+            .otherwise(F.col("_max"))
+            .alias("value"),
+        )
+    )
+    exact = profit_rows.unionByName(report).select(
+        F.col("g.metric").alias("metric"), labels_json("g.labels").alias("labels"), F.col("g._v").cast("double").alias("value")
     )
-    parts.append(_rows(gauges, F.col("metric"), gl, "value"))
-    vl = _labels(("vehicle_id", F.col("vehicle_id")), ("zone", F.coalesce(zone, F.lit("unknown"))))
-    parts.append(_rows(idle, "vehicle_idle_minutes", vl, "idle_minutes"))
-    over = idle.agg(F.count_if(F.col("idle_minutes") > F.lit(IDLE_THRESHOLD_MINUTES)).alias("n"))
-    empty = _labels()
-    parts.append(_rows(over, "vehicles_idle_too_long", empty, "n"))
-    parts.append(_rows(over, "idle_alert_threshold_minutes", empty, F.lit(IDLE_THRESHOLD_MINUTES)))
-    tele = telemetry_freshness(ev, at)
-    parts.append(_rows(tele, "telemetry_age_seconds", empty, "age_seconds"))
-    parts.append(_rows(tele, "telemetry_events_last_minute", empty, "recent_rows"))
-    parts.append(_rows(report_freshness(prof, at), "report_age_seconds", empty, "age_seconds"))
-    snap = reduce(lambda a, b: a.unionByName(b), parts)
-    return snap.select("metric", "labels", F.lit(at).alias("ts"), "value")
+    return summed.unionByName(exact).select("metric", "labels", F.lit(at).alias("ts"), "value")
