@@ -74,21 +74,19 @@ def upsert_partitions(
         merged = merge_rows(existing, batch, keys, order)
     else:
         merged = batch
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.repartition(partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    write_partitioned(merged.checkpoint(eager=True), path, partition_col)
     return touched
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
+    """Replace exactly the partitions present in ``df`` (dynamic overwrite).
+
+    Rows are rebalanced by the partition column: adaptive execution splits a hot date
+    into several write tasks and merges small ones, so one busy day neither lands in a
+    single task nor leaves thousands of tiny files.
+    """
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -111,9 +109,8 @@ def write_daily_csv(
     task, sorted by ``sort``.
     """
     out = df.select(*columns, F.col(day_col).alias("day"))
-    out = out.repartition("day")
-    if sort:
-        out = out.sortWithinPartitions(*sort)
+    # Sorting by the folder column first lets the writer keep this order inside each file.
+    out = out.repartition("day").sortWithinPartitions("day", *(sort or []))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
