@@ -7,6 +7,8 @@ units is combined map-side before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +61,38 @@ def trip_final_fare(ev: DataFrame) -> DataFrame:
     )
 
 
+def fleet_entities(ev: DataFrame, as_of: dt.datetime | None = None, recent_seconds: int = 60) -> DataFrame:
+    """One row per vehicle (kind ``v``) and per trip (kind ``t``) from a single pass.
+
+    Each event is expanded into a vehicle row and, when it has a non-empty trip id, a
+    trip row; one aggregation keyed by ``(kind, id)`` yields each vehicle's newest event
+    (``latest``) and last active time (``idle_since``) and each trip's final fare row
+    (``final``). With ``as_of`` (``ev`` then carries ``broker_ts``) it also yields each
+    vehicle's newest arrival up to ``as_of`` and its arrivals in the last
+    ``recent_seconds``. Jobs that need both vehicles and trips read the topic once.
+    """
+    has_trip = F.col("trip_id").isNotNull() & (F.col("trip_id") != "")
+    keys = F.array(
+        F.struct(F.lit("v").alias("kind"), F.col("vehicle_id").alias("id")),
+        F.when(has_trip, F.struct(F.lit("t").alias("kind"), F.col("trip_id").alias("id"))),
+    )
+    rows = ev.select("*", F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("_k"))
+    is_v = F.col("_k.kind") == "v"
+    aggs = [
+        F.max(F.when(is_v, F.struct("event_timestamp", "event_id", "zone", "status"))).alias("latest"),
+        F.max(F.when(is_v & F.col("status").isin(*_NON_IDLE), F.col("event_timestamp"))).alias("idle_since"),
+        F.max(F.when(~is_v, F.struct("fare", "event_timestamp", "event_id", "zone", "time_of_day"))).alias("final"),
+    ]
+    if as_of is not None:
+        arrived = is_v & (F.col("broker_ts") <= F.lit(as_of))
+        recent_from = F.lit(as_of - dt.timedelta(seconds=recent_seconds))
+        aggs += [
+            F.max(F.when(arrived, F.col("broker_ts"))).alias("newest_arrival"),
+            F.count_if(arrived & (F.col("broker_ts") > recent_from)).alias("recent"),
+        ]
+    return rows.groupBy(F.col("_k.kind").alias("kind"), F.col("_k.id").alias("id")).agg(*aggs)
+
+
 def _state_counts(states: DataFrame, keys: list[str]) -> DataFrame:
     st = F.col("status")
     return states.groupBy(*keys).agg(
@@ -90,11 +124,21 @@ def fleet_utilization(ev: DataFrame) -> DataFrame:
     """Per zone: current vehicle states, idle ratio and all-time trips and earnings.
 
     Zones come from the current states; a zone with trips but no vehicle in it now is
-    absent. Both sides are aggregated to one row per zone before the join, and the
-    zone rule yields at most four zones, so the broadcast is bounded.
+    absent. Vehicles and trips come from one pass (``fleet_entities``) and meet in one
+    aggregation by zone, so there is no join.
     """
-    states = zone_state_counts(ev)
-    activity = zone_activity(ev)
+    ent = fleet_entities(ev)
+    is_v = F.col("kind") == "v"
+    st = F.col("latest.status")
+    zone = F.when(is_v, F.col("latest.zone")).otherwise(F.col("final.zone"))
+    per_zone = ent.groupBy(zone.alias("zone")).agg(
+        F.count_if(is_v).alias("active_vehicles"),
+        F.count_if(is_v & (st == "idle")).alias("idle_vehicles"),
+        F.count_if(is_v & (st == "enroute")).alias("enroute_vehicles"),
+        F.count_if(is_v & (st == "on_trip")).alias("on_trip_vehicles"),
+        F.count_if(~is_v).alias("trips"),
+        F.coalesce(F.sum(F.when(~is_v, exact_money("final.fare"))), F.lit(0)).cast("double").alias("earnings"),
+    )
     ratio = F.when(
         F.col("active_vehicles") > 0,
         F.round(
@@ -103,7 +147,7 @@ def fleet_utilization(ev: DataFrame) -> DataFrame:
         ).cast("double"),
     ).otherwise(F.lit(0.0))
     return (
-        states.join(F.broadcast(activity), "zone", "left")
+        per_zone.filter(F.col("active_vehicles") > 0)
         .select(
             "zone",
             "active_vehicles",
@@ -111,8 +155,8 @@ def fleet_utilization(ev: DataFrame) -> DataFrame:
             "enroute_vehicles",
             "on_trip_vehicles",
             ratio.alias("idle_ratio"),
-            F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),
-            F.coalesce("earnings", F.lit(0.0)).alias("earnings"),
+            "trips",
+            "earnings",
         )
         .orderBy("zone")
     )

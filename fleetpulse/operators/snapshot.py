@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import exact_money, labels_json, seconds_between
+from fleetpulse.operators.fleet import fleet_entities
 from fleetpulse.operators.reports import profitability_gauges, report_freshness
 
 SNAPSHOT_COLUMNS = ["metric", "labels", "ts", "value"]
@@ -51,27 +52,6 @@ def _as_ts(as_of) -> dt.datetime:
     return dt.datetime.fromisoformat(str(as_of).replace("Z", "+00:00"))
 
 
-def fleet_entities(ev: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One row per vehicle (kind ``v``) and per trip (kind ``t``) from a single pass."""
-    at = F.lit(as_of)
-    recent_from = F.lit(as_of - dt.timedelta(seconds=RECENT_SECONDS))
-    has_trip = F.col("trip_id").isNotNull() & (F.col("trip_id") != "")
-    keys = F.array(
-        F.struct(F.lit("v").alias("kind"), F.col("vehicle_id").alias("id")),
-        F.when(has_trip, F.struct(F.lit("t").alias("kind"), F.col("trip_id").alias("id"))),
-    )
-    rows = ev.select("*", F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("_k"))
-    is_v = F.col("_k.kind") == "v"
-    arrived = is_v & (F.col("broker_ts") <= at)
-    return rows.groupBy(F.col("_k.kind").alias("kind"), F.col("_k.id").alias("id")).agg(
-        F.max(F.when(is_v, F.struct("event_timestamp", "event_id", "zone", "status"))).alias("latest"),
-        F.max(F.when(is_v & F.col("status").isin("enroute", "on_trip"), F.col("event_timestamp"))).alias("idle_since"),
-        F.max(F.when(arrived, F.col("broker_ts"))).alias("newest_arrival"),
-        F.count_if(arrived & (F.col("broker_ts") > recent_from)).alias("recent"),
-        F.max(F.when(~is_v, F.struct("fare", "event_timestamp", "event_id", "zone", "time_of_day"))).alias("final"),
-    )
-
-
 def _vehicle_gauges(as_of: dt.datetime) -> Column:
     zone = F.col("latest.zone")
     status = F.col("latest.status")
@@ -122,7 +102,7 @@ def metric_snapshot(ev: DataFrame, prof: DataFrame, as_of) -> DataFrame:
     freshness is cut at ``as_of``. ``labels`` is JSON text with sorted keys.
     """
     at = _as_ts(as_of)
-    entities = fleet_entities(ev, at)
+    entities = fleet_entities(ev, at, RECENT_SECONDS)
     contributions = entities.select(
         F.explode(F.when(F.col("kind") == "v", _vehicle_gauges(at)).otherwise(_trip_gauges())).alias("g")
     )

@@ -78,33 +78,52 @@ def window_state_counts(ev: DataFrame, length: str = "5 minutes") -> DataFrame:
 def fleet_metrics_windows(ev: DataFrame, length: str = "5 minutes") -> DataFrame:
     """Vehicle state counts with trips and earnings per window, zone and time of day.
 
-    The two window aggregates are combined by a union and one more aggregation on the
-    window key instead of an outer join, so no side is shuffled twice or broadcast.
+    One pass and no join: each event becomes a vehicle row and (with a trip) a trip
+    row; a first aggregation keeps the last status per vehicle and the highest fare per
+    trip within the window, zone and time of day; a second one counts and sums per
+    window, zone and time of day. The same plan runs on a stream after a watermark, with
+    each window emitted once when the watermark passes its end.
     """
-    counts = ["active_vehicles", "idle_vehicles", "enroute_vehicles", "on_trip_vehicles"]
-    states = window_state_counts(ev, length).select(
-        *WINDOW_KEY,
-        *counts,
-        F.lit(0).cast("bigint").alias("trips"),
-        F.lit(None).cast("decimal(28,6)").alias("_earn"),
-        F.lit(1).alias("_has_state"),
+    kinds = F.array(
+        F.struct(F.lit("v").alias("kind"), F.col("vehicle_id").alias("id")),
+        F.when(F.col("trip_id").isNotNull(), F.struct(F.lit("t").alias("kind"), F.col("trip_id").alias("id"))),
     )
-    earn = (
-        window_trip_fares(ev, length)
-        .groupBy(*WINDOW_KEY)
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum(exact_money("max_fare")).alias("_earn"))
-        .select(
-            *WINDOW_KEY,
-            *[F.lit(0).cast("bigint").alias(c) for c in counts],
-            "trips",
-            F.col("_earn").cast("decimal(28,6)").alias("_earn"),
-            F.lit(0).alias("_has_state"),
-        )
+    rows = ev.select(
+        F.window("event_timestamp", length).alias("window"),
+        "zone",
+        "time_of_day",
+        "event_timestamp",
+        "event_id",
+        "status",
+        "fare",
+        F.explode(F.filter(kinds, lambda k: k.isNotNull())).alias("k"),
+    )
+    is_v_row = F.col("k.kind") == "v"
+    first = rows.groupBy("window", "zone", "time_of_day", F.col("k.kind").alias("kind"), F.col("k.id").alias("id")).agg(
+        F.max(F.when(is_v_row, F.struct("event_timestamp", "event_id", "status"))).alias("last"),
+        F.max(F.when(~is_v_row, F.col("fare"))).alias("max_fare"),
+    )
+    is_v = F.col("kind") == "v"
+    st = F.col("last.status")
+    second = first.groupBy("window", "zone", "time_of_day").agg(
+        F.count_if(is_v).alias("active_vehicles"),
+        F.count_if(is_v & (st == "idle")).alias("idle_vehicles"),
+        F.count_if(is_v & (st == "enroute")).alias("enroute_vehicles"),
+        F.count_if(is_v & (st == "on_trip")).alias("on_trip_vehicles"),
+        F.count_if(~is_v).alias("trips"),
+        F.coalesce(F.sum(F.when(~is_v, exact_money("max_fare"))), F.lit(0).cast("decimal(28,6)"))
+        .cast("double")
+        .alias("earnings"),
     )
-    merged = states.unionByName(earn).groupBy(*WINDOW_KEY).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in counts],
-        F.sum("trips").cast("bigint").alias("trips"),
-        F.coalesce(F.sum("_earn"), F.lit(0)).cast("double").alias("earnings"),
-        F.max("_has_state").alias("_has_state"),
+    return second.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "zone",
+        "time_of_day",
+        "active_vehicles",
+        "idle_vehicles",
+        "enroute_vehicles",
+        "on_trip_vehicles",
+        "trips",
+        "earnings",
     )
-    return merged.filter(F.col("_has_state") == 1).drop("_has_state")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,27 +106,50 @@ def run_daily_revenue(spark: SparkSession, data_dir: str, day=None) -> DataFrame
 
 
 def run_earnings_definition_gap(spark: SparkSession, data_dir: str, length: str = "5 minutes") -> DataFrame:
-    """Per UTC day, earnings under the three definitions: per trip, per trip and day,
-    per trip and window. The three day-level sums are combined by union and one
-    aggregation, not by joins."""
+    """Per UTC day, earnings under the three definitions: once per trip, once per trip
+    and day, once per trip and window.
+
+    One pass: each event is expanded into a trip key, a trip-and-day key and a
+    trip-and-window key; one aggregation takes the highest fare per key (and the final
+    fare row per trip); a second sums per day and definition.
+    """
     ev = clean_events(spark, data_dir)
-    per_trip = fleet.trip_final_fare(ev).select(
-        F.to_date("fare_at").alias("day"), exact_money("final_fare").alias("v"), F.lit(0).alias("k")
+    has_trip = F.col("trip_id").isNotNull() & (F.col("trip_id") != "")
+    w = F.window("event_timestamp", length)
+    empty = F.lit(None).cast("string")
+
+    def key(kind, vehicle, day):
+        return F.struct(F.lit(kind).alias("kind"), vehicle.alias("vehicle"), day.alias("day"))
+
+    keys = F.array(
+        F.when(has_trip, key("trip", empty, F.lit(None).cast("date"))),
+        F.when(has_trip, key("day", F.col("vehicle_id"), F.to_date("event_timestamp"))),
+        F.when(F.col("trip_id").isNotNull(), key("win", F.concat_ws("|", "zone", "time_of_day"), F.to_date(w.start))),
     )
-    per_day = trip_revenue_daily(ev).select(
-        F.col("report_date").alias("day"), exact_money("revenue").alias("v"), F.lit(1).alias("k")
+    rows = ev.select(
+        "trip_id", "fare", "event_timestamp", "event_id", "zone", w.start.alias("ws"),
+        F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("k"),
     )
-    per_window = windows.window_trip_fares(ev, length).select(
-        F.to_date("window_start").alias("day"), exact_money("max_fare").alias("v"), F.lit(2).alias("k")
+    is_trip = F.col("k.kind") == "trip"
+    per_key = rows.groupBy(
+        F.col("k.kind").alias("kind"),
+        "trip_id",
+        F.col("k.vehicle").alias("vehicle"),
+        F.col("k.day").alias("kday"),
+        F.when(F.col("k.kind") == "win", F.col("ws")).alias("ws"),
+    ).agg(
+        F.max("fare").alias("max_fare"),
+        F.max(F.when(is_trip, F.struct("fare", "event_timestamp", "event_id", "zone"))).alias("final"),
     )
-    allrows = reduce(lambda a, b: a.unionByName(b), [per_trip, per_day, per_window])
+    day = F.when(F.col("kind") == "trip", F.to_date("final.event_timestamp")).otherwise(F.col("kday"))
+    value = F.when(F.col("kind") == "trip", exact_money("final.fare")).otherwise(exact_money("max_fare"))
     zero = F.lit(0).cast("decimal(28,6)")
 
-    def total(k):
-        return F.coalesce(F.sum(F.when(F.col("k") == k, F.col("v"))), zero).cast("double")
+    def total(kind):
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), zero).cast("double")
 
     return (
-        allrows.groupBy("day")
-        .agg(total(0).alias("per_trip"), total(1).alias("per_day"), total(2).alias("per_window"))
+        per_key.groupBy(day.alias("day"))
+        .agg(total("trip").alias("per_trip"), total("day").alias("per_day"), total("win").alias("per_window"))
         .orderBy("day")
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import exact_money
 from fleetpulse.operators.cleaning import clean_telemetry
+from fleetpulse.operators.windows import fleet_metrics_windows
 from fleetpulse.plans.inputs import TELEMETRY_TOPIC, clean_events
 from fleetpulse.schemas import CLEAN_EVENT_COLUMNS, METRIC_COLUMNS, METRIC_KEY
 from fleetpulse.sources.messages import decode_telemetry, read_landed_topic
@@ -18,46 +18,12 @@ PARTITION = "window_date"
 
 
 def streaming_fleet_metrics(ev: DataFrame, length: str = "5 minutes", lateness: str = LATENESS) -> DataFrame:
-    """Windowed fleet metrics for a stream, without a stream-stream join.
+    """Windowed fleet metrics of a stream: the batch plan after a watermark.
 
-    Each event becomes a vehicle row and (with a trip) a trip row; a first aggregation
-    keeps the last status per vehicle and the highest fare per trip within the window,
-    zone and time of day; a second one counts and sums per window, zone and time of day.
     A window is emitted once, when the watermark passes its end; rows later than
-    ``lateness`` are dropped from the metrics.
+    ``lateness`` are dropped from the metrics (they still reach the event table).
     """
-    marked = ev.withWatermark("event_timestamp", lateness)
-    kinds = F.array(
-        F.struct(F.lit("v").alias("kind"), F.col("vehicle_id").alias("id")),
-        F.when(F.col("trip_id").isNotNull(), F.struct(F.lit("t").alias("kind"), F.col("trip_id").alias("id"))),
-    )
-    rows = marked.select(
-        F.window("event_timestamp", length).alias("window"),
-        "zone",
-        "time_of_day",
-        "event_timestamp",
-        "event_id",
-        "status",
-        "fare",
-        F.explode(F.filter(kinds, lambda k: k.isNotNull())).alias("k"),
-    )
-    first = rows.groupBy("window", "zone", "time_of_day", F.col("k.kind").alias("kind"), F.col("k.id").alias("id")).agg(
-        F.max(F.struct("event_timestamp", "event_id", "status")).alias("last"),
-        F.max("fare").alias("max_fare"),
-    )
-    is_v = F.col("kind") == "v"
-    st = F.col("last.status")
-    second = first.groupBy("window", "zone", "time_of_day").agg(
-        F.count_if(is_v).alias("active_vehicles"),
-        F.count_if(is_v & (st == "idle")).alias("idle_vehicles"),
-        F.count_if(is_v & (st == "enroute")).alias("enroute_vehicles"),
-        F.count_if(is_v & (st == "on_trip")).alias("on_trip_vehicles"),
-        F.count_if(~is_v).alias("trips"),
-        F.coalesce(F.sum(F.when(~is_v, exact_money("max_fare"))), F.lit(0).cast("decimal(28,6)")).cast("double").alias("earnings"),
-    )
-    return second.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *METRIC_COLUMNS[2:]
-    )
+    return fleet_metrics_windows(ev.withWatermark("event_timestamp", lateness), length)
 
 
 def merge_metric_rows(spark: SparkSession, new_rows: DataFrame, table: str) -> None:
