@@ -17,13 +17,18 @@ LATENESS = "10 minutes"
 PARTITION = "window_date"
 
 
+def with_lateness(ev: DataFrame, delay: str = LATENESS) -> DataFrame:
+    """Event-time watermark: windows close ``delay`` after the newest event time seen."""
+    return ev.withWatermark("event_timestamp", delay)
+
+
 def streaming_fleet_metrics(ev: DataFrame, length: str = "5 minutes", lateness: str = LATENESS) -> DataFrame:
     """Windowed fleet metrics of a stream: the batch plan after a watermark.
 
     A window is emitted once, when the watermark passes its end; rows later than
     ``lateness`` are dropped from the metrics (they still reach the event table).
     """
-    return fleet_metrics_windows(ev.withWatermark("event_timestamp", lateness), length)
+    return fleet_metrics_windows(with_lateness(ev, lateness), length)
 
 
 def merge_metric_rows(spark: SparkSession, new_rows: DataFrame, table: str) -> None:

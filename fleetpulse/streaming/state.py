@@ -30,9 +30,8 @@ from fleetpulse.streaming.common import job_dirs, run_to_end, start
 VEHICLE_STATE_COLUMNS = ["vehicle_id", "zone", "status", "last_seen_at", "idle_since", "idle_minutes"]
 
 
-def _events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    msgs = read_landed_topic(spark, data_dir, TELEMETRY_TOPIC, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    return clean_telemetry(decode_telemetry(msgs))
+def _messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    return read_landed_topic(spark, data_dir, TELEMETRY_TOPIC, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
 
 # ---------------------------------------------------------------------------
@@ -65,6 +64,17 @@ def read_vehicle_states(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def start_vehicle_state_stream(msgs: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Keep the per-vehicle state table at ``table`` up to date from a telemetry stream."""
+    spark = msgs.sparkSession
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert_partitions(spark, batch, table, ["vehicle_id", "bucket"], "bucket")
+
+    updates = vehicle_state_updates(clean_telemetry(decode_telemetry(msgs)))
+    return start(updates, checkpoint, available_now=available_now, output_mode="update", foreach_batch=each_batch)
+
+
 def run_vehicle_state_stream(
     spark: SparkSession,
     data_dir: str,
@@ -74,12 +84,7 @@ def run_vehicle_state_stream(
 ) -> DataFrame:
     """Maintain the per-vehicle state table from the telemetry stream and return it."""
     table, checkpoint = job_dirs(spark, "vehicle-state", table, checkpoint)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, batch, table, ["vehicle_id", "bucket"], "bucket")
-
-    updates = vehicle_state_updates(_events(spark, data_dir, max_files_per_trigger))
-    run_to_end(start(updates, checkpoint, output_mode="update", foreach_batch=each_batch))
+    run_to_end(start_vehicle_state_stream(_messages(spark, data_dir, max_files_per_trigger), table, checkpoint))
     return read_vehicle_states(spark, table)
 
 
@@ -151,6 +156,24 @@ def _change_log_writer(spark: SparkSession, log: str, groups: list[str], measure
     return each_batch
 
 
+def start_zone_state_stream(msgs: DataFrame, log: str, checkpoint: str, available_now: bool = True):
+    """Maintain per-zone vehicle counts (as a change log at ``log``) from a telemetry stream."""
+    ev = clean_telemetry(decode_telemetry(msgs))
+    changes = retraction_changes(ev, "vehicle_id", ["event_timestamp", "event_id", "zone", "status"], ["zone", "status"])
+    writer = _change_log_writer(msgs.sparkSession, log, ["zone", "status"], None)
+    return start(changes, checkpoint, available_now=available_now, foreach_batch=writer)
+
+
+def start_fleet_earnings_stream(msgs: DataFrame, log: str, checkpoint: str, available_now: bool = True):
+    """Maintain trips and earnings per zone and time of day (as a change log at ``log``)."""
+    ev = clean_telemetry(decode_telemetry(msgs)).filter(F.col("trip_id").isNotNull() & (F.col("trip_id") != ""))
+    changes = retraction_changes(
+        ev, "trip_id", ["fare", "event_timestamp", "event_id", "zone"], ["zone", "time_of_day"], "fare"
+    )
+    writer = _change_log_writer(msgs.sparkSession, log, ["zone", "time_of_day"], "fare")
+    return start(changes, checkpoint, available_now=available_now, foreach_batch=writer)
+
+
 def run_zone_state_stream(
     spark: SparkSession,
     data_dir: str,
@@ -160,9 +183,7 @@ def run_zone_state_stream(
 ) -> DataFrame:
     """Vehicles per zone by latest status, maintained from the telemetry stream."""
     log, checkpoint = job_dirs(spark, "zone-state", table, checkpoint)
-    ev = _events(spark, data_dir, max_files_per_trigger)
-    changes = retraction_changes(ev, "vehicle_id", ["event_timestamp", "event_id", "zone", "status"], ["zone", "status"])
-    run_to_end(start(changes, checkpoint, foreach_batch=_change_log_writer(spark, log, ["zone", "status"], None)))
+    run_to_end(start_zone_state_stream(_messages(spark, data_dir, max_files_per_trigger), log, checkpoint))
     return read_zone_states(spark, log)
 
 
@@ -191,14 +212,7 @@ def run_fleet_earnings_stream(
 ) -> DataFrame:
     """Trips and exact earnings per zone and time of day, each trip once at its final fare."""
     log, checkpoint = job_dirs(spark, "fleet-earnings", table, checkpoint)
-    ev = _events(spark, data_dir, max_files_per_trigger).filter(
-        F.col("trip_id").isNotNull() & (F.col("trip_id") != "")
-    )
-    changes = retraction_changes(
-        ev, "trip_id", ["fare", "event_timestamp", "event_id", "zone"], ["zone", "time_of_day"], "fare"
-    )
-    writer = _change_log_writer(spark, log, ["zone", "time_of_day"], "fare")
-    run_to_end(start(changes, checkpoint, foreach_batch=writer))
+    run_to_end(start_fleet_earnings_stream(_messages(spark, data_dir, max_files_per_trigger), log, checkpoint))
     return read_fleet_earnings(spark, log)
 
 

@@ -106,3 +106,22 @@ def test_metrics_stream_watermark(spark, tmp_path):
     rows = {r.window_start.time(): r.active_vehicles for r in got.collect()}
     assert rows[dt.time(8, 30)] == 4  # 08:30, 08:31, 08:32 and 08:33; the late 08:31 is dropped
     assert dt.time(10, 0) not in rows
+
+
+def test_pipeline_starts_three_checkpointed_queries(spark, tmp_path):
+    from fleetpulse.sources.messages import read_landed_topic
+    from fleetpulse.streaming.pipeline import start_pipeline
+
+    folder = str(tmp_path / "topics")
+    write_topic_file(folder, "telemetry_msgs", [event(timestamp=at(8, m)) for m in range(3)] + [event(timestamp=at(9, 0))], 0)
+    write_topic_file(folder, "expense_msgs", [expense()], 0)
+    tele = read_landed_topic(spark, folder, "telemetry_msgs", streaming=True)
+    exp = read_landed_topic(spark, folder, "expense_msgs", streaming=True)
+    out = tmp_path / "out"
+    queries = start_pipeline(tele, exp, str(out / "events"), str(out / "metrics"), str(out / "expenses"), str(out / "ckpt"), available_now=True)
+    for q in queries:
+        q.awaitTermination()
+        assert q.exception() is None
+    assert stores.read_event_table(spark, str(out / "events")).count() == 4
+    assert stores.read_expense_table(spark, str(out / "expenses")).count() == 1
+    assert metrics.read_metrics_table(spark, str(out / "metrics")).count() == 1
