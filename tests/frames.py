@@ -27,7 +27,7 @@ def duck(data_dir: str, sql: str, tables: list[str] | None = None) -> pd.DataFra
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
