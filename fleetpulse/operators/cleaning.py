@@ -103,3 +103,36 @@ def clean_expenses(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     for a in amounts:
         ok = ok & _finite(a) & (a >= 0)
     return parsed.filter(ok).select(*EXPENSE_COLUMNS, *(keep or []))
+
+
+# Reject reasons in the order they are checked; a message gets the first that applies.
+REJECT_REASONS = (
+    "undecodable",
+    "missing_vehicle",
+    "bad_timestamp",
+    "unknown_status",
+    "bad_position",
+    "bad_speed",
+    "bad_fare",
+)
+
+
+def telemetry_reject_reason(raw: DataFrame) -> DataFrame:
+    """Decoded telemetry with ``reject_reason``: null for a clean row, else the first
+    failed check (the same checks as ``clean_telemetry``)."""
+    fields = ["trip_id", "driver_id", "vehicle_id", "lat", "lon", "speed", "status", "fare", "timestamp"]
+    all_null = F.lit(True)
+    for c in fields:
+        all_null = all_null & F.col(c).isNull()
+    norm = normalize_telemetry(raw.withColumn("_undecodable", all_null))
+    lat, lon, speed, fare = F.col("lat"), F.col("lon"), F.col("speed"), F.col("fare")
+    reason = (
+        F.when(F.col("_undecodable"), F.lit("undecodable"))
+        .when(F.col("vehicle_id").isNull() | (F.length("vehicle_id") == 0), F.lit("missing_vehicle"))
+        .when(F.col("event_timestamp").isNull(), F.lit("bad_timestamp"))
+        .when(~F.coalesce(F.col("status").isin(*STATUSES), F.lit(False)), F.lit("unknown_status"))
+        .when(~F.coalesce(lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0), F.lit(False)), F.lit("bad_position"))
+        .when(~(_finite(speed) & (speed >= 0)), F.lit("bad_speed"))
+        .when(~(_finite(fare) & (fare >= 0)), F.lit("bad_fare"))
+    )
+    return norm.withColumn("reject_reason", reason).drop("_undecodable")

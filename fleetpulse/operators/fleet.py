@@ -315,3 +315,22 @@ def active_vehicles_approx(ev: DataFrame, lg_config_k: int = 14) -> DataFrame:
         .agg(F.hll_sketch_agg("vehicle_id", lg_config_k).alias("_sketch"))
         .select("zone", "day", F.hll_sketch_estimate("_sketch").alias("vehicles"))
     )
+
+
+def driver_daily_earnings(ev: DataFrame) -> DataFrame:
+    """Trips and exact earnings per driver and UTC day, for driver payouts.
+
+    Each trip counts once, at its final fare, for the driver and day of the row that
+    carries it (relief drivers take over some trips). Trips whose final row has no
+    driver are reported under a null driver id.
+    """
+    trips = latest_by(
+        _has_trip(ev),
+        ["trip_id"],
+        ["fare", "event_timestamp", "event_id", "zone"],
+        ["driver_id", "fare", "event_timestamp"],
+    )
+    return trips.groupBy("driver_id", F.to_date("event_timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(exact_money("fare")).cast("double").alias("earnings"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import exact_money
 from fleetpulse.operators import fleet, windows
+from fleetpulse.operators.cleaning import REJECT_REASONS, telemetry_reject_reason
 from fleetpulse.operators.profitability import daily_revenue, trip_revenue_daily
 from fleetpulse.plans.inputs import clean_events, decoded_telemetry
 
@@ -77,6 +78,27 @@ def run_active_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.active_vehicles_approx(clean_events(spark, data_dir))
 
 
+def run_telemetry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality report: per UTC arrival day, messages rejected by cleaning, by the
+    first check they fail, next to the day's total messages and clean rows."""
+    rows = telemetry_reject_reason(decoded_telemetry(spark, data_dir)).select(
+        F.to_date("broker_ts").alias("arrival_date"), "reject_reason"
+    )
+    return (
+        rows.groupBy("arrival_date")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("reject_reason").isNull()).alias("clean"),
+            *[F.count_if(F.col("reject_reason") == r).alias(r) for r in REJECT_REASONS],
+        )
+        .orderBy("arrival_date")
+    )
+
+
+def run_driver_daily_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.driver_daily_earnings(clean_events(spark, data_dir))
+
+
 def run_window_trip_fares(spark: SparkSession, data_dir: str, length: str = "5 minutes") -> DataFrame:
     return windows.window_trip_fares(clean_events(spark, data_dir), length)
 

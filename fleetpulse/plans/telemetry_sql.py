@@ -251,3 +251,40 @@ WHERE NOT EXISTS (SELECT 1 FROM newrows n WHERE n.window_start = timezone('UTC',
 UNION ALL
 SELECT * FROM newrows
 """
+
+DRIVER_DAILY_EARNINGS_SQL = TELEMETRY_CTES + """
+, finals AS (
+  SELECT driver_id, fare, event_timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY fare DESC, event_timestamp DESC, event_id DESC, zone DESC) AS rn
+    FROM ev WHERE trip_id IS NOT NULL AND trip_id <> '') WHERE rn = 1
+)
+SELECT driver_id, CAST(event_timestamp AS DATE) AS day, count(*) AS trips,
+  CAST(sum(CAST(fare AS DECIMAL(18, 6))) AS DOUBLE) AS earnings
+FROM finals GROUP BY ALL
+"""
+
+TELEMETRY_REJECTS_SQL = TELEMETRY_CTES + """
+, checked AS (
+  SELECT CAST(broker_ts AS DATE) AS arrival_date,
+    CASE
+      WHEN trip_id IS NULL AND driver_id IS NULL AND vehicle_id IS NULL AND lat IS NULL AND lon IS NULL
+           AND speed IS NULL AND status IS NULL AND fare IS NULL AND "timestamp" IS NULL THEN 'undecodable'
+      WHEN vid IS NULL OR length(vid) = 0 THEN 'missing_vehicle'
+      WHEN ets IS NULL THEN 'bad_timestamp'
+      WHEN st IS NULL OR st NOT IN ('idle', 'enroute', 'on_trip') THEN 'unknown_status'
+      WHEN NOT coalesce(lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180, false) THEN 'bad_position'
+      WHEN NOT (isfinite(sp) AND sp >= 0) THEN 'bad_speed'
+      WHEN NOT (isfinite(f) AND f >= 0) THEN 'bad_fare'
+    END AS reason
+  FROM norm
+)
+SELECT arrival_date, count(*) AS messages, count(*) FILTER (WHERE reason IS NULL) AS clean,
+  count(*) FILTER (WHERE reason = 'undecodable') AS undecodable,
+  count(*) FILTER (WHERE reason = 'missing_vehicle') AS missing_vehicle,
+  count(*) FILTER (WHERE reason = 'bad_timestamp') AS bad_timestamp,
+  count(*) FILTER (WHERE reason = 'unknown_status') AS unknown_status,
+  count(*) FILTER (WHERE reason = 'bad_position') AS bad_position,
+  count(*) FILTER (WHERE reason = 'bad_speed') AS bad_speed,
+  count(*) FILTER (WHERE reason = 'bad_fare') AS bad_fare
+FROM checked GROUP BY 1 ORDER BY 1
+"""

@@ -34,6 +34,8 @@ CASES = [
     (telemetry.run_active_vehicles_approx, sql.ACTIVE_VEHICLES_EXACT_SQL, False),
     (telemetry.run_earnings_definition_gap, sql.EARNINGS_DEFINITION_GAP_SQL, True),
     (reports.run_telemetry_freshness, sql.TELEMETRY_FRESHNESS_SQL, False),
+    (telemetry.run_driver_daily_earnings, sql.DRIVER_DAILY_EARNINGS_SQL, False),
+    (telemetry.run_telemetry_rejects, sql.TELEMETRY_REJECTS_SQL, True),
 ]
 
 
