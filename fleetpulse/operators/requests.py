@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.common import exact_percentile
+
 SCRAPE_PATH = "/metrics"
 SLOW_MS = 2000.0
 
@@ -63,16 +65,24 @@ def _window_seconds(length: str) -> float:
 def request_health(reqs: DataFrame, length: str = "5 minutes") -> DataFrame:
     """Per tumbling window and endpoint: rate, exact p95 latency and 5xx share.
 
-    ``percentile_disc`` gives the smallest duration with at least 95% of the group at
-    or below it.
+    The p95 is the smallest duration with at least 95% of the group at or below it,
+    found by ``exact_percentile`` so that a busy endpoint's durations are never gathered
+    into one task.
     """
-    w = F.window("ts", length)
-    return reqs.groupBy(w.start.alias("window_start"), F.col("path").alias("endpoint")).agg(
+    keyed = reqs.select(
+        F.window("ts", length).start.alias("window_start"),
+        F.col("path").alias("endpoint"),
+        "duration_ms",
+        "status",
+    )
+    keys = ["window_start", "endpoint"]
+    counts = keyed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("requests"),
         (F.count(F.lit(1)) / F.lit(_window_seconds(length))).alias("rate_per_second"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY duration_ms)").alias("p95_ms"),
         (F.count_if(F.col("status") >= 500) / F.count(F.lit(1))).alias("error_rate"),
     )
+    p95 = exact_percentile(keyed, keys, "duration_ms", 0.95, "p95_ms")
+    return counts.join(p95, keys, "left").select(*keys, "requests", "rate_per_second", "p95_ms", "error_rate")
 
 
 def request_p95_approx(reqs: DataFrame, accuracy: int = 10000) -> DataFrame:
