@@ -77,24 +77,38 @@ def late_events(ev: DataFrame, lateness_seconds: int = 600) -> DataFrame:
 
     Rows are taken in arrival order (``broker_ts``, then partition and offset). The
     watermark a row meets is the greatest event time of all rows that arrived before it,
-    minus the lateness; a row whose event time is below it is late. The running maximum
-    is computed per arrival minute (a window partitioned by minute) plus the maximum of
-    all earlier minutes (one row per minute), so no task orders the whole topic.
+    minus the lateness; a row whose event time is below it is late.
+
+    The running maximum is assembled from three bounded pieces instead of one window over
+    the whole topic: the maximum of all earlier arrival minutes (one row per minute), of
+    earlier seconds within the same minute (partitioned by minute), and of earlier rows
+    within the same second (partitioned by second).
     """
     order = ["broker_ts", "kafka_partition", "msg_offset"]
-    rows = ev.withColumn("_bucket", F.date_trunc("minute", "broker_ts"))
-    per_bucket = rows.groupBy("_bucket").agg(F.max("event_timestamp").alias("_bmax"))
-    earlier = per_bucket.select(
-        "_bucket",
-        F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    rows = ev.withColumns(
+        {"_minute": F.date_trunc("minute", "broker_ts"), "_second": F.date_trunc("second", "broker_ts")}
+    )
+    earlier = Window.unboundedPreceding, -1
+    per_second = rows.groupBy("_minute", "_second").agg(F.max("event_timestamp").alias("_smax"))
+    seconds = per_second.select(
+        "_second",
+        F.max("_smax").over(Window.partitionBy("_minute").orderBy("_second").rowsBetween(*earlier)).alias("_in_minute"),
+    )
+    per_minute = per_second.groupBy("_minute").agg(F.max("_smax").alias("_mmax"))
+    minutes = per_minute.select(
+        "_minute", F.max("_mmax").over(Window.orderBy("_minute").rowsBetween(*earlier)).alias("_before")
     )
-    within = F.max("event_timestamp").over(
-        Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = F.max("event_timestamp").over(Window.partitionBy("_second").orderBy(*order).rowsBetween(*earlier))
+    seen = (
+        rows.join(minutes, "_minute", "left")
+        .join(seconds, "_second", "left")
+        .withColumn("_seen", F.greatest(within, F.col("_in_minute"), F.col("_before")))
     )
-    seen = rows.join(earlier, "_bucket").withColumn("_seen", F.greatest(within, F.col("_before")))
     watermark = F.col("_seen") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
-    return seen.withColumn("watermark", watermark).filter(F.col("event_timestamp") < F.col("watermark")).select(
-        *CLEAN_EVENT_COLUMNS, F.col("broker_ts").alias("arrived_at"), "watermark"
+    return (
+        seen.withColumn("watermark", watermark)
+        .filter(F.col("event_timestamp") < F.col("watermark"))
+        .select(*CLEAN_EVENT_COLUMNS, F.col("broker_ts").alias("arrived_at"), "watermark")
     )
 
 

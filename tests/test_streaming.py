@@ -125,3 +125,17 @@ def test_pipeline_starts_three_checkpointed_queries(spark, tmp_path):
     assert stores.read_event_table(spark, str(out / "events")).count() == 4
     assert stores.read_expense_table(spark, str(out / "expenses")).count() == 1
     assert metrics.read_metrics_table(spark, str(out / "metrics")).count() == 1
+
+
+def test_late_events_match_a_sequential_scan(spark, sf001):
+    from fleetpulse.plans.inputs import clean_events
+
+    ev = clean_events(spark, sf001, keep=["broker_ts", "kafka_partition", "msg_offset"])
+    got = sorted((r.arrived_at, r.event_id) for r in metrics.late_events(ev).collect())
+    rows = sorted(ev.select("broker_ts", "kafka_partition", "msg_offset", "event_timestamp", "event_id").collect())
+    expected, seen = [], None
+    for r in rows:
+        if seen is not None and r.event_timestamp < seen - dt.timedelta(minutes=10):
+            expected.append((r.broker_ts, r.event_id))
+        seen = r.event_timestamp if seen is None else max(seen, r.event_timestamp)
+    assert got == sorted(expected) and len(expected) > 0
