@@ -46,3 +46,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder path for one run of a job, below the checkpoint root."""
     root = checkpoint_root(spark)
     return f"{root}/fleetpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed
+    incrementally), so per-vehicle and per-trip state can outgrow executor memory.
+
+    Takes effect for queries started afterwards with a new checkpoint.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

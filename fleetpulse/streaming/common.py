@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.session import new_work_dir
+from fleetpulse.session import new_work_dir, use_rocksdb_state_store
 
 
 def start(
@@ -51,6 +51,11 @@ def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> N
 
 
 def job_dirs(spark: SparkSession, name: str, table: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """Target and checkpoint folders of a job; missing ones go below the checkpoint root.
+
+    Stateful jobs keep their state in RocksDB.
+    """
+    use_rocksdb_state_store(spark)
     base = None
     if table is None or checkpoint is None:
         base = new_work_dir(spark, name)
