@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import alerts, logs, requests
 from fleetpulse.operators.snapshot import metric_snapshot
+from fleetpulse.sources.logfiles import read_log_files
 from fleetpulse.plans.inputs import api_requests, clean_events, log_lines, metric_samples, profit_table
 
 
@@ -101,6 +102,27 @@ def run_log_viewer(
     return logs.log_tail(picked, n)
 
 
+def log_viewer_from_files(
+    spark: SparkSession,
+    paths: list[str],
+    as_of="2026-09-28T00:00:00Z",
+    since_minutes: float = 5,
+    level: str | None = None,
+    service: str | None = None,
+    stage: str | None = None,
+    event: str | None = None,
+    n: int = 40,
+) -> DataFrame:
+    """The log view over raw component log files: each existing file is parsed, the
+    components are merged into one timeline (missing files are skipped), filtered and
+    tailed."""
+    _use_last_duplicate_key(spark)
+    per_file = [logs.parse_logs(read_log_files(spark, [p])) for p in paths]
+    merged = logs.merge_logs(*per_file)
+    picked = logs.filter_logs(merged, as_of, since_minutes, level, service, stage, event)
+    return logs.log_tail(picked, n)
+
+
 def run_notable_requests(spark: SparkSession, data_dir: str, slow_ms: float = 2000.0) -> DataFrame:
     return requests.notable_requests(api_requests(spark, data_dir), slow_ms)
 

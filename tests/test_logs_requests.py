@@ -103,3 +103,25 @@ def test_request_rules(spark):
     assert [r.bucket for r in hist][:2] == [1, 1] and hist[-1].bucket == 3 and hist[-1]["count"] == 3
     (health,) = requests.request_health(reqs).filter("endpoint = '/metrics'").collect()
     assert (health.requests, health.p95_ms, health.error_rate) == (3, 2500.0, pytest.approx(1 / 3))
+
+
+def test_log_files_are_numbered_and_merged(spark, tmp_path):
+    from fleetpulse.plans.monitoring import log_viewer_from_files
+    from fleetpulse.sources.logfiles import read_log_files
+
+    # Made-up component logs for the test.
+    api = tmp_path / "fleet-api-00.log"
+    api.write_text(
+        "\n".join(
+            [f'{{"ts": "2026-09-27T23:5{i}:00.000Z", "level": "ERROR", "service": "api", "stage": "s", "event": "a{i}"}}' for i in range(5)]
+            + ["Traceback (most recent call last): boom"]
+        )
+        + "\n"
+    )
+    db = tmp_path / "db-00.log"
+    db.write_text('{"ts": "2026-09-27T23:57:30.000Z", "level": "ERROR", "service": "db", "stage": "s", "event": "d0"}\n')
+    missing = str(tmp_path / "gone.log")
+    lines = read_log_files(spark, [str(api), str(db), missing]).collect()
+    assert sorted((r.log_file, r.line_no) for r in lines) == [("db-00.log", 1)] + [("fleet-api-00.log", i) for i in range(1, 7)]
+    tail = log_viewer_from_files(spark, [str(api), missing, str(db)], since_minutes=10, level="ERROR", n=3).collect()
+    assert [(r.seq, r.event) for r in tail] == [(1, "a3"), (2, "a4"), (3, "d0")]

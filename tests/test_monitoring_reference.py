@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from fleetpulse.plans import monitoring
 from fleetpulse.plans import monitoring_sql as msql
