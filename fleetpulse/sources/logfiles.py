@@ -14,9 +14,10 @@ def read_log_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Lines of every existing log file in ``paths``; missing files are skipped.
 
     ``log_file`` is the file name and ``line_no`` the 1-based line number within the file.
-    A large file is read in several splits; each line's number is its position within
-    its split plus the lines of the file's earlier splits (one small row per split), so
-    no file is read by a single task.
+    A large file is read in several splits, and a split may also hold other small files.
+    Each line's number is its position within its file's run of rows in the split plus
+    the lines of the file's earlier splits (one small row per file and split), so no file
+    is read by a single task.
     """
     present = [p for p in paths if table_exists(spark, p)]
     if not present:
@@ -28,12 +29,15 @@ def read_log_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.shiftright(mid, _POS_BITS).alias("_split"),
         mid.bitwiseAND((1 << _POS_BITS) - 1).alias("_pos"),
     )
-    per_split = lines.groupBy("log_file", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    per_split = lines.groupBy("log_file", "_split").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start")
+    )
     offsets = per_split.select(
         "log_file",
         "_split",
+        "_start",
         (F.sum("_n").over(Window.partitionBy("log_file").orderBy("_split")) - F.col("_n")).alias("_offset"),
     )
     return lines.join(offsets, ["log_file", "_split"]).select(
-        "log_file", (F.col("_pos") + F.col("_offset") + 1).alias("line_no"), "line"
+        "log_file", (F.col("_pos") - F.col("_start") + F.col("_offset") + 1).alias("line_no"), "line"
     )

@@ -125,3 +125,17 @@ def test_log_files_are_numbered_and_merged(spark, tmp_path):
     assert sorted((r.log_file, r.line_no) for r in lines) == [("db-00.log", 1)] + [("fleet-api-00.log", i) for i in range(1, 7)]
     tail = log_viewer_from_files(spark, [str(api), missing, str(db)], since_minutes=10, level="ERROR", n=3).collect()
     assert [(r.seq, r.event) for r in tail] == [(1, "a3"), (2, "a4"), (3, "d0")]
+
+
+def test_line_numbers_with_many_files_in_one_split(spark, tmp_path):
+    from fleetpulse.sources.logfiles import read_log_files
+
+    paths = []
+    for i in range(5):
+        f = tmp_path / f"c{i}.log"
+        f.write_text("".join(f"line {j} of {i}\n" for j in range(1, 4 + i)))
+        paths.append(str(f))
+    rows = read_log_files(spark, paths).collect()
+    assert len(rows) == sum(3 + i for i in range(5))
+    for r in rows:
+        assert r.line == f"line {r.line_no} of {r.log_file[1]}"
