@@ -198,29 +198,59 @@ def alert_states(samples: DataFrame, interval_seconds: float | None = None) -> D
     apart; a false evaluation or a longer gap ends it. It fires at its first evaluation
     at least the rule's hold time after it went pending (null if it never did). The
     default interval is a scalar subquery over the sample times, not a driver round trip.
+
+    Evaluations are ordered per series and day, never over a series' whole history: the
+    previous evaluation of a day's first row and the number of runs started on earlier
+    days come from one small row per series and day.
     """
-    ev = all_evaluations(samples)
+    key = ["alert", "labels"]
+    ev = all_evaluations(samples).withColumn("_day", F.to_date("ts"))
     if interval_seconds is None:
         interval = evaluation_interval(samples).scalar()
     else:
         interval = F.lit(float(interval_seconds))
-    series = Window.partitionBy("alert", "labels").orderBy("ts")
-    secs = F.unix_micros("ts") / F.lit(1e6)
-    prev_true = F.lag("is_true").over(series)
-    prev_secs = F.lag(secs).over(series)
-    starts = F.col("is_true") & (
-        prev_true.isNull() | ~prev_true | ((secs - prev_secs) > interval)
+    in_day = Window.partitionBy(*key, "_day").orderBy("ts")
+    by_day = Window.partitionBy(*key).orderBy("_day")
+    last_of_day = ev.groupBy(*key, "_day").agg(F.max(F.struct("ts", "is_true")).alias("_last"))
+    before_day = last_of_day.select(*key, "_day", F.lag("_last").over(by_day).alias("_prev_day"))
+    with_prev = ev.join(before_day, key + ["_day"]).select(
+        "*",
+        F.coalesce(F.lag("is_true").over(in_day), F.col("_prev_day.is_true")).alias("_prev_true"),
+        F.coalesce(F.lag("ts").over(in_day), F.col("_prev_day.ts")).alias("_prev_ts"),
     )
-    runs = ev.withColumn("_start", starts.cast("int")).withColumn(
-        "_run", F.sum("_start").over(series.rowsBetween(Window.unboundedPreceding, 0))
+    gap = (F.unix_micros("ts") - F.unix_micros("_prev_ts")) / F.lit(1e6)
+    starts = with_prev.withColumn(
+        "_start",
+        (F.col("is_true") & (F.col("_prev_true").isNull() | ~F.col("_prev_true") | (gap > interval))).cast("int"),
     )
-    true_rows = runs.filter("is_true").withColumn(
-        "_pending", F.min("ts").over(Window.partitionBy("alert", "labels", "_run"))
+    day_starts = starts.groupBy(*key, "_day").agg(F.sum("_start").alias("_n"))
+    offsets = day_starts.select(
+        *key, "_day", (F.sum("_n").over(by_day.rowsBetween(Window.unboundedPreceding, -1))).alias("_offset")
+    )
+    true_rows = (
+        starts.join(offsets, key + ["_day"])
+        .withColumn(
+            "_run",
+            F.coalesce(F.col("_offset"), F.lit(0))
+            + F.sum("_start").over(in_day.rowsBetween(Window.unboundedPreceding, 0)),
+        )
+        .filter("is_true")
     )
-    held = (F.unix_micros("ts") - F.unix_micros("_pending")) >= F.col("hold_seconds").cast("long") * 1_000_000
-    return true_rows.groupBy("alert", "labels", "severity", "_run").agg(
+    runs = true_rows.groupBy(*key, "_run").agg(
         F.min("ts").alias("pending_at"),
         F.max("ts").alias("last_true_at"),
-        F.min(F.when(held, F.col("ts"))).alias("firing_at"),
         F.count(F.lit(1)).alias("evaluations"),
-    ).select("alert", "labels", "severity", "pending_at", "last_true_at", "firing_at", "evaluations")
+        F.max("severity").alias("severity"),
+        F.max("hold_seconds").alias("_hold"),
+    )
+    held = (F.unix_micros("ts") - F.unix_micros("pending_at")) >= F.col("_hold").cast("long") * 1_000_000
+    firing = (
+        true_rows.select(*key, "_run", "ts")
+        .join(runs.select(*key, "_run", "pending_at", "_hold"), key + ["_run"])
+        .filter(held)
+        .groupBy(*key, "_run")
+        .agg(F.min("ts").alias("firing_at"))
+    )
+    return runs.join(firing, key + ["_run"], "left").select(
+        "alert", "labels", "severity", "pending_at", "last_true_at", "firing_at", "evaluations"
+    )

@@ -75,3 +75,57 @@ def test_default_interval_is_smallest_gap(spark):
     rows += [("api_health", "{}", T0 + dt.timedelta(days=1, seconds=5), 1.0)]
     (row,) = alerts.evaluation_interval(samples(spark, rows)).collect()
     assert row.interval_seconds == 15.0
+
+
+def test_runs_cross_midnight(spark):
+    start = dt.datetime(2026, 9, 27, 23, 59, 30)
+    rows = [("report_age_seconds", "{}", start + dt.timedelta(seconds=15 * i), 1000.0) for i in range(8)]
+    rows.append(("report_age_seconds", "{}", start + dt.timedelta(seconds=15 * 8), 1.0))
+    rows += [("report_age_seconds", "{}", start + dt.timedelta(seconds=15 * i), 1000.0) for i in (9, 10)]
+    runs = sorted(alerts.alert_states(samples(spark, rows)).collect(), key=lambda r: r.pending_at)
+    assert [(r.pending_at, r.last_true_at, r.firing_at, r.evaluations) for r in runs] == [
+        (start, start + dt.timedelta(seconds=105), start + dt.timedelta(seconds=60), 8),
+        (start + dt.timedelta(seconds=135), start + dt.timedelta(seconds=150), None, 2),
+    ]
+
+
+def _runs_in_python(evaluations, interval):
+    out = []
+    series = {}
+    for e in evaluations:
+        series.setdefault((e.alert, e.labels), []).append(e)
+    for (alert, labels), rows in series.items():
+        rows.sort(key=lambda e: e.ts)
+        run, prev = None, None
+        for e in rows:
+            gap_ok = prev is not None and (e.ts - prev.ts).total_seconds() <= interval
+            if e.is_true and run is not None and prev.is_true and gap_ok:
+                run.append(e)
+            elif e.is_true:
+                run = [e]
+                out.append((alert, labels, e.severity, run))
+            else:
+                run = None
+            prev = e
+    result = []
+    for alert, labels, severity, run in out:
+        pending = run[0].ts
+        fired = [e.ts for e in run if (e.ts - pending).total_seconds() >= run[0].hold_seconds]
+        result.append((alert, labels, severity, pending, run[-1].ts, fired[0] if fired else None, len(run)))
+    return sorted(result, key=str)
+
+
+def test_alert_states_match_a_sequential_scan(spark, sf001):
+    from fleetpulse.plans.inputs import metric_samples
+
+    df = metric_samples(spark, sf001)
+    (interval,) = alerts.evaluation_interval(df).collect()
+    expected = _runs_in_python(alerts.all_evaluations(df).collect(), interval.interval_seconds)
+    got = sorted(
+        (
+            (r.alert, r.labels, r.severity, r.pending_at, r.last_true_at, r.firing_at, r.evaluations)
+            for r in alerts.alert_states(df).collect()
+        ),
+        key=str,
+    )
+    assert got == expected and len(got) > 5
