@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.session import checkpoint_root
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
@@ -27,6 +29,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     partition and position. A per-partition row count (one row per partition, so a
     bounded broadcast) gives each partition its offset. The result is not re-sorted.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     mid = F.monotonically_increasing_id()
     tagged = ordered.withColumn("_mid", mid).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import exact_money, seconds_between
@@ -84,6 +84,26 @@ def least_profitable(prof: DataFrame) -> DataFrame:
     ).orderBy("rank")
 
 
+def vehicle_profit_trend(prof: DataFrame, days: int = 7) -> DataFrame:
+    """Per vehicle and report day: the day's profit, and over the ``days`` calendar days
+    ending that day the exact total profit, the days reported and the unprofitable days.
+
+    Vehicles that lose money day after day stand out even when one good day hides it in
+    the daily report. The window runs over one vehicle's report dates only.
+    """
+    if days < 1:
+        raise ValueError("days must be >= 1")
+    span = Window.partitionBy("vehicle_id").orderBy(F.unix_date("report_date")).rangeBetween(-(days - 1), 0)
+    return prof.select(
+        "vehicle_id",
+        "report_date",
+        "profit",
+        F.sum(exact_money("profit")).over(span).cast("double").alias("rolling_profit"),
+        F.count(F.lit(1)).over(span).alias("days_reported"),
+        F.count_if(F.col("profitability_status") == UNPROFITABLE).over(span).alias("unprofitable_days"),
+    )
+
+
 def profitability_page(prof: DataFrame, limit: int = 25) -> DataFrame:
     """The first ``limit`` (1 to 100) stored rows, newest day first, then vehicle id.
 

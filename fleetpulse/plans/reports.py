@@ -46,3 +46,7 @@ def run_report_freshness(spark: SparkSession, data_dir: str, as_of="2026-09-23T0
 
 def run_telemetry_freshness(spark: SparkSession, data_dir: str, as_of="2026-09-27T12:00:00Z") -> DataFrame:
     return reports.telemetry_freshness(clean_events(spark, data_dir, keep=["broker_ts"]), as_of)
+
+
+def run_vehicle_profit_trend(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    return reports.vehicle_profit_trend(profit_table(spark, data_dir), days)

@@ -71,3 +71,12 @@ SELECT TIMESTAMP '2026-09-23 06:00:00' AS as_of,
   coalesce((epoch_us(TIMESTAMP '2026-09-23 06:00:00') - epoch_us(max(timezone('UTC', calculated_at)))) / 1e6, 'inf'::DOUBLE) AS age_seconds
 FROM vehicle_profit
 """
+
+VEHICLE_PROFIT_TREND_SQL = """
+SELECT vehicle_id, report_date, profit,
+  CAST(sum(CAST(profit AS DECIMAL(18, 6))) OVER w AS DOUBLE) AS rolling_profit,
+  count(*) OVER w AS days_reported,
+  count(*) FILTER (WHERE profitability_status = 'UNPROFITABLE') OVER w AS unprofitable_days
+FROM vehicle_profit
+WINDOW w AS (PARTITION BY vehicle_id ORDER BY report_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""

@@ -26,6 +26,7 @@ CASES = [
     (reports.run_profit_status_counts, rsql.PROFIT_STATUS_COUNTS_SQL, True),
     (reports.run_profitability_gauges, rsql.PROFITABILITY_GAUGES_SQL, False),
     (reports.run_report_freshness, rsql.REPORT_FRESHNESS_SQL, False),
+    (reports.run_vehicle_profit_trend, rsql.VEHICLE_PROFIT_TREND_SQL, False),
 ]
 
 
