@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.session import checkpoint_root
+
 
 ALERT_COLUMNS = ["alert", "labels", "ts", "value", "severity", "hold_seconds"]
 EMPTY_LABELS = "{}"
@@ -204,7 +206,10 @@ def alert_states(samples: DataFrame, interval_seconds: float | None = None) -> D
     days come from one small row per series and day.
     """
     key = ["alert", "labels"]
-    ev = all_evaluations(samples).withColumn("_day", F.to_date("ts"))
+    checkpoint_root(samples.sparkSession)
+    # The evaluations feed several aggregations and joins below; checkpointing them once
+    # keeps each rule from being evaluated again for every consumer.
+    ev = all_evaluations(samples).withColumn("_day", F.to_date("ts")).checkpoint(eager=True)
     if interval_seconds is None:
         interval = evaluation_interval(samples).scalar()
     else:
