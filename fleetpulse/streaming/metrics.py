@@ -85,25 +85,30 @@ def late_events(ev: DataFrame, lateness_seconds: int = 600) -> DataFrame:
     within the same second (partitioned by second).
     """
     order = ["broker_ts", "kafka_partition", "msg_offset"]
+    earlier = Window.unboundedPreceding, -1
     rows = ev.withColumns(
         {"_minute": F.date_trunc("minute", "broker_ts"), "_second": F.date_trunc("second", "broker_ts")}
     )
-    earlier = Window.unboundedPreceding, -1
-    per_second = rows.groupBy("_minute", "_second").agg(F.max("event_timestamp").alias("_smax"))
-    seconds = per_second.select(
-        "_second",
-        F.max("_smax").over(Window.partitionBy("_minute").orderBy("_second").rowsBetween(*earlier)).alias("_in_minute"),
+    # One shuffle by arrival second serves both the within-second running maximum and the
+    # per-second maximum; the second and minute prefix tables are derived from it.
+    per_row = rows.select(
+        "*",
+        F.max("event_timestamp").over(Window.partitionBy("_second").orderBy(*order).rowsBetween(*earlier)).alias("_within"),
+        F.max("event_timestamp").over(Window.partitionBy("_second")).alias("_smax"),
     )
+    per_second = per_row.groupBy("_minute", "_second").agg(F.max("_smax").alias("_smax"))
     per_minute = per_second.groupBy("_minute").agg(F.max("_smax").alias("_mmax"))
     minutes = per_minute.select(
         "_minute", F.max("_mmax").over(Window.orderBy("_minute").rowsBetween(*earlier)).alias("_before")
     )
-    within = F.max("event_timestamp").over(Window.partitionBy("_second").orderBy(*order).rowsBetween(*earlier))
-    seen = (
-        rows.join(minutes, "_minute", "left")
-        .join(seconds, "_second", "left")
-        .withColumn("_seen", F.greatest(within, F.col("_in_minute"), F.col("_before")))
+    seconds = per_second.join(minutes, "_minute").select(
+        "_second",
+        F.greatest(
+            F.max("_smax").over(Window.partitionBy("_minute").orderBy("_second").rowsBetween(*earlier)),
+            F.col("_before"),
+        ).alias("_earlier"),
     )
+    seen = per_row.join(seconds, "_second", "left").withColumn("_seen", F.greatest("_within", "_earlier"))
     watermark = F.col("_seen") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
     return (
         seen.withColumn("watermark", watermark)
