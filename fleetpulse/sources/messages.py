@@ -22,11 +22,14 @@ def read_topic(
     bootstrap_servers: str,
     topic: str,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to a Kafka topic from the earliest offset, tolerating lost offsets.
 
-    Needs the Kafka connector on the classpath. The columns are renamed to the landed
-    message layout.
+    A topic has few partitions (three for telemetry), so each micro-batch's offset ranges
+    are split into at least ``min_partitions`` Spark partitions (default: the cluster's
+    task slots) and decoding runs on every executor. Needs the Kafka connector on the
+    classpath. The columns are renamed to the landed message layout.
     """
     use_utc(spark)
     reader = (
@@ -35,6 +38,7 @@ def read_topic(
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("failOnDataLoss", "false")
+        .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
