@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import exact_money, seconds_between
 from fleetpulse.operators.common import latest_by
+from fleetpulse.session import checkpoint_root
 
 _NON_IDLE = ("enroute", "on_trip")
 
@@ -256,8 +257,10 @@ def tick_status_counts(ev: DataFrame, tick: str = "1 minute") -> DataFrame:
 
     The running total is split by day: a within-day running sum (a window partitioned
     by day) plus the total of all earlier days (a prefix sum over one row per day), so no
-    single task has to order the whole history.
+    single task has to order the whole history. The per-tick counts (one row per tick)
+    are checkpointed once, so the events are read once for both sums.
     """
+    checkpoint_root(ev.sparkSession)
     st = F.col("status")
     ticks = (
         ev.groupBy(F.window("event_timestamp", tick).start.alias("tick_start"))
@@ -268,6 +271,7 @@ def tick_status_counts(ev: DataFrame, tick: str = "1 minute") -> DataFrame:
             F.count_if(st == "on_trip").alias("on_trip"),
         )
         .withColumn("_day", F.to_date("tick_start"))
+        .checkpoint(eager=True)
     )
     days = ticks.groupBy("_day").agg(F.sum("events").alias("_day_events"))
     before = days.select(
