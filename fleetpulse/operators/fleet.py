@@ -223,13 +223,14 @@ def _check_threshold(threshold_minutes: float) -> float:
 
 
 def idle_vehicles(ev: DataFrame, threshold_minutes: float = 180) -> DataFrame:
-    """Vehicles idle strictly longer than the threshold, minutes rounded to 1 place."""
+    """Vehicles idle strictly longer than the threshold, in the order of
+    ``vehicle_idle_minutes`` (unrounded minutes, longest first), minutes rounded to 1 place."""
     t = _check_threshold(threshold_minutes)
     return (
         vehicle_idle_rows(ev)
         .filter(F.col("idle_minutes") > F.lit(t))
-        .withColumn("idle_minutes", F.round("idle_minutes", 1))
         .orderBy(F.desc("idle_minutes"), "vehicle_id")
+        .withColumn("idle_minutes", F.round("idle_minutes", 1))
     )
 
 

@@ -162,7 +162,7 @@ VEHICLE_IDLE_MINUTES_SQL = TELEMETRY_CTES + "SELECT * FROM idle ORDER BY idle_mi
 
 IDLE_VEHICLES_SQL = TELEMETRY_CTES + """
 SELECT vehicle_id, zone, status, last_seen_at, idle_since, round(idle_minutes, 1) AS idle_minutes
-FROM idle WHERE idle_minutes > 180 ORDER BY idle_minutes DESC, vehicle_id
+FROM idle WHERE idle.idle_minutes > 180 ORDER BY idle.idle_minutes DESC, vehicle_id
 """
 
 IDLE_SUMMARY_SQL = TELEMETRY_CTES + """

@@ -121,3 +121,18 @@ def test_tick_running_total_crosses_days(spark):
     ev = events(spark, [event(timestamp=at(23, 59, day=1)), event(timestamp=at(0, 0, day=2)), event(timestamp=at(0, 0, 30, day=2))])
     rows = fleet.tick_status_counts(ev).collect()
     assert [(r.events, r.running_events) for r in rows] == [(1, 1), (2, 3)]
+
+
+def test_idle_order_uses_unrounded_minutes(spark):
+    # Two vehicles whose idle minutes round to the same tenth; the longer one comes first.
+    ev = events(
+        spark,
+        [
+            event(vehicle_id="VH-A", status="on_trip", timestamp=at(1, 0, 0)),
+            event(vehicle_id="VH-A", status="idle", trip_id=None, timestamp=at(4, 20, 1)),
+            event(vehicle_id="VH-B", status="on_trip", timestamp=at(1, 0, 0)),
+            event(vehicle_id="VH-B", status="idle", trip_id=None, timestamp=at(4, 20, 2)),
+        ],
+    )
+    rows = fleet.idle_vehicles(ev, 180).collect()
+    assert [(r.vehicle_id, r.idle_minutes) for r in rows] == [("VH-B", 200.0), ("VH-A", 200.0)]
