@@ -25,6 +25,9 @@ def parse_logs(lines: DataFrame) -> DataFrame:
     as text and other values as JSON text. Tracebacks, truncated JSON and blank lines are
     dropped without failing the job.
     """
+    # A line may repeat a key; like a JSON reader, the last value wins instead of the
+    # whole job failing.
+    lines.sparkSession.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     stripped = lines.select("log_file", "line_no", text.alias("_text"))
     as_map = F.when(F.col("_text").startswith("{"), F.from_json("_text", "map<string,string>"))

@@ -46,14 +46,7 @@ def run_alert_states(spark: SparkSession, data_dir: str, interval_seconds: float
     return alerts.alert_states(metric_samples(spark, data_dir), interval_seconds)
 
 
-def _use_last_duplicate_key(spark: SparkSession) -> None:
-    # A log line may repeat a key; like a JSON reader, the last value wins instead of
-    # the whole job failing.
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
-
-
 def run_parse_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    _use_last_duplicate_key(spark)
     return logs.parse_logs(log_lines(spark, data_dir))
 
 
@@ -93,7 +86,6 @@ def run_log_viewer(
     """The operator's log view: every component's log merged into one timeline, filtered
     and tailed. ``files`` picks component log files; a requested file that does not
     exist simply contributes nothing."""
-    _use_last_duplicate_key(spark)
     lines = log_lines(spark, data_dir)
     if files is not None:
         lines = lines.filter(lines["log_file"].isin(list(files)))
@@ -116,7 +108,6 @@ def log_viewer_from_files(
     """The log view over raw component log files: each existing file is parsed, the
     components are merged into one timeline (missing files are skipped), filtered and
     tailed."""
-    _use_last_duplicate_key(spark)
     per_file = [logs.parse_logs(read_log_files(spark, [p])) for p in paths]
     merged = logs.merge_logs(*per_file)
     picked = logs.filter_logs(merged, as_of, since_minutes, level, service, stage, event)

@@ -139,3 +139,10 @@ def test_line_numbers_with_many_files_in_one_split(spark, tmp_path):
     assert len(rows) == sum(3 + i for i in range(5))
     for r in rows:
         assert r.line == f"line {r.line_no} of {r.log_file[1]}"
+
+
+def test_repeated_key_keeps_the_last_value(spark):
+    # Made-up log line with a repeated key.
+    rows = [("a.log", 1, '{"ts": "2026-09-28T00:00:00Z", "event": "e", "k": 1, "k": 2}')]
+    (r,) = logs.parse_logs(_lines(spark, rows)).collect()
+    assert r.fields == {"k": "2"}
