@@ -53,3 +53,20 @@ def test_daily_partitions_rerun_is_idempotent(spark, sf001, tmp_path):
     assert first == second
     assert sum(r.rows for r in first) == clean_events(spark, sf001).count()
     assert all(isinstance(r.event_date, dt.date) for r in first)
+
+
+def test_daily_run_gate_writes_nothing(spark, sf001, tmp_path):
+    import pytest
+
+    from fleetpulse.sources.sinks import write_partitioned
+    from fleetpulse.sources.tables import read_table
+
+    table, reports_dir = str(tmp_path / "profit"), str(tmp_path / "reports")
+    write_partitioned(read_table(spark, sf001, "vehicle_profit"), table, "report_date")
+    before = sorted(spark.read.parquet(table).collect())
+    with pytest.raises(profitability.ExpensesIncomplete):
+        profitability.run_daily_profitability_run(spark, sf001, table, expected=10**9, report_dir=reports_dir)
+    assert sorted(spark.read.parquet(table).collect()) == before
+    assert not os.path.exists(reports_dir)
+    counts = profitability.run_daily_profitability_run(spark, sf001, table, report_dir=reports_dir).collect()
+    assert sum(r.vehicles for r in counts) > 0 and os.path.exists(os.path.join(reports_dir, "day=2026-09-27"))
