@@ -49,10 +49,12 @@ def _day(value) -> dt.date:
 
 
 def run_decode_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every expense message decoded into its eight raw fields, with broker position."""
     return decoded_expenses(spark, data_dir)
 
 
 def run_clean_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid expense records with parsed dates."""
     return clean_expense_rows(spark, data_dir)
 
 
@@ -68,16 +70,19 @@ def run_daily_expenses(spark: SparkSession, data_dir: str, day=None) -> DataFram
 
 
 def run_reconcile_profitability(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Daily profit per vehicle from trip earnings and expenses (one ``day`` or all)."""
     return reconcile_profitability(clean_events(spark, data_dir), expense_table(spark, data_dir), day)
 
 
 def run_expense_completeness(
     spark: SparkSession, data_dir: str, days: list | None = None, expected: int = 25
 ) -> DataFrame:
+    """Per requested day, whether enough expense rows landed to reconcile."""
     return reports.expense_completeness(spark, expense_table(spark, data_dir), days or DEFAULT_WEEK, expected)
 
 
 def run_expense_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per expense day, records and how many need service."""
     return reports.expense_batch_summary(expense_table(spark, data_dir))
 
 

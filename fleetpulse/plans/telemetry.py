@@ -23,58 +23,72 @@ def run_clean_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_latest_vehicle_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest clean event per vehicle: zone, status and time."""
     return fleet.latest_vehicle_state(clean_events(spark, data_dir))
 
 
 def run_trip_final_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per trip at its final (highest) fare, with the zone and time of day credited."""
     return fleet.trip_final_fare(clean_events(spark, data_dir))
 
 
 def run_zone_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per zone by their latest status."""
     return fleet.zone_state_counts(clean_events(spark, data_dir))
 
 
 def run_zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time trips and exact earnings per zone, each trip counted once."""
     return fleet.zone_activity(clean_events(spark, data_dir))
 
 
 def run_fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone: current vehicle states, idle ratio and all-time trips and earnings."""
     return fleet.fleet_utilization(clean_events(spark, data_dir))
 
 
 def run_fleet_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time trips and earnings (to the cent) per zone and time of day."""
     return fleet.fleet_earnings(clean_events(spark, data_dir))
 
 
 def run_last_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest time each vehicle was seen enroute or on a trip."""
     return fleet.last_active(clean_events(spark, data_dir))
 
 
 def run_vehicle_idle_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idle minutes per vehicle up to its own newest event, longest first."""
     return fleet.vehicle_idle_minutes(clean_events(spark, data_dir))
 
 
 def run_idle_vehicles(spark: SparkSession, data_dir: str, threshold_minutes: float = 180) -> DataFrame:
+    """Vehicles idle longer than ``threshold_minutes``."""
     return fleet.idle_vehicles(clean_events(spark, data_dir), threshold_minutes)
 
 
 def run_idle_summary(spark: SparkSession, data_dir: str, threshold_minutes: float = 180) -> DataFrame:
+    """How many vehicles are idle longer than ``threshold_minutes``."""
     return fleet.idle_summary(clean_events(spark, data_dir), threshold_minutes)
 
 
 def run_trips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed trips per UTC hour of their final fare."""
     return fleet.trips_per_hour(clean_events(spark, data_dir))
 
 
 def run_tick_status_counts(spark: SparkSession, data_dir: str, tick: str = "1 minute") -> DataFrame:
+    """Events per tick of event time by status, with the running total."""
     return fleet.tick_status_counts(clean_events(spark, data_dir), tick)
 
 
 def run_duplicate_telemetry_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event fingerprints stored more than once, to size at-least-once repeats."""
     return fleet.duplicate_events(clean_events(spark, data_dir))
 
 
 def run_active_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct reporting vehicles per zone and day (mergeable sketches)."""
     return fleet.active_vehicles_approx(clean_events(spark, data_dir))
 
 
@@ -96,34 +110,42 @@ def run_telemetry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_driver_daily_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and exact earnings per driver and UTC day."""
     return fleet.driver_daily_earnings(clean_events(spark, data_dir))
 
 
 def run_window_trip_fares(spark: SparkSession, data_dir: str, length: str = "5 minutes") -> DataFrame:
+    """Highest fare per trip in each tumbling window, zone and time of day."""
     return windows.window_trip_fares(clean_events(spark, data_dir), length)
 
 
 def run_window_earnings(spark: SparkSession, data_dir: str, length: str = "5 minutes") -> DataFrame:
+    """Trips and exact earnings per window, zone and time of day."""
     return windows.window_earnings(clean_events(spark, data_dir), length)
 
 
 def run_window_vehicle_states(spark: SparkSession, data_dir: str, length: str = "5 minutes") -> DataFrame:
+    """Last status of each vehicle per window, zone and time of day."""
     return windows.window_vehicle_states(clean_events(spark, data_dir), length)
 
 
 def run_window_state_counts(spark: SparkSession, data_dir: str, length: str = "5 minutes") -> DataFrame:
+    """Vehicles per window, zone and time of day by their last status there."""
     return windows.window_state_counts(clean_events(spark, data_dir), length)
 
 
 def run_fleet_metrics_windows(spark: SparkSession, data_dir: str, length: str = "5 minutes") -> DataFrame:
+    """Windowed fleet metrics: state counts with trips and earnings."""
     return windows.fleet_metrics_windows(clean_events(spark, data_dir), length)
 
 
 def run_trip_revenue_daily(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Highest fare per vehicle, trip and UTC day (one ``day`` or all)."""
     return trip_revenue_daily(clean_events(spark, data_dir), day)
 
 
 def run_daily_revenue(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
+    """Exact earnings and trip count per vehicle and day."""
     return daily_revenue(clean_events(spark, data_dir), day)
 
 
