@@ -30,11 +30,11 @@ def _ts(value) -> dt.datetime:
 def latest_report_rows(prof: DataFrame) -> DataFrame:
     """Rows of the most recent report date in the whole table (empty table: no rows).
 
-    The latest date is a one-row aggregate, so broadcasting it for the semi-join is
-    bounded whatever the table size.
+    The latest date is a scalar subquery, computed once and applied as a plain filter
+    (on a table partitioned by report date it selects one partition).
     """
-    latest = prof.agg(F.max("report_date").alias("report_date"))
-    return prof.join(F.broadcast(latest), "report_date", "left_semi").select(*PROFIT_TABLE_COLUMNS)
+    latest = prof.agg(F.max("report_date")).scalar()
+    return prof.filter(F.col("report_date") == latest).select(*PROFIT_TABLE_COLUMNS)
 
 
 def _cents(c: str):
@@ -166,15 +166,18 @@ def profitability_gauges(prof: DataFrame) -> DataFrame:
     seconds. No report gives no rows.
     """
     rows = latest_report_rows(prof)
-    per_vehicle = rows.select(
-        F.lit("vehicle_profit").alias("metric"), F.col("vehicle_id").alias("label"), F.col("profit").alias("value")
-    ).unionByName(
-        rows.filter(F.col("profit_margin").isNotNull()).select(
-            F.lit("vehicle_profit_margin").alias("metric"),
-            F.col("vehicle_id").alias("label"),
-            F.col("profit_margin").alias("value"),
-        )
+    vehicle_gauges = F.array(
+        F.struct(F.lit("vehicle_profit").alias("metric"), F.col("vehicle_id").alias("label"), F.col("profit").alias("value")),
+        F.when(
+            F.col("profit_margin").isNotNull(),
+            F.struct(
+                F.lit("vehicle_profit_margin").alias("metric"),
+                F.col("vehicle_id").alias("label"),
+                F.col("profit_margin").alias("value"),
+            ),
+        ),
     )
+    per_vehicle = rows.select(F.explode(F.filter(vehicle_gauges, lambda g: g.isNotNull())).alias("g")).select("g.*")
     status = F.col("profitability_status")
     totals = rows.agg(
         F.count(F.lit(1)).alias("_n"),
