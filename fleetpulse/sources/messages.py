@@ -57,10 +57,13 @@ def read_landed_topic(
     name: str,
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """A landed topic: every ``<name>*.parquet`` file or folder in ``folder``.
 
-    As a stream, each new file is picked up once; the checkpoint remembers which.
+    As a stream, each new file is picked up once; the checkpoint remembers which. A
+    landed file is one unsplittable scan task, so with ``spread`` each micro-batch is
+    hash-partitioned by broker position over the task slots before it is decoded.
     """
     use_utc(spark)
     if not streaming:
@@ -68,7 +71,10 @@ def read_landed_topic(
     reader = spark.readStream.schema(MESSAGES).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    if spread:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism, "kafka_partition", "msg_offset")
+    return stream
 
 
 SPREAD_MIN_BYTES = 4 << 20  # below this, one task decodes faster than a shuffle moves it
