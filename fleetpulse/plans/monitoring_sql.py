@@ -91,3 +91,49 @@ SELECT CASE metric WHEN 'api_health' THEN 'APIHealthDown' WHEN 'database_health'
 FROM s WHERE value = 0 AND (metric IN ('api_health', 'database_health')
   OR (metric = 'up' AND json_extract_string(labels, '$.job') = 'fleet-api'))
 """
+
+# Parsed log records (without the free fields), shared by the log queries below.
+LOG_RECORDS_CTE = r"""
+WITH stripped AS (
+  SELECT log_file, line_no, trim(line, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS t
+  FROM app_logs
+),
+records AS (
+  SELECT log_file, line_no,
+    timezone('UTC', try_cast(json_extract_string(t, '$.ts') AS TIMESTAMPTZ)) AS ts,
+    json_extract_string(t, '$.level') AS level,
+    json_extract_string(t, '$.service') AS service,
+    json_extract_string(t, '$.stage') AS stage,
+    json_extract_string(t, '$.event') AS event
+  FROM stripped
+  WHERE starts_with(t, '{') AND json_valid(t) AND json_type(t) = 'OBJECT'
+    AND list_contains(json_keys(t), 'ts') AND list_contains(json_keys(t), 'event')
+)
+"""
+
+LOG_TAIL_SQL = LOG_RECORDS_CTE + """
+, kept AS (SELECT * FROM records WHERE ts IS NOT NULL ORDER BY ts DESC, log_file DESC, line_no DESC LIMIT 40)
+SELECT CAST(row_number() OVER (ORDER BY ts, log_file, line_no) AS INTEGER) AS seq,
+  log_file, line_no, ts, level, service, stage, event
+FROM kept ORDER BY seq
+"""
+
+LOG_VIEWER_SQL = LOG_RECORDS_CTE + """
+, kept AS (
+  SELECT * FROM records WHERE ts IS NOT NULL AND ts >= TIMESTAMP '2026-09-27 23:55:00'
+  ORDER BY ts DESC, log_file DESC, line_no DESC LIMIT 40
+)
+SELECT CAST(row_number() OVER (ORDER BY ts, log_file, line_no) AS INTEGER) AS seq,
+  log_file, line_no, ts, level, service, stage, event
+FROM kept ORDER BY seq
+"""
+
+LOG_VIEWER_WEEK_OF_ERRORS_SQL = LOG_RECORDS_CTE + """
+, kept AS (
+  SELECT * FROM records WHERE ts IS NOT NULL AND ts >= TIMESTAMP '2026-09-21 00:00:00' AND level = 'ERROR'
+  ORDER BY ts DESC, log_file DESC, line_no DESC LIMIT 40
+)
+SELECT CAST(row_number() OVER (ORDER BY ts, log_file, line_no) AS INTEGER) AS seq,
+  log_file, line_no, ts, level, service, stage, event
+FROM kept ORDER BY seq
+"""

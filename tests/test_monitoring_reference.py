@@ -42,3 +42,18 @@ def test_p95_approx_rank_error_within_one_percent(spark, sf001):
         allowed = -(-n // 100)
         ranks = [i + 1 for i, d in enumerate(durations) if d == row.p95_ms]
         assert ranks and min(abs(r - target) for r in ranks) <= allowed
+
+
+@pytest.mark.parametrize(
+    "job,reference",
+    [(monitoring.run_log_tail, msql.LOG_TAIL_SQL), (monitoring.run_log_viewer, msql.LOG_VIEWER_SQL)],
+    ids=["log_tail", "log_viewer"],
+)
+def test_log_views_match_reference(spark, sf001, job, reference):
+    assert_same_rows(job(spark, sf001), duck(sf001, reference), ordered=True)
+
+
+def test_week_of_errors(spark, sf001):
+    got = monitoring.run_log_viewer(spark, sf001, since_minutes=10080, level="ERROR")
+    assert_same_rows(got, duck(sf001, msql.LOG_VIEWER_WEEK_OF_ERRORS_SQL), ordered=True)
+    assert got.count() == 40
