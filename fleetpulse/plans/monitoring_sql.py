@@ -137,3 +137,23 @@ SELECT CAST(row_number() OVER (ORDER BY ts, log_file, line_no) AS INTEGER) AS se
   log_file, line_no, ts, level, service, stage, event
 FROM kept ORDER BY seq
 """
+
+# Each record's non-null extra fields as "key=value" in record order, cut to 110 characters.
+LOG_DETAILS_SQL = LOG_RECORDS_CTE.replace(
+    "    json_extract_string(t, '$.event') AS event\n", "    json_extract_string(t, '$.event') AS event,\n    t\n"
+) + r"""
+, pairs AS (
+  SELECT log_file, line_no, ts, level, service, stage, event,
+    list_transform(
+      list_filter(json_keys(t), lambda k: k NOT IN ('ts', 'level', 'service', 'stage', 'event')
+                  AND json_type(t, '$."' || k || '"') <> 'NULL'),
+      lambda k: k || '=' || CASE WHEN json_type(t, '$."' || k || '"') = 'VARCHAR'
+                            THEN json_extract_string(t, '$."' || k || '"')
+                            ELSE CAST(json_extract(t, '$."' || k || '"') AS VARCHAR) END) AS kv
+  FROM records WHERE ts IS NOT NULL
+)
+SELECT log_file, line_no, ts, level, service, stage, event,
+  CASE WHEN length(array_to_string(kv, ' ')) > 110 THEN left(array_to_string(kv, ' '), 107) || '...'
+       ELSE array_to_string(kv, ' ') END AS details
+FROM pairs
+"""

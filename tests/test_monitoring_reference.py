@@ -45,12 +45,16 @@ def test_p95_approx_rank_error_within_one_percent(spark, sf001):
 
 
 @pytest.mark.parametrize(
-    "job,reference",
-    [(monitoring.run_log_tail, msql.LOG_TAIL_SQL), (monitoring.run_log_viewer, msql.LOG_VIEWER_SQL)],
-    ids=["log_tail", "log_viewer"],
+    "job,reference,ordered",
+    [
+        (monitoring.run_log_tail, msql.LOG_TAIL_SQL, True),
+        (monitoring.run_log_viewer, msql.LOG_VIEWER_SQL, True),
+        (monitoring.run_log_details, msql.LOG_DETAILS_SQL, False),
+    ],
+    ids=["log_tail", "log_viewer", "log_details"],
 )
-def test_log_views_match_reference(spark, sf001, job, reference):
-    assert_same_rows(job(spark, sf001), duck(sf001, reference), ordered=True)
+def test_log_views_match_reference(spark, sf001, job, reference, ordered):
+    assert_same_rows(job(spark, sf001), duck(sf001, reference), ordered=ordered)
 
 
 def test_week_of_errors(spark, sf001):
