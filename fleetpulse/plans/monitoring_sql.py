@@ -157,3 +157,19 @@ SELECT log_file, line_no, ts, level, service, stage, event,
        ELSE array_to_string(kv, ' ') END AS details
 FROM pairs
 """
+
+# Parsed log records with their non-null extra fields as a map of text values.
+PARSE_LOGS_SQL = LOG_RECORDS_CTE.replace(
+    "    json_extract_string(t, '$.event') AS event\n", "    json_extract_string(t, '$.event') AS event,\n    t\n"
+) + r"""
+SELECT log_file, line_no, ts, level, service, stage, event,
+  map_from_entries(list_transform(
+      list_filter(json_keys(t), lambda k: k NOT IN ('ts', 'level', 'service', 'stage', 'event')
+                  AND json_type(t, '$."' || k || '"') <> 'NULL'),
+      lambda k: struct_pack(key := k, value := CASE WHEN json_type(t, '$."' || k || '"') = 'VARCHAR'
+                            THEN json_extract_string(t, '$."' || k || '"')
+                            ELSE CAST(json_extract(t, '$."' || k || '"') AS VARCHAR) END))) AS fields
+FROM records WHERE ts IS NOT NULL
+"""
+
+FILTER_LOGS_SQL = "SELECT * FROM (" + PARSE_LOGS_SQL + ") WHERE ts >= TIMESTAMP '2026-09-27 23:55:00'"

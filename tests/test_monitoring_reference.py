@@ -50,8 +50,10 @@ def test_p95_approx_rank_error_within_one_percent(spark, sf001):
         (monitoring.run_log_tail, msql.LOG_TAIL_SQL, True),
         (monitoring.run_log_viewer, msql.LOG_VIEWER_SQL, True),
         (monitoring.run_log_details, msql.LOG_DETAILS_SQL, False),
+        (monitoring.run_parse_logs, msql.PARSE_LOGS_SQL, False),
+        (monitoring.run_filter_logs, msql.FILTER_LOGS_SQL, False),
     ],
-    ids=["log_tail", "log_viewer", "log_details"],
+    ids=["log_tail", "log_viewer", "log_details", "parse_logs", "filter_logs"],
 )
 def test_log_views_match_reference(spark, sf001, job, reference, ordered):
     assert_same_rows(job(spark, sf001), duck(sf001, reference), ordered=ordered)
