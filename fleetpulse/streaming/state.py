@@ -101,24 +101,28 @@ def _retracting_latest(
     """A stateful function: keep the greatest row by ``order`` per key; when it changes,
     emit ``-1`` for the group it was counted in and ``+1`` for the new group."""
     state_fields = order + [g for g in groups if g not in order] + ([measure] if measure and measure not in order else [])
+    n_order = len(order)
+    out_columns = groups + ["sign"] + ([measure] if measure else [])
 
     def fn(key_value, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        best = pdf.sort_values(order, ascending=False, kind="mergesort").iloc[0]
-        new = tuple(best[c] for c in state_fields)
+        best = None
+        for pdf in batches:
+            for row in zip(*[pdf[c].tolist() for c in state_fields]):
+                if best is None or row[:n_order] > best[:n_order]:
+                    best = row
+        if best is None:
+            return
         out = []
         if state.exists:
-            old = state.get
-            old_order = tuple(old[: len(order)])
-            new_order = tuple(new[: len(order)])
-            if not new_order > old_order:
+            old = tuple(state.get)
+            if not best[:n_order] > old[:n_order]:
                 return
             old_row = dict(zip(state_fields, old))
             out.append([old_row[g] for g in groups] + [-1] + ([old_row[measure]] if measure else []))
-        new_row = dict(zip(state_fields, new))
+        new_row = dict(zip(state_fields, best))
         out.append([new_row[g] for g in groups] + [1] + ([new_row[measure]] if measure else []))
-        state.update(new)
-        yield pd.DataFrame(out, columns=groups + ["sign"] + ([measure] if measure else []))
+        state.update(best)
+        yield pd.DataFrame(out, columns=out_columns)
 
     return fn, state_fields
 
@@ -130,12 +134,19 @@ def retraction_changes(
     groups: list[str],
     measure: str | None = None,
 ) -> DataFrame:
-    """Per-row changes ``(groups..., sign[, measure])`` of a keyed latest-row state."""
-    fn, fields = _retracting_latest(key, order, groups, measure)
+    """Per-row changes ``(groups..., sign[, measure])`` of a keyed latest-row state.
+
+    Timestamps in ``order`` are compared as epoch microseconds, so the state holds plain
+    numbers and strings whatever the time zone of the Python workers.
+    """
     types = dict(ev.dtypes)
+    as_number = {c: F.unix_micros(c).alias(c) for c in order if types[c] == "timestamp"}
+    rows = ev.select(key, *[as_number.get(c, F.col(c)) for c in dict.fromkeys(order + groups + ([measure] if measure else []))])
+    types = dict(rows.dtypes)
+    fn, fields = _retracting_latest(key, order, groups, measure)
     state_schema = ", ".join(f"{c} {types[c]}" for c in fields)
     out_schema = ", ".join([f"{g} {types[g]}" for g in groups] + ["sign int"] + ([f"{measure} {types[measure]}"] if measure else []))
-    return ev.select(key, *fields).groupBy(key).applyInPandasWithState(
+    return rows.select(key, *fields).groupBy(key).applyInPandasWithState(
         fn, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
 
