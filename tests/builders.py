@@ -89,4 +89,9 @@ def write_topic_file(folder: str, name: str, bodies: list, start_offset: int = 0
         }
     )
     os.makedirs(folder, exist_ok=True)
-    pq.write_table(table, os.path.join(folder, f"{name}-{start_offset:08d}.parquet"))
+    path = os.path.join(folder, f"{name}-{start_offset:08d}.parquet")
+    pq.write_table(table, path)
+    # A file stream takes files in modification-time order; files written within the same
+    # clock tick would otherwise arrive in any order, so space them out by offset.
+    stamp = 1_700_000_000 + start_offset
+    os.utime(path, (stamp, stamp))
