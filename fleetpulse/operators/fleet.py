@@ -339,3 +339,24 @@ def driver_daily_earnings(ev: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.sum(exact_money("fare")).cast("double").alias("earnings"),
     )
+
+
+def zone_demand_by_hour(ev: DataFrame) -> DataFrame:
+    """Trips by pickup zone and UTC hour, with the exact earnings of those trips.
+
+    A trip's pickup is its first event (earliest event time, then smallest event id);
+    its earnings are its final (highest) fare. One aggregation per trip finds both, so
+    the view is where demand starts, next to ``fleet_earnings`` which credits where a
+    trip's fare ends.
+    """
+    per_trip = _has_trip(ev).groupBy("trip_id").agg(
+        F.min(F.struct("event_timestamp", "event_id", "zone")).alias("_first"),
+        F.max("fare").alias("_fare"),
+    )
+    return per_trip.groupBy(
+        F.col("_first.zone").alias("zone"),
+        F.date_trunc("hour", F.col("_first.event_timestamp")).alias("hour_start"),
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(exact_money("_fare")).cast("double").alias("earnings"),
+    )

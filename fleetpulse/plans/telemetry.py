@@ -114,6 +114,11 @@ def run_driver_daily_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.driver_daily_earnings(clean_events(spark, data_dir))
 
 
+def run_zone_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and their earnings by pickup zone and UTC hour."""
+    return fleet.zone_demand_by_hour(clean_events(spark, data_dir))
+
+
 def run_window_trip_fares(spark: SparkSession, data_dir: str, length: str = "5 minutes") -> DataFrame:
     """Highest fare per trip in each tumbling window, zone and time of day."""
     return windows.window_trip_fares(clean_events(spark, data_dir), length)

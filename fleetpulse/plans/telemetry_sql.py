@@ -288,3 +288,17 @@ SELECT arrival_date, count(*) AS messages, count(*) FILTER (WHERE reason IS NULL
   count(*) FILTER (WHERE reason = 'bad_fare') AS bad_fare
 FROM checked GROUP BY 1 ORDER BY 1
 """
+
+ZONE_DEMAND_BY_HOUR_SQL = TELEMETRY_CTES + """
+, starts AS (
+  SELECT trip_id, zone, event_timestamp FROM (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY event_timestamp, event_id) AS rn
+    FROM ev WHERE trip_id IS NOT NULL AND trip_id <> '') WHERE rn = 1
+),
+finals AS (
+  SELECT trip_id, max(fare) AS fare FROM ev WHERE trip_id IS NOT NULL AND trip_id <> '' GROUP BY trip_id
+)
+SELECT s.zone, date_trunc('hour', s.event_timestamp) AS hour_start, count(*) AS trips,
+  CAST(sum(CAST(f.fare AS DECIMAL(18, 6))) AS DOUBLE) AS earnings
+FROM starts s JOIN finals f USING (trip_id) GROUP BY ALL
+"""
