@@ -344,8 +344,8 @@ def driver_daily_earnings(ev: DataFrame) -> DataFrame:
 def zone_demand_by_hour(ev: DataFrame) -> DataFrame:
     """Trips by pickup zone and UTC hour, with the exact earnings of those trips.
 
-    A trip's pickup is its first event (earliest event time, then smallest event id);
-    its earnings are its final (highest) fare. One aggregation per trip finds both, so
+    A trip's pickup is its first event (earliest event time, then smallest event id and
+    zone); its earnings are its final (highest) fare. One aggregation per trip finds both, so
     the view is where demand starts, next to ``fleet_earnings`` which credits where a
     trip's fare ends.
     """

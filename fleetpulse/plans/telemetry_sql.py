@@ -292,7 +292,7 @@ FROM checked GROUP BY 1 ORDER BY 1
 ZONE_DEMAND_BY_HOUR_SQL = TELEMETRY_CTES + """
 , starts AS (
   SELECT trip_id, zone, event_timestamp FROM (
-    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY event_timestamp, event_id) AS rn
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY event_timestamp, event_id, zone) AS rn
     FROM ev WHERE trip_id IS NOT NULL AND trip_id <> '') WHERE rn = 1
 ),
 finals AS (
