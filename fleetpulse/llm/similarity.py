@@ -14,10 +14,9 @@ less than that of an error from 64-bit hashes. No tile is capped.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from fleetpulse.llm.textbytes import LOWER, Chunk, SpanHashes, mix, text_chunks,
 from fleetpulse.session import checkpoint_root
 
 SIGNATURE_WORDS = 16  # of 64 bits
+MOST_BROADCAST = 500_000  # rows of two longs; more are joined by a shuffle
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -99,37 +99,43 @@ def _may_link(a: str, b: str, threshold: float) -> Column:
     return (F.least(n, m) >= threshold * F.greatest(n, m) - 1e-6) & most
 
 
-def _shingles_of(docs: DataFrame, nodes: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """(node, shingles) for each of ``nodes`` (node, doc_id), from one of the texts that have it."""
-    kept = docs.select(F.col(f"`{doc_id}`").alias("_id"), F.col(f"`{text}`").alias("text"))
-    wanted = kept.join(nodes, F.col("_id").eqNullSafe(F.col("doc_id"))).select("node", "text")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def overlaps(a: pa.Array, b: pa.Array, size: int) -> tuple[np.ndarray, ...]:
+    """For each pair of texts: the names of their sets, the number of shingles of both, and how many they share."""
+    n = len(a)
+    sets, first = [], [0]
+    for chunk in text_chunks(pa.chunked_array([a, b]).combine_chunks()):
+        found, at = shingle_sets(chunk, size)
+        sets.append(found)
+        first.extend((at[1:] + first[-1]).tolist())
+    sets, first = np.concatenate(sets), np.array(first)
+    names, count = _set_digests(sets, first), np.diff(first)
+    parts = np.split(sets, first[1:-1])
+    shared = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(parts[:n], parts[n:])]
+    return names[:n], names[n:], count[:n] + count[n:], np.array(shared)
+
+
+def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Those of ``pairs`` (a, b: nodes) whose sets reach the threshold, checkpointed.
+
+    ``docs`` (doc_id, text) has the texts, ``nodes`` says in which row to find each set."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = nodes.select("node", F.col("doc_id").alias("of")).join(wanted, "node").checkpoint()
+    if wanted.count() <= MOST_BROADCAST:
+        wanted = F.broadcast(wanted)
+    texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))).select("node", "text")
+    both = pairs.join(texts.withColumnsRenamed({"node": "a", "text": "text_a"}), "a")
+    both = both.join(texts.withColumnsRenamed({"node": "b", "text": "text_b"}), "b")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch.column(1)):
-                sets, first = shingle_sets(chunk, size)
-                node = np.asarray(batch.column(0).slice(chunk.first, chunk.n))
-                lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(sets.view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(node), lists], names=["node", "shingles"]
-                ).filter(pa.array(_set_digests(sets, first) == node))  # rows may share a doc_id
-
-    return wanted.mapInArrow(cut, "node long, shingles array<long>").dropDuplicates(["node"])
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                a, b, total, shared = overlaps(part.column(2), part.column(3), size)
+                near = shared >= threshold * (total - shared) - 1e-9
+                near &= (a == np.asarray(part.column(0))) & (b == np.asarray(part.column(1)))  # rows may share a doc_id
+                yield part.select(["a", "b"]).filter(pa.array(near))
 
-
-def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], dtype="int64")
-
-
-def _links(pairs: DataFrame, threshold: float, shingles: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Those of ``pairs`` (a, b: nodes) whose sets reach the threshold, checkpointed."""
-    sets = shingles(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    left = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a")
-    both = left.join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
-    shared = F.pandas_udf(_overlap, "long")("x", "y")
-    found = both.select("a", "b", (F.size("x") + F.size("y")).alias("total"), shared.alias("shared"))
-    near = F.col("shared") >= threshold * (F.col("total") - F.col("shared")) - 1e-9
-    return found.filter(near).select("a", "b").checkpoint()
+    return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long").checkpoint()
 
 
 def near_duplicate_groups(
@@ -157,30 +163,28 @@ def near_duplicate_groups(
     pivots = seats.groupBy("tile").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     seats = seats.join(pivots.filter("pivot < last").select("tile", "pivot"), "tile").checkpoint()
 
-    def shingles(wanted: DataFrame) -> DataFrame:
-        return _shingles_of(docs, nodes.select("node", "doc_id").join(wanted, "node"), doc_id, text, size)
-
     # First all against the pivots of their tiles, which joins most groups of copies ...
+    texts = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     marks = nodes.drop("doc_id", "sketch")
     pairs = seats.filter("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     pairs = pairs.join(marks.alias("p"), F.col("a") == F.col("p.node")).join(marks.alias("q"), F.col("b") == F.col("q.node"))
     pairs = pairs.filter(_may_link("p", "q", threshold)).select("a", "b").checkpoint()
-    links = _links(pairs, threshold, shingles)
+    links = _links(texts, nodes, pairs, size, threshold)
 
     # ... then, in tiles that still hold several components, whatever is not in the pivot's against the rest.
     joined = connected_components(links)
-    known = marks.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    seats = seats.join(known, "node")
-    apart = seats.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    seats = seats.join(apart.filter("low < high").select("tile"), "tile")
-    heads = seats.filter("node = pivot").select("tile", F.col("component").alias("home"))
-    seats = seats.join(heads, "tile").checkpoint()
+    seats = seats.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    home = F.max(F.when(F.col("node") == F.col("pivot"), F.col("component"))).alias("home")
+    apart = seats.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), home)
+    seats = seats.join(apart.filter("low < high").select("tile", "home"), "tile").join(marks, "node").checkpoint()
     met = F.col("p.tile") == F.col("q.tile")
     new = (F.col("p.component") != F.col("q.component")) & (F.col("q.node") != F.col("q.pivot"))
     once = (F.col("q.component") == F.col("q.home")) | (F.col("p.node") < F.col("q.node"))
     more = seats.filter("component <> home").alias("p").join(seats.alias("q"), met & new & once & _may_link("p", "q", threshold))
     more = more.select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct().checkpoint()
-    joined = connected_components(links.unionByName(_links(more, threshold, shingles)))
+    more = _links(texts, nodes, more, size, threshold)
+    if not more.isEmpty():
+        joined = connected_components(links.unionByName(more))
 
     named = nodes.select("node", "doc_id").join(joined, "node", "left")
     named = named.select("node", "doc_id", F.coalesce("component", "node").alias("component"))
