@@ -6,9 +6,9 @@ share a sketched shingle meet in a tile, which is named by the shingle and a ban
 The number of bits in which two signatures differ bounds the overlap of their sets from
 above; only pairs that may reach the threshold have their sorted sets intersected.
 
-Of two sets with similarity s, one of the k smallest hashes of the union is in both sets, and
-so in both sketches, but for a chance of (1 - s) ** k: under 4e-15 for 0.75 and the default 24,
-less than that of an error from 64-bit hashes. No tile is capped.
+Of two sets with similarity s, each of the k smallest hashes of the union is in both sets, and
+so in both sketches, with probability s. For 0.75 and the default 24, fewer than three are with
+a chance of 1e-11, and none with one of 4e-15. No tile is capped.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from fleetpulse.llm.textbytes import LOWER, Chunk, SpanHashes, mix, text_chunks,
 from fleetpulse.session import checkpoint_root
 
 SIGNATURE_WORDS = 16  # of 64 bits
+MIN_SHARED = 3  # sketched shingles of a pair that links
 MOST_BROADCAST = 500_000  # rows of two longs; more are joined by a shuffle
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -176,12 +177,20 @@ def near_duplicate_groups(
     seats = seats.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     home = F.max(F.when(F.col("node") == F.col("pivot"), F.col("component"))).alias("home")
     apart = seats.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), home)
-    seats = seats.join(apart.filter("low < high").select("tile", "home"), "tile").join(marks, "node").checkpoint()
+    seats = seats.join(apart.filter("low < high").select("tile", "home"), "tile")
+    seats = seats.checkpoint().join(marks.withColumn("band", band), "node")
     met = F.col("p.tile") == F.col("q.tile")
     new = (F.col("p.component") != F.col("q.component")) & (F.col("q.node") != F.col("q.pivot"))
     once = (F.col("q.component") == F.col("q.home")) | (F.col("p.node") < F.col("q.node"))
     more = seats.filter("component <> home").alias("p").join(seats.alias("q"), met & new & once & _may_link("p", "q", threshold))
-    more = more.select(F.col("p.node").alias("a"), F.col("q.node").alias("b")).distinct().checkpoint()
+    # A pair meets here once for each tile it shares: two for each sketched shingle, or one if the bands differ.
+    tiles = F.when(F.col("p.band") == F.col("q.band"), 2).otherwise(1)
+    few = F.least(F.lit(MIN_SHARED), F.col("p.n_shingles"), F.col("q.n_shingles")) * tiles
+    more = more.select(
+        F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b"), few.alias("few")
+    )
+    more = more.groupBy("a", "b").agg(F.count("*").alias("met"), F.max("few").alias("few"))
+    more = more.filter("met >= few").select("a", "b").checkpoint()
     more = _links(texts, nodes, more, size, threshold)
     if not more.isEmpty():
         joined = connected_components(links.unionByName(more))
