@@ -153,7 +153,7 @@ def mix_sources(
     slots = _slots(targets, block, draws, seed).withColumnsRenamed({"source": "of", "block": "at"})
     span = F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))
     parts = rows.filter("size > 0").withColumn("block", F.explode(span))
-    parts = parts.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
+    parts = parts.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
     first = F.greatest("from_word", "start")
     n_words = F.least(F.col("to_word"), F.col("start") + F.col("size")) - first
     keys = ["doc_id", "source", "digest", "heap", "turn"]
