@@ -167,18 +167,33 @@ def near_duplicate_groups(
     # First all against the pivots of their tiles, which joins most groups of copies ...
     texts = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     marks = nodes.drop("doc_id", "sketch")
-    pairs = seats.filter("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    pairs = pairs.join(marks.alias("p"), F.col("a") == F.col("p.node")).join(marks.alias("q"), F.col("b") == F.col("q.node"))
-    pairs = pairs.filter(_may_link("p", "q", threshold)).select("a", "b").checkpoint()
-    links = _links(texts, nodes, pairs, size, threshold)
 
-    # ... then, in tiles that still hold several components, whatever is not in the pivot's against the rest.
+    def test(pairs: DataFrame) -> DataFrame:
+        near = pairs.distinct().join(marks.alias("p"), F.col("a") == F.col("p.node"))
+        near = near.join(marks.alias("q"), F.col("b") == F.col("q.node")).filter(_may_link("p", "q", threshold))
+        return _links(texts, nodes, near.select("a", "b").checkpoint(), size, threshold)
+
+    def still_open(joined: DataFrame) -> DataFrame:
+        """Seats in tiles with several components; home is the one of the tile's pivot."""
+        known = seats.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        home = F.max(F.when(F.col("node") == F.col("pivot"), F.col("component"))).alias("home")
+        tiles = known.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), home)
+        return known.join(tiles.filter("low < high").select("tile", "home"), "tile").checkpoint()
+
+    links = test(seats.filter("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
     joined = connected_components(links)
-    seats = seats.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    home = F.max(F.when(F.col("node") == F.col("pivot"), F.col("component"))).alias("home")
-    apart = seats.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), home)
-    seats = seats.join(apart.filter("low < high").select("tile", "home"), "tile")
-    seats = seats.checkpoint().join(marks.withColumn("band", band), "node")
+
+    # ... then what is apart from a pivot's component against other members of it, a different one in each tile ...
+    apart = still_open(joined)
+    guides = apart.filter("component = home").groupBy("tile").agg(F.min_by("node", F.xxhash64("node", "tile")).alias("a"))
+    more = test(apart.filter("component <> home").join(guides, "tile").select("a", F.col("node").alias("b")))
+    if not more.isEmpty():
+        links = links.unionByName(more)
+        joined = connected_components(links)
+        apart = still_open(joined)
+
+    # ... and last, whatever is still apart from it against the rest of the tile.
+    seats = apart.join(marks.withColumn("band", band), "node")
     met = F.col("p.tile") == F.col("q.tile")
     new = (F.col("p.component") != F.col("q.component")) & (F.col("q.node") != F.col("q.pivot"))
     once = (F.col("q.component") == F.col("q.home")) | (F.col("p.node") < F.col("q.node"))
