@@ -68,40 +68,26 @@ def read_landed_topic(
     use_utc(spark)
     if not streaming:
         return spread_messages(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
-    reader = spark.readStream.schema(MESSAGES).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(MESSAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
+    stream = reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     if spread:
         stream = stream.repartition(spark.sparkContext.defaultParallelism, "kafka_partition", "msg_offset")
     return stream
 
 
-SPREAD_MIN_BYTES = 4 << 20  # below this, one task decodes faster than a shuffle moves it
-
-
-def _input_bytes(df: DataFrame) -> int:
-    sc = df.sparkSession.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = sc._jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread_messages(msgs: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+def spread_messages(msgs: DataFrame) -> DataFrame:
     """Spread a landed topic over the cluster when it arrives in fewer scan partitions
     than there are task slots.
 
     Decoding JSON is the expensive step of every telemetry job. A topic landed as a few
     large unsplittable files would otherwise be decoded by a handful of tasks. Large
-    inputs already scan in many partitions and small ones (under ``min_bytes``) decode
-    quickly in place, so both are left alone. Messages are hashed on their unique broker
+    inputs already scan in many partitions and are left alone. Messages are hashed on their unique broker
     position, which keeps the placement deterministic when a task is retried.
     """
     slots = msgs.sparkSession.sparkContext.defaultParallelism
-    if msgs.rdd.getNumPartitions() >= slots or _input_bytes(msgs) < min_bytes:
+    if msgs.rdd.getNumPartitions() >= slots:
         return msgs
     return msgs.repartition(slots, "kafka_partition", "msg_offset")
 

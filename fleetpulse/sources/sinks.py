@@ -115,6 +115,8 @@ def write_daily_csv(
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", timestamp_format)
         .partitionBy("day")
@@ -127,6 +129,8 @@ def read_daily_csv(spark: SparkSession, path: str, schema: str, days: list | Non
     reader = (
         spark.read.schema(schema + ", day date")
         .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("mode", "FAILFAST")

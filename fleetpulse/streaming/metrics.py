@@ -77,7 +77,8 @@ def late_events(ev: DataFrame, lateness_seconds: int = 600) -> DataFrame:
 
     Rows are taken in arrival order (``broker_ts``, then partition and offset). The
     watermark a row meets is the greatest event time of all rows that arrived before it,
-    minus the lateness; a row whose event time is below it is late.
+    minus the lateness; a row is dropped once the watermark has reached the end of its
+    five-minute window, because that window is closed.
 
     The running maximum is assembled from three bounded pieces instead of one window over
     the whole topic: the maximum of all earlier arrival minutes (one row per minute), of
@@ -112,7 +113,7 @@ def late_events(ev: DataFrame, lateness_seconds: int = 600) -> DataFrame:
     watermark = F.col("_seen") - F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
     return (
         seen.withColumn("watermark", watermark)
-        .filter(F.col("event_timestamp") < F.col("watermark"))
+        .filter(F.window("event_timestamp", "5 minutes")["end"] <= F.col("watermark"))
         .select(*CLEAN_EVENT_COLUMNS, F.col("broker_ts").alias("arrived_at"), "watermark")
     )
 

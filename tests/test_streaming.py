@@ -135,7 +135,18 @@ def test_late_events_match_a_sequential_scan(spark, sf001):
     rows = sorted(ev.select("broker_ts", "kafka_partition", "msg_offset", "event_timestamp", "event_id").collect())
     expected, seen = [], None
     for r in rows:
-        if seen is not None and r.event_timestamp < seen - dt.timedelta(minutes=10):
+        t = r.event_timestamp
+        window_end = t.replace(minute=t.minute - t.minute % 5, second=0, microsecond=0) + dt.timedelta(minutes=5)
+        if seen is not None and window_end <= seen - dt.timedelta(minutes=10):
             expected.append((r.broker_ts, r.event_id))
         seen = r.event_timestamp if seen is None else max(seen, r.event_timestamp)
     assert got == sorted(expected) and len(expected) > 0
+
+
+def test_stream_reads_a_topic_stored_as_a_folder(spark, tmp_path):
+    folder, table, ckpt = tmp_path / "topic", str(tmp_path / "events"), str(tmp_path / "ckpt")
+    part = str(folder / "telemetry_msgs.parquet")
+    for minute in (0, 1):
+        messages(spark, [event(timestamp=at(8, minute))], minute).write.mode("append").parquet(part)
+        got = stores.run_telemetry_event_store(spark, str(folder), table, ckpt)
+        assert got.count() == minute + 1
