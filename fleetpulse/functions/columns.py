@@ -26,7 +26,8 @@ ZONE_PREFIX = "Colombo_"
 
 # Money is stored as double; sums and comparisons run on this decimal type so that
 # totals are exact on the two-decimal values the producers send.
-MONEY = DecimalType(18, 6)
+# An amount of 1e22 or more fails the job; no row is left out of a total.
+MONEY = DecimalType(28, 6)
 
 
 def _col(c: Column | str) -> Column:
@@ -60,9 +61,11 @@ def assign_time_of_day(ts: Column | str) -> Column:
 def parse_iso_timestamp(text: Column | str) -> Column:
     """ISO-8601 text (``Z``, ``+05:30`` or no offset, optional fraction) to a UTC timestamp.
 
-    Text that does not parse gives null instead of failing the job under ANSI mode.
+    Text without a full date and time, or that does not parse, gives null instead of
+    failing the job under ANSI mode.
     """
-    return F.try_to_timestamp(_col(text))
+    text = _col(text)
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))
 
 
 def event_fingerprint(

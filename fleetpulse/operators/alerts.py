@@ -183,9 +183,9 @@ def evaluation_interval(samples: DataFrame) -> DataFrame:
     the per-day first and last scrape, one row per day.
     """
     ts = samples.select("ts").distinct().withColumn("_day", F.to_date("ts"))
-    secs = F.unix_micros("ts") / F.lit(1e6)
+    micros = F.unix_micros("ts")
     within = ts.select(
-        (secs - F.lag(secs).over(Window.partitionBy("_day").orderBy("ts"))).alias("gap")
+        ((micros - F.lag(micros).over(Window.partitionBy("_day").orderBy("ts"))) / F.lit(1e6)).alias("gap")
     )
     days = ts.groupBy("_day").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
     prev_last = F.lag(F.unix_micros("last")).over(Window.orderBy("_day"))

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.columns import parse_iso_timestamp
 from fleetpulse.sources.messages import parse_once
 
 RECORD_KEYS = ("ts", "level", "service", "stage", "event")
@@ -37,7 +38,7 @@ def parse_logs(lines: DataFrame) -> DataFrame:
     rec = parsed.filter(m.isNotNull() & has_keys).select(
         "log_file",
         "line_no",
-        F.try_to_timestamp(m["ts"]).alias("ts"),
+        parse_iso_timestamp(m["ts"]).alias("ts"),
         *[m[k].alias(k) for k in RECORD_KEYS[1:]],
         F.map_filter(m, lambda k, v: ~k.isin(*RECORD_KEYS) & v.isNotNull()).alias("fields"),
     )

@@ -38,7 +38,7 @@ def latest_report_rows(prof: DataFrame) -> DataFrame:
 
 
 def _cents(c: str):
-    return F.round(exact_money(c), 2)
+    return exact_money(F.round(F.col(c), 2))
 
 
 def daily_report(prof: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def export_profitability_report(
     d = _day(day)
     money = ["earnings", "fuel_cost", "maintenance_cost", "operating_cost", "profit", "profit_margin", "distance_covered"]
     rows = prof.filter(F.col("report_date") == F.lit(d)).select(
-        *[F.round(F.col(c).cast("decimal(18,6)"), 2).cast("double").alias(c) if c in money else F.col(c) for c in PROFIT_COLUMNS]
+        *[F.round(F.col(c), 2).alias(c) if c in money else F.col(c) for c in PROFIT_COLUMNS]
     )
     write_daily_csv(rows, out, "report_date", PROFIT_COLUMNS, sort=["profit", "vehicle_id"])
     return read_daily_csv(spark, out, REPORT_CSV_SCHEMA, days=[d])
