@@ -1,14 +1,15 @@
 """Near-duplicate texts: the exact Jaccard self-join of their sets of word shingles.
 
-Texts with equal sets become one node. Each node has a sketch, the smallest hashes of its
-set, and a bitmap signature with one hashed bit for each shingle. Nodes of similar size that
-share a sketched shingle meet in a tile, which is named by the shingle and a band of sizes.
-The number of bits in which two signatures differ bounds the overlap of their sets from
-above; only pairs that may reach the threshold have their sorted sets intersected.
-
-Of two sets with similarity s, each of the k smallest hashes of the union is in both sets, and
-so in both sketches, with probability s. For 0.75 and the default 24, fewer than three are with
-a chance of 1e-11, and none with one of 4e-15. No tile is capped.
+Texts with equal sets become one node. Each node has a sketch and a bitmap signature with one
+hashed bit for each shingle. An entry of the sketch names the set's first shingles in three
+pseudorandom orders. Nodes of similar size with an entry in common meet in a tile, which is
+named by the entry and a band of sizes. The number of bits in which two signatures differ
+bounds the overlap of their sets from above; only pairs that may reach the threshold have
+their sorted sets intersected.
+
+Two sets of similarity s agree on an entry with probability s ** 3. For 0.75 and the default of
+30 entries, they agree on none with a chance of 7e-8; more similar sets are missed more rarely.
+Sets that only share a passage seldom meet. No tile is capped.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from fleetpulse.llm.textbytes import LOWER, Chunk, SpanHashes, mix, text_chunks,
 from fleetpulse.session import checkpoint_root
 
 SIGNATURE_WORDS = 16  # of 64 bits
-MIN_SHARED = 3  # sketched shingles of a pair that links
+ORDERS = 3  # for each entry of a sketch
 MOST_BROADCAST = 500_000  # rows of two longs; more are joined by a shuffle
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -59,6 +60,18 @@ def _set_digests(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def set_sketches(sets: np.ndarray, first: np.ndarray, entries: int) -> np.ndarray:
+    """A row for each set, with a number for each entry. Those of an empty set mean nothing."""
+    factors = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, (entries, ORDERS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    out = np.zeros((len(first) - 1, entries), dtype=np.uint64)
+    ordered = np.full(len(sets) + 1, np.iinfo(np.uint64).max)  # one more, where an empty set may begin
+    for i, row in enumerate(factors):
+        for factor in row:
+            np.multiply(sets, factor, out=ordered[:-1])
+            out[:, i] = mix(out[:, i] * _STEP + np.minimum.reduceat(ordered, first[:-1]))
+    return out.view(np.int64)
+
+
 def describe_sets(docs: DataFrame, doc_id: str, text: str, size: int, sketch: int) -> DataFrame:
     """For each row: doc_id, node (the name of its shingle set), n_shingles, sketch and signature."""
     kept = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
@@ -70,17 +83,16 @@ def describe_sets(docs: DataFrame, doc_id: str, text: str, size: int, sketch: in
             for chunk in text_chunks(batch.column(1)):
                 sets, first = shingle_sets(chunk, size)
                 n = np.diff(first)
-                place = np.arange(len(sets)) - np.repeat(first[:-1], n)
                 bits = np.zeros((chunk.n, SIGNATURE_WORDS * 64), dtype=bool)
                 bits[np.repeat(np.arange(chunk.n), n), (sets >> np.uint64(20)).astype(np.int64) % bits.shape[1]] = True
                 signature = np.packbits(bits, axis=1).view(np.int64)
-                ends = np.concatenate([[0], np.cumsum(np.minimum(n, sketch))]).astype(np.int32)
+                entries = pa.array(set_sketches(sets, first, sketch).ravel())
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(chunk.first, chunk.n),
                         pa.array(_set_digests(sets, first)),
                         pa.array(n.astype(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(sets[place < sketch].view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(np.arange(chunk.n + 1, dtype=np.int32) * sketch), entries),
                         *[pa.array(np.ascontiguousarray(x)) for x in signature.T],
                     ],
                     names=["doc_id", "node", "n_shingles", "sketch", *[f"s{i}" for i in range(SIGNATURE_WORDS)]],
@@ -140,7 +152,7 @@ def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, thres
 
 
 def near_duplicate_groups(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, threshold: float = 0.75, sketch: int = 24
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, threshold: float = 0.75, sketch: int = 30
 ) -> DataFrame:
     """For each row: doc_id, n_shingles, and component_id, the smallest doc_id that links lead to.
 
@@ -152,17 +164,19 @@ def near_duplicate_groups(
     """
     checkpoint_root(docs.sparkSession)
     rows = describe_sets(docs, doc_id, text, size, sketch).checkpoint()
-    marks = ["n_shingles", "sketch", *[f"s{i}" for i in range(SIGNATURE_WORDS)]]
+    signature = [f"s{i}" for i in range(SIGNATURE_WORDS)]
+    marks = ["n_shingles", "sketch", *signature]
     one = rows.filter("n_shingles > 0").groupBy("node")
     nodes = one.agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in marks]).checkpoint()
 
-    # Sets that may link differ by one band at most: each node enters the tiles of its own and the next.
+    # Sets that may link differ by one band at most: each node enters the tiles of its own and, as a guest, the next.
     band = F.floor(F.log("n_shingles") / math.log(1 / threshold) + 1e-9)
-    seats = nodes.select("node", F.explode("sketch").alias("shingle"), band.alias("band"))
-    seats = seats.select("node", F.explode(F.array("band", F.col("band") + 1)).alias("band"), "shingle")
-    seats = seats.select("node", F.xxhash64("shingle", "band").alias("tile"))
-    pivots = seats.groupBy("tile").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-    seats = seats.join(pivots.filter("pivot < last").select("tile", "pivot"), "tile").checkpoint()
+    seats = nodes.select("node", band.alias("band"), F.posexplode("sketch").alias("entry", "value"))
+    seats = seats.withColumn("guest", F.explode(F.array(F.lit(0), F.lit(1))))
+    seats = seats.select("node", "entry", "guest", F.xxhash64("entry", "value", F.col("band") + F.col("guest")).alias("tile"))
+    pivots = seats.groupBy("tile").agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.min("guest").alias("guests"))
+    pivots = pivots.filter("pivot < last and guests = 0").select("tile", "pivot")  # guests alone meet in their own band
+    seats = seats.join(pivots, "tile").checkpoint()
 
     # First all against the pivots of their tiles, which joins most groups of copies ...
     texts = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
@@ -178,19 +192,17 @@ def near_duplicate_groups(
     home = F.max(F.when(F.col("node") == F.col("pivot"), F.col("component"))).alias("home")
     apart = seats.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), home)
     seats = seats.join(apart.filter("low < high").select("tile", "home"), "tile")
-    seats = seats.checkpoint().join(marks.withColumn("band", band), "node")
+    # Of an entry, half the bits tell here whether two nodes agree on it.
+    short = F.transform("sketch", lambda x: F.shiftright(x, 32).cast("int")).alias("sketch")
+    seats = seats.checkpoint().join(nodes.select("node", "n_shingles", short, *signature), "node")
     met = F.col("p.tile") == F.col("q.tile")
     new = (F.col("p.component") != F.col("q.component")) & (F.col("q.node") != F.col("q.pivot"))
     once = (F.col("q.component") == F.col("q.home")) | (F.col("p.node") < F.col("q.node"))
-    more = seats.filter("component <> home").alias("p").join(seats.alias("q"), met & new & once & _may_link("p", "q", threshold))
-    # A pair meets here once for each tile it shares: two for each sketched shingle, or one if the bands differ.
-    tiles = F.when(F.col("p.band") == F.col("q.band"), 2).otherwise(1)
-    few = F.least(F.lit(MIN_SHARED), F.col("p.n_shingles"), F.col("q.n_shingles")) * tiles
-    more = more.select(
-        F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b"), few.alias("few")
-    )
-    more = more.groupBy("a", "b").agg(F.count("*").alias("met"), F.max("few").alias("few"))
-    more = more.filter("met >= few").select("a", "b").checkpoint()
+    # Each pair comes from one tile: that of the first entry on which it agrees, where one of them is no guest.
+    agree = F.array_position(F.zip_with("p.sketch", "q.sketch", lambda x, y: x == y), True)
+    here = (F.least("p.guest", "q.guest") == 0) & _may_link("p", "q", threshold) & (agree == F.col("p.entry") + 1)
+    more = seats.filter("component <> home").alias("p").join(seats.alias("q"), met & new & once & here)
+    more = more.select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).checkpoint()
     more = _links(texts, nodes, more, size, threshold)
     if not more.isEmpty():
         joined = connected_components(links.unionByName(more))

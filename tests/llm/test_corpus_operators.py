@@ -64,6 +64,25 @@ def test_near_duplicates(docs):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_equal_all_pairs(spark):
+    """Copies with edits at every rate, so that many similarities lie close to the threshold."""
+    random, texts = np.random.default_rng(3), []
+    for family in range(12):
+        base = prose(100 + family, 150).split()
+        for _ in range(15):
+            edited = random.random(150) < random.uniform(0, 0.06)
+            texts.append(" ".join("edited" + str(random.integers(1000)) if e else w for w, e in zip(base, edited)))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    lowest = list(range(len(sets)))
+    links = [(i, j) for j in range(len(sets)) for i in range(j) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    for _ in sets:
+        for i, j in links:
+            lowest[i] = lowest[j] = min(lowest[i], lowest[j])
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.component_id, r.n_shingles) for r in found} == {i: (lowest[i], len(x)) for i, x in enumerate(sets)}
+    assert 12 < len(set(lowest)) < len(texts)
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(40, 30), (7, 7), (None, 1)], "a long, b long")
     found = dict(connected_components(links).collect())
