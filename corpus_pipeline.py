@@ -30,9 +30,11 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    first = near_duplicate_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id (null last) of each group of near-duplicates, once."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    rows = docs.withColumn("_row", key)
+    first = near_duplicate_groups(rows, doc_id="_row").filter("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first.distinct(), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
