@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from fleetpulse.functions.columns import CITY_CENTRE
 from fleetpulse.operators import fleet, windows
 from fleetpulse.operators.cleaning import clean_telemetry
 from fleetpulse.operators.profitability import trip_revenue_daily
@@ -17,19 +18,21 @@ def events(spark, bodies):
     return clean_telemetry(decode_telemetry(messages(spark, bodies)))
 
 
-def test_one_window_counts_the_trip_once(spark):
+def test_a_window_ends_before_its_last_instant(spark):
     ev = events(
         spark,
         [
-            event(vehicle_id="VH-001", trip_id="TRIP-A", fare=2.0, timestamp=at(8, 30)),
-            event(vehicle_id="VH-001", trip_id="TRIP-A", fare=7.0, timestamp=at(8, 31)),
-            event(vehicle_id="VH-002", trip_id=None, status="idle", fare=0.0, timestamp=at(8, 32)),
+            event(status="enroute", fare=6.0, timestamp=at(9, 57)),
+            event(status="on_trip", fare=5.0, timestamp=at(9, 59, 59)),
+            event(status="idle", fare=5.5, timestamp=at(10, 0)),
+            event(vehicle_id="van-2", trip_id=None, status="idle", timestamp=at(9, 55)),
         ],
     )
-    (row,) = windows.fleet_metrics_windows(ev).collect()
-    assert row.window_start == dt.datetime(2026, 10, 1, 8, 30)
-    assert (row.zone, row.active_vehicles, row.idle_vehicles, row.on_trip_vehicles) == ("Colombo_Northeast", 2, 1, 1)
-    assert (row.trips, row.earnings) == (1, 7.0)
+    before, after = windows.fleet_metrics_windows(ev).orderBy("window_start").collect()
+    assert (before.window_start.minute, before.window_end, before.time_of_day) == (55, after.window_start, "morning_peak")
+    assert (before.active_vehicles, before.idle_vehicles, before.enroute_vehicles, before.on_trip_vehicles) == (2, 1, 0, 1)
+    assert (before.trips, before.earnings) == (1, 6.0)
+    assert (after.time_of_day, after.active_vehicles, after.idle_vehicles, after.trips, after.earnings) == ("midday", 1, 1, 1, 5.5)
 
 
 def test_trip_across_midnight_under_three_definitions(spark):
@@ -67,34 +70,37 @@ def test_empty_trip_id_is_a_trip_only_in_windows(spark):
 
 
 def _idle_fleet(spark):
-    # VH-001 idle for 250 minutes, VH-002 for 90, VH-003 on a trip, VH-004 never active,
-    # VH-005 idle exactly 180 minutes.
+    """One vehicle for each way to be idle, or not; "edge" is so for 45 minutes, in another zone."""
+    south_west = {"lat": CITY_CENTRE[0] - 1, "lon": CITY_CENTRE[1] - 1}
     return events(
         spark,
         [
-            event(vehicle_id="VH-001", status="on_trip", timestamp=at(1, 0)),
-            event(vehicle_id="VH-001", status="idle", trip_id=None, timestamp=at(5, 10)),
-            event(vehicle_id="VH-002", status="enroute", timestamp=at(3, 0), lat=6.90, lon=79.85),
-            event(vehicle_id="VH-002", status="idle", trip_id=None, timestamp=at(4, 30), lat=6.90, lon=79.85),
-            event(vehicle_id="VH-003", status="on_trip", timestamp=at(4, 0), lon=79.85),
-            event(vehicle_id="VH-004", status="idle", trip_id=None, timestamp=at(4, 0)),
-            event(vehicle_id="VH-005", status="on_trip", timestamp=at(1, 0)),
-            event(vehicle_id="VH-005", status="idle", trip_id=None, timestamp=at(4, 0)),
+            event(vehicle_id="long", status="enroute", timestamp=at(6, 0)),
+            event(vehicle_id="long", status="idle", timestamp=at(6, 45, 30)),
+            event(vehicle_id="back at work", timestamp=at(6, 0)),
+            event(vehicle_id="back at work", status="idle", timestamp=at(6, 10)),
+            event(vehicle_id="back at work", status="enroute", timestamp=at(9, 0)),
+            event(vehicle_id="never used", status="idle", timestamp=at(6, 0)),
+            event(vehicle_id="never used", status="idle", timestamp=at(9, 0)),
+            event(vehicle_id="second break", timestamp=at(6, 0)),
+            event(vehicle_id="second break", status="idle", timestamp=at(6, 50)),
+            event(vehicle_id="second break", timestamp=at(7, 0)),
+            event(vehicle_id="second break", status="idle", timestamp=at(7, 12)),
+            event(vehicle_id="edge", timestamp=at(6, 0), **south_west),
+            event(vehicle_id="edge", status="idle", timestamp=at(6, 45), **south_west),
         ],
     )
 
 
-def test_idle_minutes_and_thresholds(spark):
+def test_idle_time_counts_from_the_last_activity(spark):
     ev = _idle_fleet(spark)
     rows = {r.vehicle_id: r for r in fleet.vehicle_idle_minutes(ev).collect()}
-    assert rows["VH-001"].idle_minutes == 250.0
-    assert rows["VH-002"].idle_minutes == 90.0
-    assert rows["VH-003"].idle_minutes == 0.0
-    assert rows["VH-004"].idle_minutes == 0.0 and rows["VH-004"].idle_since is None
-    assert rows["VH-005"].idle_minutes == 180.0
-    assert [r.vehicle_id for r in fleet.idle_vehicles(ev, 180).collect()] == ["VH-001"]
-    assert [r.vehicle_id for r in fleet.idle_vehicles(ev, 60).collect()] == ["VH-001", "VH-005", "VH-002"]
-    assert fleet.idle_summary(ev, 180).collect()[0].vehicles == 1
+    minutes = {"long": 45.5, "back at work": 0.0, "never used": 0.0, "second break": 12.0, "edge": 45.0}
+    assert {k: r.idle_minutes for k, r in rows.items()} == minutes
+    assert rows["never used"].idle_since is None
+    assert [r.vehicle_id for r in fleet.idle_vehicles(ev, 45).collect()] == ["long"]
+    assert [r.vehicle_id for r in fleet.idle_vehicles(ev, 11).collect()] == ["long", "edge", "second break"]
+    assert fleet.idle_summary(ev, 45).collect()[0].vehicles == 1
     with pytest.raises(ValueError):
         fleet.idle_vehicles(ev, -1)
 

@@ -52,12 +52,14 @@ def test_status_rules(spark):
 
 
 def _report_rows(spark):
+    """Two vehicles with the same loss, one near break-even, and one with a row on two days."""
     return spark.createDataFrame(
         [
-            ("VH-025", DAY, 64.24, 100.0, 80.93, 180.93, -116.69, -181.65, 100.0, "SERVICE_REQUIRED", "UNPROFITABLE", CALC),
-            ("VH-015", DAY, 62.39, 40.0, 19.22, 59.22, 3.17, 5.08, 100.0, "SERVICE_REQUIRED", "AT_RISK", CALC),
-            ("VH-001", DAY, 63.60, 20.21, 0.0, 20.21, 43.39, 68.22, 100.0, "OK", "PROFITABLE", CALC),
-            ("VH-001", DAY - dt.timedelta(days=1), 101.456, 1.0, 0.0, 1.0, 100.456, 99.0, 1.0, "OK", "PROFITABLE", CALC),
+            ("van-d", DAY, 0.0, 20.0, 0.0, 20.0, -20.0, None, 9.0, "OK", "UNPROFITABLE", CALC),
+            ("van-a", DAY, 40.0, 50.0, 10.0, 60.0, -20.0, -50.0, 90.0, "SERVICE_REQUIRED", "UNPROFITABLE", CALC),
+            ("van-b", DAY, 80.0, 70.0, 6.0, 76.0, 4.0, 5.0, 120.0, "OK", "AT_RISK", CALC),
+            ("van-c", DAY, 200.0, 50.0, 0.0, 50.0, 150.0, 75.0, 80.0, "OK", "PROFITABLE", CALC),
+            ("van-c", DAY - dt.timedelta(days=1), 10.0, 1.0, 0.0, 1.0, 9.0, 90.0, 2.0, "OK", "PROFITABLE", CALC),
         ],
         PROFIT_SCHEMA,
     )
@@ -65,9 +67,9 @@ def _report_rows(spark):
 
 def test_daily_report(spark):
     (row,) = reports.daily_report(_report_rows(spark)).collect()
-    assert (row.vehicles, row.profitable, row.at_risk, row.unprofitable) == (3, 1, 1, 1)
-    assert row.unprofitable_vehicles == ["VH-025"] and row.at_risk_vehicles == ["VH-015"]
-    assert row.total_profit == pytest.approx(-70.13)
+    assert (row.vehicles, row.profitable, row.at_risk, row.unprofitable) == (4, 1, 1, 2)
+    assert row.unprofitable_vehicles == ["van-a", "van-d"] and row.at_risk_vehicles == ["van-b"]
+    assert row.total_profit == 114.0
 
 
 def test_empty_table_has_no_report(spark):
@@ -81,10 +83,10 @@ def test_empty_table_has_no_report(spark):
 def test_page_limit_and_rounding(spark):
     with pytest.raises(ValueError):
         reports.profitability_page(_report_rows(spark), 500)
-    page = reports.profitability_page(_report_rows(spark), 4).collect()
-    assert [r.report_date for r in page] == [DAY, DAY, DAY, DAY - dt.timedelta(days=1)]
+    page = reports.profitability_page(_report_rows(spark), 5).collect()
+    assert [r.report_date for r in page] == [DAY, DAY, DAY, DAY, DAY - dt.timedelta(days=1)]
     ranked = reports.least_profitable(_report_rows(spark)).collect()
-    assert [(r.rank, r.vehicle_id) for r in ranked] == [(1, "VH-025"), (2, "VH-015"), (3, "VH-001")]
+    assert [(r.rank, r.vehicle_id) for r in ranked] == [(1, "van-a"), (2, "van-d"), (3, "van-b"), (4, "van-c")]
 
 
 def test_rounding_half_away_from_zero(spark):
@@ -101,9 +103,9 @@ def test_upsert_replay_and_correction(spark, tmp_path):
     upsert_partitions(spark, base, table, ["vehicle_id", "report_date"], "report_date")
     upsert_partitions(spark, base, table, ["vehicle_id", "report_date"], "report_date")
     first = sorted(spark.read.parquet(table).select(*PROFIT_TABLE_COLUMNS).collect())
-    assert len(first) == 4
-    fix = base.filter("vehicle_id = 'VH-015' AND report_date = DATE'2026-10-04'").withColumn("profit", base.profit + 1)
+    assert len(first) == 5
+    fix = base.filter("vehicle_id = 'van-b' AND report_date = DATE'2026-10-04'").withColumn("profit", base.profit + 1)
     upsert_partitions(spark, fix, table, ["vehicle_id", "report_date"], "report_date")
     after = sorted(spark.read.parquet(table).select(*PROFIT_TABLE_COLUMNS).collect())
     changed = [(a, b) for a, b in zip(first, after) if a != b]
-    assert len(after) == 4 and len(changed) == 1 and changed[0][1].profit == pytest.approx(4.17)
+    assert len(after) == 5 and len(changed) == 1 and changed[0][1].profit == 5.0
