@@ -49,12 +49,15 @@ def recurring_lines(lines: DataFrame, min_docs: int, agreement: float) -> DataFr
     words = F.split("profile", "")
     same = F.size(F.filter(F.zip_with(words, F.col("template.word"), lambda a, b: a == b), lambda x: x))
     fits = same >= agreement * F.length("profile")
-    lines = lines.join(usual, "leaf").withColumn("wording", F.when(fits, F.lit("")).otherwise(F.col("profile")))
-    templates = lines.groupBy("leaf", "wording").agg(
+    # A template is named by one number, not by its leaf: so Spark can split the join of a busy leaf, and
+    # lines are counted before they are moved.
+    wording = F.xxhash64("leaf", F.when(fits, F.lit("")).otherwise(F.col("profile")))
+    lines = lines.join(usual, "leaf").select("owner", "doc_id", "line_no", wording.alias("wording"))
+    templates = lines.groupBy("wording").agg(
         many.alias("many"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "owner")).alias("first")
     )
-    templates = templates.filter("many").select("leaf", "wording", F.col("first.owner").alias("first"))
-    return lines.join(templates, ["leaf", "wording"]).filter("owner <> first").select("owner", "line_no")
+    templates = templates.filter("many").select("wording", F.col("first.owner").alias("first"))
+    return lines.join(templates, "wording").filter("owner <> first").select("owner", "line_no")
 
 
 def drop_recurring_lines(
