@@ -27,7 +27,7 @@ def _as_date(day) -> dt.date:
 
 
 def events_on(ev: DataFrame, day=None) -> DataFrame:
-    """Events whose event time falls on ``day`` (half-open range, pushed to the scan)."""
+    """Events whose event time falls on ``day`` (half-open range)."""
     if day is None:
         return ev
     d = _as_date(day)

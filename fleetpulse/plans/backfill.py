@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.windows import fleet_metrics_windows
 from fleetpulse.plans.inputs import clean_events
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.sinks import write_partitioned
+from fleetpulse.sources.tables import read_event_table
 from fleetpulse.streaming.metrics import upsert_fleet_metrics
 
 
@@ -17,14 +18,15 @@ def telemetry_daily_partitions(spark: SparkSession, ev: DataFrame, table: str) -
 
     Only the dates present in ``ev`` are replaced (dynamic overwrite), so a rerun leaves
     the same contents and other dates stay untouched. Returns rows written per date,
-    counted from the table itself.
+    counted from the table itself; the write reports which dates these are.
     """
     rows = ev.withColumn("event_date", F.to_date("event_timestamp"))
-    write_partitioned(rows, table, "event_date")
-    written = rows.select("event_date").distinct()
+    seen = Observation()
+    dates = F.array_join(F.collect_set(F.col("event_date").cast("string")), ",")
+    write_partitioned(rows.observe(seen, dates.alias("dates")), table, "event_date")
     return (
-        spark.read.parquet(table)
-        .join(written, "event_date", "left_semi")
+        read_event_table(spark, table)
+        .filter(F.col("event_date").cast("string").isin((seen.get["dates"] or "").split(",")))
         .groupBy("event_date")
         .agg(F.count(F.lit(1)).alias("rows"))
         .orderBy("event_date")

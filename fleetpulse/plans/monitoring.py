@@ -121,8 +121,7 @@ def log_viewer_from_files(
     """The log view over raw component log files: each existing file is parsed, the
     components are merged into one timeline (missing files are skipped), filtered and
     tailed."""
-    per_file = [logs.parse_logs(read_log_files(spark, [p])) for p in paths]
-    merged = logs.merge_logs(*per_file)
+    merged = logs.parse_logs(read_log_files(spark, paths))
     picked = logs.filter_logs(merged, as_of, since_minutes, level, service, stage, event)
     return logs.log_tail(picked, n)
 

@@ -20,6 +20,7 @@ from fleetpulse.schemas import EXPENSE_COLUMNS, PROFIT_COLUMNS, PROFIT_TABLE_COL
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.messages import encode_messages
 from fleetpulse.sources.sinks import read_daily_csv, upsert_partitions, write_daily_csv
+from fleetpulse.sources.tables import read_event_table
 
 PROFIT_KEY = ["vehicle_id", "report_date"]
 EXPENSE_CSV_SCHEMA = (
@@ -48,6 +49,12 @@ def _day(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
+def _events_of(spark: SparkSession, data_dir: str, day, event_table: str | None) -> DataFrame:
+    """Clean events that a report on ``day`` needs: that date's partition of the stored event
+    table if there is one, else the whole raw topic."""
+    return read_event_table(spark, event_table, day) if event_table else clean_events(spark, data_dir)
+
+
 def run_decode_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every expense message decoded into its eight raw fields, with broker position."""
     return decoded_expenses(spark, data_dir)
@@ -69,9 +76,15 @@ def run_daily_expenses(spark: SparkSession, data_dir: str, day=None) -> DataFram
     )
 
 
-def run_reconcile_profitability(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
-    """Daily profit per vehicle from trip earnings and expenses (one ``day`` or all)."""
-    return reconcile_profitability(clean_events(spark, data_dir), expense_table(spark, data_dir), day)
+def run_reconcile_profitability(
+    spark: SparkSession, data_dir: str, day=None, event_table: str | None = None
+) -> DataFrame:
+    """Daily profit per vehicle from trip earnings and expenses (one ``day`` or all).
+
+    With ``event_table``, stored events are read instead of the raw topic.
+    """
+    events = _events_of(spark, data_dir, day, event_table)
+    return reconcile_profitability(events, expense_table(spark, data_dir), day)
 
 
 def run_expense_completeness(
@@ -121,7 +134,7 @@ def export_profitability_report(
     rows = prof.filter(F.col("report_date") == F.lit(d)).select(
         *[F.round(F.col(c), 2).alias(c) if c in money else F.col(c) for c in PROFIT_COLUMNS]
     )
-    write_daily_csv(rows, out, "report_date", PROFIT_COLUMNS, sort=["profit", "vehicle_id"])
+    write_daily_csv(rows, out, "report_date", PROFIT_COLUMNS, sort=["profit", "vehicle_id"], one_file=True)
     return read_daily_csv(spark, out, REPORT_CSV_SCHEMA, days=[d])
 
 
@@ -149,10 +162,19 @@ def read_profit_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def run_upsert_profitability(
-    spark: SparkSession, data_dir: str, table: str, day="2026-09-22", as_of="2026-09-23T00:30:00Z"
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    day="2026-09-22",
+    as_of="2026-09-23T00:30:00Z",
+    event_table: str | None = None,
 ) -> DataFrame:
-    """Reconcile one day and merge it into the profitability table at ``table``."""
-    new = reconcile_profitability(clean_events(spark, data_dir), expense_table(spark, data_dir), day)
+    """Reconcile one day and merge it into the profitability table at ``table``.
+
+    With ``event_table``, the stored events of that day are read instead of the raw topic.
+    """
+    events = _events_of(spark, data_dir, day, event_table)
+    new = reconcile_profitability(events, expense_table(spark, data_dir), day)
     return upsert_profitability(spark, new, table, as_of)
 
 
@@ -172,12 +194,14 @@ def run_daily_profitability_run(
     expected: int = 25,
     as_of=None,
     report_dir: str | None = None,
+    event_table: str | None = None,
 ) -> DataFrame:
     """The daily batch job for one report day.
 
     Gates on expense arrival (fails and writes nothing when fewer than ``expected`` rows
     landed), reconciles the day, upserts it into ``table``, writes the day's CSV report
-    and returns the day's status counts after the upsert.
+    and returns the day's status counts after the upsert. With ``event_table``, the stored
+    events of that day are read instead of the raw topic.
     """
     d = _day(day)
     as_of = _ts(as_of) if as_of is not None else dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc) + dt.timedelta(days=1, minutes=30)
@@ -186,7 +210,7 @@ def run_daily_profitability_run(
     if gate is None or not gate["complete"]:
         landed = 0 if gate is None else gate["landed"]
         raise ExpensesIncomplete(f"{landed} of {expected} expense rows landed for {d}")
-    new = reconcile_profitability(clean_events(spark, data_dir), exp, d)
+    new = reconcile_profitability(_events_of(spark, data_dir, d, event_table), exp, d)
     table_df = upsert_profitability(spark, new, table, as_of)
     export_profitability_report(spark, table_df, d, report_dir or new_work_dir(spark, "profitability-report"))
     return reports.profit_status_counts(table_df, d).select("profitability_status", "vehicles")

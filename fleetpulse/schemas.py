@@ -49,6 +49,17 @@ EXPENSE_COLUMNS = [
     "generated_at",
 ]
 
+# The stored event table, partitioned by event_date, and the expense table.
+EVENT_TABLE = (
+    "event_id string, trip_id string, driver_id string, vehicle_id string, latitude double, longitude double, "
+    "speed double, status string, fare double, zone string, time_of_day string, event_timestamp timestamp, "
+    "processed_at timestamp, event_date date"
+)
+EXPENSE_TABLE = (
+    "expense_id string, vehicle_id string, fuel_cost double, maintenance_cost double, distance_covered double, "
+    "service_flag string, generated_at timestamp, expense_date date"
+)
+
 PROFIT_COLUMNS = [
     "vehicle_id",
     "report_date",
@@ -78,4 +89,9 @@ METRIC_COLUMNS = [
     "earnings",
 ]
 
+METRIC_TABLE = (
+    "window_start timestamp, window_end timestamp, zone string, time_of_day string, active_vehicles bigint, "
+    "idle_vehicles bigint, enroute_vehicles bigint, on_trip_vehicles bigint, trips bigint, earnings double"
+)
+
 METRIC_KEY = ["window_start", "window_end", "zone", "time_of_day"]

@@ -24,20 +24,22 @@ def read_log_files(spark: SparkSession, paths: list[str]) -> DataFrame:
         return spark.createDataFrame([], "log_file string, line_no bigint, line string")
     mid = F.monotonically_increasing_id()
     lines = spark.read.text(present).select(
-        F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("log_file"),
+        F.input_file_name().alias("_file"),  # two folders may hold files of the same name
         F.col("value").alias("line"),
         F.shiftright(mid, _POS_BITS).alias("_split"),
         mid.bitwiseAND((1 << _POS_BITS) - 1).alias("_pos"),
     )
-    per_split = lines.groupBy("log_file", "_split").agg(
+    per_split = lines.groupBy("_file", "_split").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start")
     )
     offsets = per_split.select(
-        "log_file",
+        "_file",
         "_split",
         "_start",
-        (F.sum("_n").over(Window.partitionBy("log_file").orderBy("_split")) - F.col("_n")).alias("_offset"),
+        (F.sum("_n").over(Window.partitionBy("_file").orderBy("_split")) - F.col("_n")).alias("_offset"),
     )
-    return lines.join(offsets, ["log_file", "_split"]).select(
-        "log_file", (F.col("_pos") - F.col("_start") + F.col("_offset") + 1).alias("line_no"), "line"
+    return lines.join(offsets, ["_file", "_split"]).select(
+        F.regexp_extract("_file", r"([^/]+)$", 1).alias("log_file"),
+        (F.col("_pos") - F.col("_start") + F.col("_offset") + 1).alias("line_no"),
+        "line",
     )

@@ -101,16 +101,18 @@ def write_daily_csv(
     columns: list[str],
     sort: list | None = None,
     timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    one_file: bool = False,
 ) -> None:
-    """One CSV file with a header per day, in folder ``<path>/day=<yyyy-MM-dd>``.
+    """CSV files with a header for each day, in folder ``<path>/day=<yyyy-MM-dd>``.
 
     The day column stays inside the file too (the folder level uses a copy of it).
-    Rewriting a day replaces only that day's folder. Rows of one day are written by one
-    task, sorted by ``sort``.
+    Rewriting a day replaces only that day's folder. Each file is sorted by ``sort``. A large
+    day is written by several tasks, or by one with ``one_file``, for reports.
     """
     out = df.select(*columns, F.col(day_col).alias("day"))
     # Sorting by the folder column first lets the writer keep this order inside each file.
-    out = out.repartition("day").sortWithinPartitions("day", *(sort or []))
+    out = out.repartition("day") if one_file else out.hint("rebalance", "day")
+    out = out.sortWithinPartitions("day", *(sort or []))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -9,8 +9,11 @@ samples.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetpulse.schemas import EVENT_TABLE
 from fleetpulse.session import use_utc
+from fleetpulse.sources.sinks import table_exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,3 +24,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored table of ``data_dir`` as a DataFrame (session pinned to UTC)."""
     use_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table that a job keeps at ``path``; empty if nothing has been written there yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_event_table(spark: SparkSession, path: str, day=None) -> DataFrame:
+    """Clean events from the stored event table; with ``day``, from that date's partition alone."""
+    events = read_stored(spark, path, EVENT_TABLE)
+    return events if day is None else events.filter(F.col("event_date") == F.lit(str(day)).cast("date"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.cleaning import clean_telemetry
 from fleetpulse.operators.windows import fleet_metrics_windows
 from fleetpulse.plans.inputs import TELEMETRY_TOPIC, clean_events
-from fleetpulse.schemas import CLEAN_EVENT_COLUMNS, METRIC_COLUMNS, METRIC_KEY
+from fleetpulse.schemas import CLEAN_EVENT_COLUMNS, METRIC_COLUMNS, METRIC_KEY, METRIC_TABLE
 from fleetpulse.sources.messages import decode_telemetry, read_landed_topic
 from fleetpulse.sources.sinks import upsert_partitions
+from fleetpulse.sources.tables import read_stored
 from fleetpulse.streaming.common import job_dirs, run_to_end, start
 
 LATENESS = "10 minutes"
@@ -45,7 +46,7 @@ def upsert_fleet_metrics(spark: SparkSession, new_rows: DataFrame, table: str) -
 
 
 def read_metrics_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*METRIC_COLUMNS)
+    return read_stored(spark, table, METRIC_TABLE).select(*METRIC_COLUMNS)
 
 
 def start_fleet_metrics_stream(msgs: DataFrame, table: str, checkpoint: str, length: str = "5 minutes", available_now: bool = True):

@@ -1,237 +1,196 @@
-"""Continuously maintained fleet views with keyed streaming state.
-
-* ``vehicle_state_stream``: per vehicle, the newest event (by event time) and the last
-  non-idle time, as a streaming aggregation keyed by vehicle; an update-mode sink
-  upserts the changed vehicles.
-* ``zone_state_stream`` and ``fleet_earnings_stream``: a keyed state per vehicle (or
-  per trip) remembers where it is currently counted. When a newer event (or a higher
-  fare) moves it, the state operator emits a retraction for the old group and an
-  addition for the new one. Each micro-batch's changes are summed per group and
-  written as one partition of a change log keyed by batch id, so a replayed batch
-  overwrites itself; the view is the sum of the log.
+"""Continuously maintained fleet views.
+
+A view rests on one row for each vehicle or trip, which holds maxima: the newest event, the
+last time in motion, or the highest fare with the event that reached it. Each micro-batch is
+reduced to such rows and written as one partition of a log, named by the batch, so a replayed
+batch overwrites itself. The maxima over the log are those over all events, in whatever order
+and however often these arrived, so late events need no state and nothing is retracted.
+
+Every ``compact_every``-th batch writes the rows of all vehicles or trips so far instead of its
+own. Readers start from the newest such partition; older ones are not read again and may be
+deleted. A log and its stream checkpoint belong together.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetpulse.functions import exact_money, seconds_between
 from fleetpulse.operators.cleaning import clean_telemetry
 from fleetpulse.plans.inputs import TELEMETRY_TOPIC
 from fleetpulse.sources.messages import decode_telemetry, read_landed_topic
-from fleetpulse.sources.sinks import upsert_partitions
+from fleetpulse.sources.tables import read_stored
 from fleetpulse.streaming.common import job_dirs, run_to_end, start
 
-VEHICLE_STATE_COLUMNS = ["vehicle_id", "zone", "status", "last_seen_at", "idle_since", "idle_minutes"]
-
+COMPACT_EVERY = 50
 
-def _messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    return read_landed_topic(spark, data_dir, TELEMETRY_TOPIC, streaming=True, max_files_per_trigger=max_files_per_trigger)
+VEHICLE_STATE = (
+    "vehicle_id string, "
+    "latest struct<event_timestamp: timestamp, event_id: string, zone: string, status: string>, "
+    "idle_since timestamp"
+)
+TRIP_STATE = (
+    "trip_id string, "
+    "best struct<fare: double, event_timestamp: timestamp, event_id: string, zone: string, time_of_day: string>"
+)
 
 
-# ---------------------------------------------------------------------------
-# Latest state and idle time per vehicle
-
-
-def vehicle_state_updates(ev: DataFrame) -> DataFrame:
-    """Streaming aggregation per vehicle: newest event and last non-idle time."""
-    return ev.groupBy("vehicle_id").agg(
-        F.max(F.struct("event_timestamp", "event_id", "zone", "status")).alias("latest"),
-        F.max(F.when(F.col("status") != "idle", F.col("event_timestamp"))).alias("idle_since"),
-    ).select(
+def vehicle_states(ev: DataFrame) -> DataFrame:
+    """What each event says about its vehicle: the event itself and when it was last not idle."""
+    return ev.select(
         "vehicle_id",
-        F.col("latest.zone").alias("zone"),
-        F.col("latest.status").alias("status"),
-        F.col("latest.event_timestamp").alias("last_seen_at"),
-        "idle_since",
-        F.pmod(F.xxhash64("vehicle_id"), F.lit(64)).alias("bucket"),
+        F.struct("event_timestamp", "event_id", "zone", "status").alias("latest"),
+        F.when(F.col("status") != "idle", F.col("event_timestamp")).alias("idle_since"),
     )
 
 
-def read_vehicle_states(spark: SparkSession, table: str) -> DataFrame:
-    """The maintained vehicle table with idle minutes up to each vehicle's newest event."""
-    minutes = F.when(
-        (F.col("status") == "idle") & F.col("idle_since").isNotNull(),
-        seconds_between("last_seen_at", "idle_since") / F.lit(60.0),
-    ).otherwise(F.lit(0.0))
-    return spark.read.parquet(table).select(
-        "vehicle_id", "zone", "status", "last_seen_at", "idle_since", minutes.alias("idle_minutes")
+def trip_states(ev: DataFrame) -> DataFrame:
+    """What each event says about its trip's fare; events without a trip are left out."""
+    trips = ev.filter(F.col("trip_id").isNotNull() & (F.col("trip_id") != ""))
+    return trips.select("trip_id", F.struct("fare", "event_timestamp", "event_id", "zone", "time_of_day").alias("best"))
+
+
+def maxima(rows: DataFrame) -> DataFrame:
+    """One row for each value of the first column, with the maximum of every other column."""
+    key, *values = rows.columns
+    return rows.groupBy(key).agg(*[F.max(c).alias(c) for c in values])
+
+
+def _logged(spark: SparkSession, log: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the log that are still needed, of the batches before ``before`` if given."""
+    rows = read_stored(spark, log, f"{schema}, holds string, batch_id bigint")
+    if before is not None:
+        rows = rows.filter(F.col("batch_id") < before)
+    compacted = rows.filter("holds = 'all'").agg(F.max("batch_id")).first()[0]
+    if compacted is not None:
+        rows = rows.filter(F.col("batch_id") >= compacted)
+    return rows.drop("holds", "batch_id")
+
+
+def read_states(spark: SparkSession, log: str, schema: str) -> DataFrame:
+    """One row for each vehicle or trip of the log at ``log``."""
+    return maxima(_logged(spark, log, schema))
+
+
+def log_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, log: str, schema: str, compact_every: int = COMPACT_EVERY
+) -> None:
+    """Write a micro-batch to the log. Writing it again changes nothing."""
+    compact = (batch_id + 1) % compact_every == 0
+    if compact:
+        batch = batch.unionByName(_logged(spark, log, schema, before=batch_id))
+    marks = {"holds": F.lit("all" if compact else "batch"), "batch_id": F.lit(batch_id).cast("bigint")}
+    (
+        maxima(batch)
+        .withColumns(marks)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("holds", "batch_id")
+        .parquet(log)
     )
 
 
-def start_vehicle_state_stream(msgs: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Keep the per-vehicle state table at ``table`` up to date from a telemetry stream."""
-    spark = msgs.sparkSession
+def start_state_log(
+    states: DataFrame,
+    log: str,
+    checkpoint: str,
+    schema: str,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
+):
+    """Keep the log at ``log`` up to date from a stream of ``vehicle_states`` or ``trip_states``."""
+    spark = states.sparkSession
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, batch, table, ["vehicle_id", "bucket"], "bucket")
-
-    updates = vehicle_state_updates(clean_telemetry(decode_telemetry(msgs)))
-    return start(updates, checkpoint, available_now=available_now, output_mode="update", foreach_batch=each_batch)
+        log_batch(spark, batch, batch_id, log, schema, compact_every)
 
-
-def run_vehicle_state_stream(
-    spark: SparkSession,
-    data_dir: str,
-    table: str | None = None,
-    checkpoint: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Maintain the per-vehicle state table from the telemetry stream and return it."""
-    table, checkpoint = job_dirs(spark, "vehicle-state", table, checkpoint)
-    run_to_end(start_vehicle_state_stream(_messages(spark, data_dir, max_files_per_trigger), table, checkpoint))
-    return read_vehicle_states(spark, table)
+    return start(states, checkpoint, available_now=available_now, foreach_batch=each_batch)
 
 
-# ---------------------------------------------------------------------------
-# Keyed "where is it counted now" state with retraction
+def _clean_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    msgs = read_landed_topic(
+        spark, data_dir, TELEMETRY_TOPIC, streaming=True, max_files_per_trigger=max_files_per_trigger
+    )
+    return clean_telemetry(decode_telemetry(msgs))
 
 
-def _retracting_latest(
-    key: str,
-    order: list[str],
-    groups: list[str],
-    measure: str | None,
-):
-    """A stateful function: keep the greatest row by ``order`` per key; when it changes,
-    emit ``-1`` for the group it was counted in and ``+1`` for the new group."""
-    state_fields = order + [g for g in groups if g not in order] + ([measure] if measure and measure not in order else [])
-    n_order = len(order)
-    out_columns = groups + ["sign"] + ([measure] if measure else [])
-
-    def fn(key_value, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            for row in zip(*[pdf[c].tolist() for c in state_fields]):
-                if best is None or row[:n_order] > best[:n_order]:
-                    best = row
-        if best is None:
-            return
-        out = []
-        if state.exists:
-            old = tuple(state.get)
-            if not best[:n_order] > old[:n_order]:
-                return
-            old_row = dict(zip(state_fields, old))
-            out.append([old_row[g] for g in groups] + [-1] + ([old_row[measure]] if measure else []))
-        new_row = dict(zip(state_fields, best))
-        out.append([new_row[g] for g in groups] + [1] + ([new_row[measure]] if measure else []))
-        state.update(best)
-        yield pd.DataFrame(out, columns=out_columns)
-
-    return fn, state_fields
-
-
-def retraction_changes(
-    ev: DataFrame,
-    key: str,
-    order: list[str],
-    groups: list[str],
-    measure: str | None = None,
-) -> DataFrame:
-    """Per-row changes ``(groups..., sign[, measure])`` of a keyed latest-row state.
-
-    Timestamps in ``order`` are compared as epoch microseconds, so the state holds plain
-    numbers and strings whatever the time zone of the Python workers.
-    """
-    types = dict(ev.dtypes)
-    as_number = {c: F.unix_micros(c).alias(c) for c in order if types[c] == "timestamp"}
-    rows = ev.select(key, *[as_number.get(c, F.col(c)) for c in dict.fromkeys(order + groups + ([measure] if measure else []))])
-    types = dict(rows.dtypes)
-    fn, fields = _retracting_latest(key, order, groups, measure)
-    state_schema = ", ".join(f"{c} {types[c]}" for c in fields)
-    out_schema = ", ".join([f"{g} {types[g]}" for g in groups] + ["sign int"] + ([f"{measure} {types[measure]}"] if measure else []))
-    return rows.select(key, *fields).groupBy(key).applyInPandasWithState(
-        fn, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+def read_vehicle_states(spark: SparkSession, log: str) -> DataFrame:
+    """Each vehicle's newest state, with idle minutes up to its newest event."""
+    rows = read_states(spark, log, VEHICLE_STATE).select(
+        "vehicle_id", "latest.zone", "latest.status", F.col("latest.event_timestamp").alias("last_seen_at"), "idle_since"
     )
+    minutes = F.when(
+        (F.col("status") == "idle") & F.col("idle_since").isNotNull(),
+        seconds_between("last_seen_at", "idle_since") / F.lit(60.0),
+    ).otherwise(F.lit(0.0))
+    return rows.withColumn("idle_minutes", minutes)
 
 
-def _change_log_writer(spark: SparkSession, log: str, groups: list[str], measure: str | None):
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        aggs = [F.sum("sign").cast("bigint").alias("count")]
-        if measure:
-            aggs.append(F.sum(exact_money(measure) * F.col("sign")).alias("amount"))
-        summed = batch.groupBy(*groups).agg(*aggs).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (
-            summed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(log)
+def read_zone_states(spark: SparkSession, log: str) -> DataFrame:
+    """Vehicles per zone by their newest status."""
+    status = F.col("latest.status")
+    return (
+        read_states(spark, log, VEHICLE_STATE)
+        .groupBy(F.col("latest.zone").alias("zone"))
+        .agg(
+            F.count(F.lit(1)).alias("active_vehicles"),
+            *[F.count_if(status == s).alias(f"{s}_vehicles") for s in ("idle", "enroute", "on_trip")],
         )
-
-    return each_batch
+    )
 
 
-def start_zone_state_stream(msgs: DataFrame, log: str, checkpoint: str, available_now: bool = True):
-    """Maintain per-zone vehicle counts (as a change log at ``log``) from a telemetry stream."""
-    ev = clean_telemetry(decode_telemetry(msgs))
-    changes = retraction_changes(ev, "vehicle_id", ["event_timestamp", "event_id", "zone", "status"], ["zone", "status"])
-    writer = _change_log_writer(msgs.sparkSession, log, ["zone", "status"], None)
-    return start(changes, checkpoint, available_now=available_now, foreach_batch=writer)
+def read_fleet_earnings(spark: SparkSession, log: str) -> DataFrame:
+    """Trips and exact earnings per zone and time of day, each trip once at its final fare."""
+    return (
+        read_states(spark, log, TRIP_STATE)
+        .select("best.*")
+        .groupBy("zone", "time_of_day")
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum(exact_money("fare")).cast("double").alias("earnings"))
+        .orderBy("zone", "time_of_day")
+    )
 
 
-def start_fleet_earnings_stream(msgs: DataFrame, log: str, checkpoint: str, available_now: bool = True):
-    """Maintain trips and earnings per zone and time of day (as a change log at ``log``)."""
-    ev = clean_telemetry(decode_telemetry(msgs)).filter(F.col("trip_id").isNotNull() & (F.col("trip_id") != ""))
-    changes = retraction_changes(
-        ev, "trip_id", ["fare", "event_timestamp", "event_id", "zone"], ["zone", "time_of_day"], "fare"
-    )
-    writer = _change_log_writer(msgs.sparkSession, log, ["zone", "time_of_day"], "fare")
-    return start(changes, checkpoint, available_now=available_now, foreach_batch=writer)
+def run_vehicle_state_stream(
+    spark: SparkSession,
+    data_dir: str,
+    log: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    """Maintain the state of every vehicle from the telemetry stream and return it."""
+    log, checkpoint = job_dirs(spark, "vehicle-state", log, checkpoint)
+    states = vehicle_states(_clean_stream(spark, data_dir, max_files_per_trigger))
+    run_to_end(start_state_log(states, log, checkpoint, VEHICLE_STATE, compact_every=compact_every))
+    return read_vehicle_states(spark, log)
 
 
 def run_zone_state_stream(
     spark: SparkSession,
     data_dir: str,
-    table: str | None = None,
+    log: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Vehicles per zone by latest status, maintained from the telemetry stream."""
-    log, checkpoint = job_dirs(spark, "zone-state", table, checkpoint)
-    run_to_end(start_zone_state_stream(_messages(spark, data_dir, max_files_per_trigger), log, checkpoint))
+    """Vehicles per zone by newest status, maintained from the telemetry stream."""
+    log, checkpoint = job_dirs(spark, "zone-state", log, checkpoint)
+    states = vehicle_states(_clean_stream(spark, data_dir, max_files_per_trigger))
+    run_to_end(start_state_log(states, log, checkpoint, VEHICLE_STATE, compact_every=compact_every))
     return read_zone_states(spark, log)
 
 
-def read_zone_states(spark: SparkSession, log: str) -> DataFrame:
-    st = F.col("status")
-    n = F.col("count")
-    return (
-        spark.read.parquet(log)
-        .groupBy("zone")
-        .agg(
-            F.sum(n).cast("bigint").alias("active_vehicles"),
-            F.sum(F.when(st == "idle", n).otherwise(0)).cast("bigint").alias("idle_vehicles"),
-            F.sum(F.when(st == "enroute", n).otherwise(0)).cast("bigint").alias("enroute_vehicles"),
-            F.sum(F.when(st == "on_trip", n).otherwise(0)).cast("bigint").alias("on_trip_vehicles"),
-        )
-        .filter(F.col("active_vehicles") > 0)
-    )
-
-
 def run_fleet_earnings_stream(
     spark: SparkSession,
     data_dir: str,
-    table: str | None = None,
+    log: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Trips and exact earnings per zone and time of day, each trip once at its final fare."""
-    log, checkpoint = job_dirs(spark, "fleet-earnings", table, checkpoint)
-    run_to_end(start_fleet_earnings_stream(_messages(spark, data_dir, max_files_per_trigger), log, checkpoint))
+    """Trips and earnings per zone and time of day, maintained from the telemetry stream."""
+    log, checkpoint = job_dirs(spark, "fleet-earnings", log, checkpoint)
+    states = trip_states(_clean_stream(spark, data_dir, max_files_per_trigger))
+    run_to_end(start_state_log(states, log, checkpoint, TRIP_STATE, compact_every=compact_every))
     return read_fleet_earnings(spark, log)
-
-
-def read_fleet_earnings(spark: SparkSession, log: str) -> DataFrame:
-    return (
-        spark.read.parquet(log)
-        .groupBy("zone", "time_of_day")
-        .agg(F.sum("count").cast("bigint").alias("trips"), F.sum("amount").cast("double").alias("earnings"))
-        .filter(F.col("trips") > 0)
-        .orderBy("zone", "time_of_day")
-    )

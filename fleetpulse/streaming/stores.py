@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators.cleaning import clean_expenses, clean_telemetry
 from fleetpulse.plans.inputs import EXPENSE_TOPIC, TELEMETRY_TOPIC
-from fleetpulse.schemas import CLEAN_EVENT_COLUMNS, EXPENSE_COLUMNS
+from fleetpulse.schemas import CLEAN_EVENT_COLUMNS, EXPENSE_COLUMNS, EXPENSE_TABLE
 from fleetpulse.sources.messages import decode_expenses, decode_telemetry, read_landed_topic
 from fleetpulse.sources.sinks import upsert_partitions
+from fleetpulse.sources.tables import read_event_table, read_stored
 from fleetpulse.streaming.common import job_dirs, run_to_end, start
 
 EVENT_TABLE_COLUMNS = CLEAN_EVENT_COLUMNS + ["processed_at"]
@@ -41,10 +42,6 @@ def start_telemetry_event_store(msgs: DataFrame, table: str, checkpoint: str, av
     )
 
 
-def read_event_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*EVENT_TABLE_COLUMNS)
-
-
 def run_telemetry_event_store(
     spark: SparkSession,
     data_dir: str,
@@ -56,7 +53,7 @@ def run_telemetry_event_store(
     table, checkpoint = job_dirs(spark, "telemetry-events", table, checkpoint)
     msgs = read_landed_topic(spark, data_dir, TELEMETRY_TOPIC, streaming=True, max_files_per_trigger=max_files_per_trigger)
     run_to_end(start_telemetry_event_store(msgs, table, checkpoint))
-    return read_event_table(spark, table)
+    return read_event_table(spark, table).select(*EVENT_TABLE_COLUMNS)
 
 
 def merge_expense_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
@@ -79,7 +76,7 @@ def start_expense_store(msgs: DataFrame, table: str, checkpoint: str, available_
 
 
 def read_expense_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*EXPENSE_COLUMNS)
+    return read_stored(spark, table, EXPENSE_TABLE).select(*EXPENSE_COLUMNS)
 
 
 def run_expense_store(

@@ -11,6 +11,7 @@ from fleetpulse.operators.cleaning import clean_expenses
 from fleetpulse.plans import backfill, profitability
 from fleetpulse.plans.inputs import clean_events, expense_table, profit_table
 from fleetpulse.sources.messages import decode_expenses
+from fleetpulse.sources.tables import read_event_table
 
 
 def test_encoded_expenses_decode_to_the_same_rows(spark, sf001):
@@ -70,3 +71,19 @@ def test_daily_run_gate_writes_nothing(spark, sf001, tmp_path):
     assert not os.path.exists(reports_dir)
     counts = profitability.run_daily_profitability_run(spark, sf001, table, report_dir=reports_dir).collect()
     assert sum(r.vehicles for r in counts) > 0 and os.path.exists(os.path.join(reports_dir, "day=2026-09-27"))
+
+
+def test_one_day_from_the_event_table_equals_the_raw_topic(spark, sf001, tmp_path):
+    table = str(tmp_path / "events")
+    backfill.run_telemetry_daily_partitions(spark, sf001, table)
+    stored = profitability.run_reconcile_profitability(spark, sf001, "2026-09-22", event_table=table)
+    raw = profitability.run_reconcile_profitability(spark, sf001, "2026-09-22")
+    assert sorted(stored.collect()) == sorted(raw.collect()) != []
+    one_day = read_event_table(spark, table, "2026-09-22")
+    assert all("event_date=2026-09-22" in f for f in one_day.select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
+    assert "PartitionFilters: [isnotnull(event_date" in one_day._jdf.queryExecution().toString()
+
+
+def test_daily_partitions_of_no_events(spark, sf001, tmp_path):
+    none = clean_events(spark, sf001).limit(0)
+    assert backfill.telemetry_daily_partitions(spark, none, str(tmp_path / "events")).collect() == []

@@ -146,3 +146,14 @@ def test_repeated_key_keeps_the_last_value(spark):
     rows = [("a.log", 1, '{"ts": "2026-09-28T00:00:00Z", "event": "e", "k": 1, "k": 2}')]
     (r,) = logs.parse_logs(_lines(spark, rows)).collect()
     assert r.fields == {"k": "2"}
+
+
+def test_files_of_one_name_are_numbered_apart(spark, tmp_path):
+    from fleetpulse.sources.logfiles import read_log_files
+
+    paths = [tmp_path / folder / "api.log" for folder in ("a", "b")]
+    for path in paths:
+        path.parent.mkdir()
+        path.write_text("first\nsecond\n")
+    rows = read_log_files(spark, [str(p) for p in paths]).collect()
+    assert sorted((r.log_file, r.line_no, r.line) for r in rows) == [("api.log", 1, "first")] * 2 + [("api.log", 2, "second")] * 2

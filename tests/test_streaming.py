@@ -150,3 +150,38 @@ def test_stream_reads_a_topic_stored_as_a_folder(spark, tmp_path):
         messages(spark, [event(timestamp=at(8, minute))], minute).write.mode("append").parquet(part)
         got = stores.run_telemetry_event_store(spark, str(folder), table, ckpt)
         assert got.count() == minute + 1
+
+
+def test_views_survive_compaction_replay_and_a_busy_vehicle(spark, tmp_path):
+    folder, log, ckpt = str(tmp_path / "topic"), str(tmp_path / "log"), str(tmp_path / "ckpt")
+    bodies = []
+    for i in range(5):
+        busy = [event(vehicle_id="busy", trip_id=f"T{i}", fare=float(m), timestamp=at(8 + i, m)) for m in range(20)]
+        part = [*busy, event(vehicle_id=f"V{i}", trip_id=None, status="idle", timestamp=at(8, i))]
+        write_topic_file(folder, "telemetry_msgs", part, 100 * i)
+        bodies += part
+    got = state.run_zone_state_stream(spark, folder, log, ckpt, max_files_per_trigger=1, compact_every=2)
+    expected = sorted(fleet.zone_state_counts(_batch_events(spark, bodies)).select(*got.columns).collect())
+    assert sorted(got.collect()) == expected
+    assert {p.name for p in (tmp_path / "log" / "holds=all").iterdir()} == {"batch_id=1", "batch_id=3"}
+    # The last batch written again, and the first one arriving late once more, change nothing.
+    for batch_id, part in ((4, bodies[84:]), (5, bodies[:21])):
+        states = state.vehicle_states(_batch_events(spark, part))
+        state.log_batch(spark, states, batch_id, log, state.VEHICLE_STATE, compact_every=2)
+        assert sorted(state.read_zone_states(spark, log).collect()) == expected
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stores.run_telemetry_event_store,
+        stores.run_expense_store,
+        state.run_vehicle_state_stream,
+        state.run_zone_state_stream,
+        state.run_fleet_earnings_stream,
+    ],
+)
+def test_topics_without_valid_rows_give_empty_tables(spark, tmp_path, job):
+    write_topic_file(str(tmp_path), "telemetry_msgs", ["not a message"], 0)
+    write_topic_file(str(tmp_path), "expense_msgs", ["not a message"], 0)
+    assert job(spark, str(tmp_path)).collect() == []
