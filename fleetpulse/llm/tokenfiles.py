@@ -56,7 +56,9 @@ class TokenFile:
     """Reads documents by their place in a file, and decompresses nothing else."""
 
     def __init__(self, file: BinaryIO, size: int):
-        self._file = file
+        import zstandard
+
+        self._file, self._unpack = file, zstandard.ZstdDecompressor()
         file.seek(size - 9)
         count, _, mark = struct.unpack("<IBI", file.read(9))
         if mark != _END:
@@ -76,10 +78,9 @@ class TokenFile:
     def read(self, i: int) -> np.ndarray:
         """The ids of document i; raises an error if its checksum doesn't hold."""
         import xxhash
-        import zstandard
 
         self._file.seek(int(self._at[i]))
-        data = zstandard.ZstdDecompressor().decompress(self._file.read(int(self._entries["packed"][i])))
+        data = self._unpack.decompress(self._file.read(int(self._entries["packed"][i])))
         if xxhash.xxh64_intdigest(data) & 0xFFFFFFFF != self._entries["check"][i]:
             raise ValueError(f"document {i} is damaged")
         return np.frombuffer(data, dtype=f"<u{self._width}")
@@ -156,5 +157,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
                             [*map(pa.array, arrays), pa.array(ids, pa.binary())], names=["doc_id", "start", "n_tokens", "ids"]
                         )
 
-    spread = files.select("path", "first_token").repartition(F.col("path"))
+    # As many tasks as files: by size alone, Spark would put these short rows into one task.
+    spread = files.select("path", "first_token").repartition(max(1, files.count()))
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
