@@ -2,6 +2,7 @@
 
 Lines are parsed by a tree of fixed depth, as log templates are: first by their number of
 words, then by their leading words, where any word with a digit counts as a variable field.
+A line that is not mostly fixed words, such as a row of numbers, only equals its exact copies.
 In a leaf, the usual word of each place makes the template, and lines that agree with it in
 most places belong to it; lines of other wording form templates of their own. To compare
 places without moving texts, a line is represented by one hashed character for each word.
@@ -27,9 +28,13 @@ def parse_lines(docs: DataFrame, doc_id: str, text: str, depth: int, min_words:
     )
     words = F.regexp_extract_all("line", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
     lines = lines.select("owner", "doc_id", "line_no", words.alias("words")).filter(F.size("words") >= min_words)
-    lines = lines.withColumn("words", F.transform("words", lambda w: F.when(w.rlike("[0-9]"), F.lit("<*>")).otherwise(w)))
+    fields = F.size(F.filter("words", lambda w: w.rlike("[0-9]")))
+    lines = lines.withColumn("worded", fields * 2 < F.size("words"))
+    general = F.transform("words", lambda w: F.when(w.rlike("[0-9]"), F.lit("<*>")).otherwise(w))
+    lines = lines.withColumn("words", F.when(F.col("worded"), general).otherwise(F.col("words")))
     profile = F.array_join(F.transform("words", lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(64)) + 48)), "")
-    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, depth))
+    leading = F.when(F.col("worded"), F.lit(depth)).otherwise(F.size("words"))
+    leaf = F.xxhash64(F.size("words"), F.slice("words", F.lit(1), leading))
     return lines.select("owner", "doc_id", "line_no", leaf.alias("leaf"), profile.alias("profile"))
 
 

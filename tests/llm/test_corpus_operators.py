@@ -155,6 +155,12 @@ def test_boilerplate(spark):
     assert all(found[i].dropped_lines == [1] and "visited" not in found[i].text for i in range(1, 8))
 
 
+def test_tables_of_numbers_are_no_boilerplate(spark):
+    rows = [(i, f"{i} {i * 7} {i + 2000} {i}.5\n2001 12 13 14\nBerlin 5 6 {i} {i * 3}") for i in range(8)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_docs=5).collect()
+    assert {r.doc_id: r.dropped_lines for r in found} == {0: []} | {i: [1] for i in range(1, 8)}
+
+
 def test_languages(spark):
     letters = {"aa": "abcde", "bb": "uvwxy", "cc": "éèàùç"}
     random = np.random.default_rng(0)
