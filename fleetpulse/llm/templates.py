@@ -5,7 +5,8 @@ words, then by their leading words, where any word with a digit counts as a vari
 A line that is not mostly fixed words, such as a row of numbers, only equals its exact copies.
 In a leaf, the usual word of each place makes the template, and lines that agree with it in
 most places belong to it; lines of other wording form templates of their own. To compare
-places without moving texts, a line is represented by one hashed character for each word.
+places without moving texts, a line is represented by 16 hashed bits for each word, a short line, where few
+words decide, by 32, and its whole wording by 64.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from fleetpulse.session import checkpoint_root
 
 _KEY = "_line_owner"
+_SHORT = 12  # lines of fewer words carry 32 bits for each
 
 
 def parse_lines(docs: DataFrame, doc_id: str, text: str, depth: int, min_words: int) -> DataFrame:
-    """(owner, doc_id, line_no, leaf, profile) for each line of at least ``min_words`` words."""
+    """(owner, doc_id, line_no, leaf, general, profile, finer) for each line of at least ``min_words`` words."""
     body = F.col(f"`{text}`")
     lines = docs.select(
         F.xxhash64(F.col(f"`{doc_id}`"), body).alias("owner"),
@@ -32,10 +34,13 @@ def parse_lines(docs: DataFrame, doc_id: str, text: str, depth: int, min_words:
     lines = lines.withColumn("worded", fields * 2 < F.size("words"))
     general = F.transform("words", lambda w: F.when(w.rlike("[0-9]"), F.lit("<*>")).otherwise(w))
     lines = lines.withColumn("words", F.when(F.col("worded"), general).otherwise(F.col("words")))
-    profile = F.array_join(F.transform("words", lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(64)) + 48)), "")
+    profile = F.transform("words", lambda w: F.shiftright(F.xxhash64(w), 48).cast("smallint"))
+    finer = F.transform("words", lambda w: F.shiftright(F.shiftleft(F.xxhash64(w), 16), 48).cast("smallint"))
+    finer = F.when(F.size("words") < _SHORT, finer)
     leading = F.when(F.col("worded"), F.lit(depth)).otherwise(F.size("words"))
     leaf = F.xxhash64(F.size("words"), F.slice("words", F.lit(1), leading))
-    return lines.select("owner", "doc_id", "line_no", leaf.alias("leaf"), profile.alias("profile"))
+    general = F.xxhash64("words").alias("general")
+    return lines.select("owner", "doc_id", "line_no", leaf.alias("leaf"), general, profile.alias("profile"), finer.alias("finer"))
 
 
 def recurring_lines(lines: DataFrame, min_docs: int, agreement: float) -> DataFrame:
@@ -43,20 +48,20 @@ def recurring_lines(lines: DataFrame, min_docs: int, agreement: float) -> DataFr
     for those of the document with the smallest doc_id, which keeps them."""
     many = F.count_distinct("owner") >= min_docs
     busy = lines.groupBy("leaf").agg(many.alias("many")).filter("many").select("leaf")
-    lines = lines.join(busy, "leaf").checkpoint()
+    whole = F.zip_with("profile", F.coalesce("finer", "profile"), lambda a, b: a.cast("int") * 65536 + b)
+    lines = lines.join(busy, "leaf").withColumn("profile", whole).drop("finer").checkpoint()
 
-    # The most common character of each place, joined in order.
-    places = lines.select("leaf", F.posexplode(F.split("profile", "")).alias("place", "word")).filter("word <> ''")
+    # The most common word of each place, in order.
+    places = lines.select("leaf", F.posexplode("profile").alias("place", "word"))
     places = places.groupBy("leaf", "place", "word").agg(F.count("*").alias("n"))
     usual = places.groupBy("leaf", "place").agg(F.max(F.struct("n", "word")).alias("most"))
     usual = usual.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "most.word"))).alias("template"))
 
-    words = F.split("profile", "")
-    same = F.size(F.filter(F.zip_with(words, F.col("template.word"), lambda a, b: a == b), lambda x: x))
-    fits = same >= agreement * F.length("profile")
+    same = F.size(F.filter(F.zip_with("profile", F.col("template.word"), lambda a, b: a == b), lambda x: x))
+    fits = same >= agreement * F.size("profile")
     # A template is named by one number, not by its leaf: so Spark can split the join of a busy leaf, and
     # lines are counted before they are moved.
-    wording = F.xxhash64("leaf", F.when(fits, F.lit("")).otherwise(F.col("profile")))
+    wording = F.xxhash64("leaf", F.when(~fits, F.col("general")))
     lines = lines.join(usual, "leaf").select("owner", "doc_id", "line_no", wording.alias("wording"))
     templates = lines.groupBy("wording").agg(
         many.alias("many"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "owner")).alias("first")

@@ -161,6 +161,12 @@ def test_tables_of_numbers_are_no_boilerplate(spark):
     assert {r.doc_id: r.dropped_lines for r in found} == {0: []} | {i: [1] for i in range(1, 8)}
 
 
+def test_different_lines_with_one_beginning_stay(spark):
+    rows = [(i, f"it is one of {''.join(prose(i, 3).split())} {''.join(prose(i + 70000, 3).split())}") for i in range(6000)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_docs=5)
+    assert found.filter("size(dropped_lines) > 0").count() == 0
+
+
 def test_languages(spark):
     letters = {"aa": "abcde", "bb": "uvwxy", "cc": "éèàùç"}
     random = np.random.default_rng(0)
