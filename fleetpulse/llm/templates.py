@@ -4,14 +4,15 @@ Lines are parsed by a tree of fixed depth, as log templates are: first by their
 words, then by their leading words, where any word with a digit counts as a variable field.
 A line that is not mostly fixed words, such as a row of numbers, only equals its exact copies.
 In a leaf, the usual word of each place makes the template, and lines that agree with it in
-most places belong to it; lines of other wording form templates of their own. To compare
-places without moving texts, a line is represented by 16 hashed bits for each word, a short line, where few
-words decide, by 32, and its whole wording by 64.
+most places belong to it. The others go to deeper leaves, by their word at one more place, and
+are parsed again there, until no leaf has lines of enough documents. To compare places without
+moving texts, a line is represented by 16 hashed bits for each word; a short line, where few
+words decide, by 32.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.session import checkpoint_root
@@ -21,7 +22,7 @@ _SHORT = 12  # lines of fewer words carry 32 bits for each
 
 
 def parse_lines(docs: DataFrame, doc_id: str, text: str, depth: int, min_words: int) -> DataFrame:
-    """(owner, doc_id, line_no, leaf, general, profile, finer) for each line of at least ``min_words`` words."""
+    """(owner, doc_id, line_no, leaf, profile, finer) for each line of at least ``min_words`` words."""
     body = F.col(f"`{text}`")
     lines = docs.select(
         F.xxhash64(F.col(f"`{doc_id}`"), body).alias("owner"),
@@ -39,35 +40,52 @@ def parse_lines(docs: DataFrame, doc_id: str, text: str, depth: int, min_words:
     finer = F.when(F.size("words") < _SHORT, finer)
     leading = F.when(F.col("worded"), F.lit(depth)).otherwise(F.size("words"))
     leaf = F.xxhash64(F.size("words"), F.slice("words", F.lit(1), leading))
-    general = F.xxhash64("words").alias("general")
-    return lines.select("owner", "doc_id", "line_no", leaf.alias("leaf"), general, profile.alias("profile"), finer.alias("finer"))
+    return lines.select("owner", "doc_id", "line_no", leaf.alias("leaf"), profile.alias("profile"), finer.alias("finer"))
+
+
+def _later_lines(lines: DataFrame, key: str, enough: Column) -> DataFrame:
+    """Lines of each group by ``key`` that is ``enough``, with ``later``: whether the document with the
+    smallest doc_id is another one. For lines of other groups ``later`` is null."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "owner")).alias("first")
+    groups = lines.groupBy(key).agg(enough.alias("enough"), first).filter("enough")
+    # Stored first, so that Spark can split the join of a large group.
+    groups = groups.select(F.col(key).alias("_group"), F.col("first.owner").alias("first")).checkpoint()
+    return lines.join(groups, F.col(key) == F.col("_group"), "left").withColumn("later", F.col("owner") != F.col("first"))
 
 
 def recurring_lines(lines: DataFrame, min_docs: int, agreement: float) -> DataFrame:
     """(owner, line_no) of the lines whose template occurs in ``min_docs`` documents or more, but
     for those of the document with the smallest doc_id, which keeps them."""
     many = F.count_distinct("owner") >= min_docs
-    busy = lines.groupBy("leaf").agg(many.alias("many")).filter("many").select("leaf")
     whole = F.zip_with("profile", F.coalesce("finer", "profile"), lambda a, b: a.cast("int") * 65536 + b)
-    lines = lines.join(busy, "leaf").withColumn("profile", whole).drop("finer").checkpoint()
+    lines = lines.withColumn("profile", whole).drop("finer")
+    found = lines.select("owner", "line_no").limit(0)
+    while True:
+        busy = lines.groupBy("leaf").agg(many.alias("many")).filter("many").select("leaf").checkpoint()
+        if busy.isEmpty():
+            return found
+        lines = lines.join(busy, "leaf").checkpoint()
 
-    # The most common word of each place, in order.
-    places = lines.select("leaf", F.posexplode("profile").alias("place", "word"))
-    places = places.groupBy("leaf", "place", "word").agg(F.count("*").alias("n"))
-    usual = places.groupBy("leaf", "place").agg(F.max(F.struct("n", "word")).alias("most"))
-    usual = usual.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "most.word"))).alias("template"))
-
-    same = F.size(F.filter(F.zip_with("profile", F.col("template.word"), lambda a, b: a == b), lambda x: x))
-    fits = same >= agreement * F.size("profile")
-    # A template is named by one number, not by its leaf: so Spark can split the join of a busy leaf, and
-    # lines are counted before they are moved.
-    wording = F.xxhash64("leaf", F.when(~fits, F.col("general")))
-    lines = lines.join(usual, "leaf").select("owner", "doc_id", "line_no", wording.alias("wording"))
-    templates = lines.groupBy("wording").agg(
-        many.alias("many"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "owner")).alias("first")
-    )
-    templates = templates.filter("many").select("wording", F.col("first.owner").alias("first"))
-    return lines.join(templates, "wording").filter("owner <> first").select("owner", "line_no")
+        # The usual word of each place, and the place to part the other lines by: where the fewest have a rare word.
+        places = lines.select("leaf", F.posexplode("profile").alias("place", "word"))
+        places = places.groupBy("leaf", "place", "word").agg(F.count("*").alias("n"))
+        places = places.groupBy("leaf", "place").agg(
+            F.max(F.struct("n", "word")).alias("most"),
+            F.sum(F.when(F.col("n") >= min_docs, F.col("n")).otherwise(0)).alias("common"),
+            (F.count("*") > 1).alias("varied"),
+        )
+        usual = places.groupBy("leaf").agg(
+            F.array_sort(F.collect_list(F.struct("place", "most.word"))).alias("template"),
+            F.max(F.when(F.col("varied"), F.struct("common", "place"))).alias("parting"),
+        )
+        same = F.size(F.filter(F.zip_with("profile", F.col("template.word"), lambda a, b: a == b), lambda x: x))
+        alone = F.xxhash64("leaf", "owner", "line_no")
+        fits = F.when(same >= agreement * F.size("profile"), F.col("leaf")).otherwise(alone).alias("fits")
+        deeper = F.xxhash64("leaf", "parting.place", F.get("profile", F.col("parting.place"))).alias("deeper")
+        lines = lines.join(usual.checkpoint(), "leaf").select("owner", "doc_id", "line_no", "profile", fits, deeper)
+        lines = _later_lines(lines.checkpoint(), "fits", many).checkpoint()
+        found = found.unionByName(lines.filter("later").select("owner", "line_no"))
+        lines = lines.filter("later is null").select("owner", "doc_id", "line_no", F.col("deeper").alias("leaf"), "profile")
 
 
 def drop_recurring_lines(

@@ -167,6 +167,13 @@ def test_different_lines_with_one_beginning_stay(spark):
     assert found.filter("size(dropped_lines) > 0").count() == 0
 
 
+def test_each_template_of_one_beginning_is_found(spark):
+    ends = ["was kept open by {} for all", "was kept shut with {} since then", "had been left near {} last night"]
+    rows = [(i, f"the door of this {ends[i % 3 if i < 24 else 0].format(prose(i, 1) + 'xyz'[i % 3] * i)}") for i in range(40)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_docs=5).collect()
+    assert {r.doc_id for r in found if not r.dropped_lines} == {0, 1, 2}
+
+
 def test_languages(spark):
     letters = {"aa": "abcde", "bb": "uvwxy", "cc": "éèàùç"}
     random = np.random.default_rng(0)
