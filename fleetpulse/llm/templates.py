@@ -1,6 +1,7 @@
-"""Dropping boilerplate: lines whose template recurs across documents.
+"""Dropping boilerplate: lines that recur across documents, exactly or by their template.
 
-Lines are parsed by a tree of fixed depth, as log templates are: first by their number of
+Exact copies count from a few documents on, the fewer the longer the line. For templates, which
+are looser and need more documents, lines are parsed by a tree of fixed depth, as log templates are: first by their number of
 words, then by their leading words, where any word with a digit counts as a variable field.
 A line that is not mostly fixed words, such as a row of numbers, only equals its exact copies.
 In a leaf, the usual word of each place makes the template, and lines that agree with it in
@@ -22,7 +23,8 @@ _SHORT = 12  # lines of fewer words carry 32 bits for each
 
 
 def parse_lines(docs: DataFrame, doc_id: str, text: str, depth: int, min_words: int) -> DataFrame:
-    """(owner, doc_id, line_no, leaf, profile, finer) for each line of at least ``min_words`` words."""
+    """(owner, doc_id, line_no, n_words, exact, leaf, profile, finer) for each line with a word; the last
+    three are null for lines of fewer than ``min_words`` words."""
     body = F.col(f"`{text}`")
     lines = docs.select(
         F.xxhash64(F.col(f"`{doc_id}`"), body).alias("owner"),
@@ -30,7 +32,8 @@ def parse_lines(docs: DataFrame, doc_id: str, text: str, depth: int, min_words:
         F.posexplode(F.split(body, "\n")).alias("line_no", "line"),
     )
     words = F.regexp_extract_all("line", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    lines = lines.select("owner", "doc_id", "line_no", words.alias("words")).filter(F.size("words") >= min_words)
+    lines = lines.select("owner", "doc_id", "line_no", words.alias("words")).filter(F.size("words") > 0)
+    lines = lines.withColumn("n_words", F.size("words")).withColumn("exact", F.xxhash64("words"))
     fields = F.size(F.filter("words", lambda w: w.rlike("[0-9]")))
     lines = lines.withColumn("worded", fields * 2 < F.size("words"))
     general = F.transform("words", lambda w: F.when(w.rlike("[0-9]"), F.lit("<*>")).otherwise(w))
@@ -40,7 +43,9 @@ def parse_lines(docs: DataFrame, doc_id: str, text: str, depth: int, min_words:
     finer = F.when(F.size("words") < _SHORT, finer)
     leading = F.when(F.col("worded"), F.lit(depth)).otherwise(F.size("words"))
     leaf = F.xxhash64(F.size("words"), F.slice("words", F.lit(1), leading))
-    return lines.select("owner", "doc_id", "line_no", leaf.alias("leaf"), profile.alias("profile"), finer.alias("finer"))
+    parsed = {"leaf": leaf, "profile": profile, "finer": finer}
+    parsed = [F.when(F.col("n_words") >= min_words, c).alias(name) for name, c in parsed.items()]
+    return lines.select("owner", "doc_id", "line_no", "n_words", "exact", *parsed)
 
 
 def _later_lines(lines: DataFrame, key: str, enough: Column) -> DataFrame:
@@ -53,12 +58,20 @@ def _later_lines(lines: DataFrame, key: str, enough: Column) -> DataFrame:
     return lines.join(groups, F.col(key) == F.col("_group"), "left").withColumn("later", F.col("owner") != F.col("first"))
 
 
+def copied_lines(lines: DataFrame, few_docs: int, copied_words: int) -> DataFrame:
+    """(owner, line_no) of the lines that ``few_docs`` documents or more have word for word, with
+    ``copied_words`` words or more in all of these together, but for the first document's."""
+    n = F.count_distinct("owner")
+    enough = (n >= few_docs) & (n * F.min("n_words") >= copied_words)
+    return _later_lines(lines.select("owner", "doc_id", "line_no", "n_words", "exact"), "exact", enough).filter("later").select("owner", "line_no")
+
+
 def recurring_lines(lines: DataFrame, min_docs: int, agreement: float) -> DataFrame:
     """(owner, line_no) of the lines whose template occurs in ``min_docs`` documents or more, but
     for those of the document with the smallest doc_id, which keeps them."""
     many = F.count_distinct("owner") >= min_docs
-    whole = F.zip_with("profile", F.coalesce("finer", "profile"), lambda a, b: a.cast("int") * 65536 + b)
-    lines = lines.withColumn("profile", whole).drop("finer")
+    whole = F.zip_with("profile", F.coalesce("finer", "profile"), lambda a, b: F.shiftleft(a.cast("int"), 16).bitwiseXOR(b.cast("int")))
+    lines = lines.filter("leaf is not null").select("owner", "doc_id", "line_no", "leaf", whole.alias("profile"))
     found = lines.select("owner", "line_no").limit(0)
     while True:
         busy = lines.groupBy("leaf").agg(many.alias("many")).filter("many").select("leaf").checkpoint()
@@ -92,6 +105,8 @@ def drop_recurring_lines(
     docs: DataFrame,
     doc_id: str = "doc_id",
     text: str = "text",
+    few_docs: int = 3,
+    copied_words: int = 60,
     min_docs: int = 20,
     min_words: int = 4,
     depth: int = 4,
@@ -101,15 +116,18 @@ def drop_recurring_lines(
     """All rows and columns, the text without boilerplate lines, and ``dropped``: the numbers of
     the lines that went, from 0 (an empty array if none).
 
-    A line goes if its template occurs in ``min_docs`` documents or more and an earlier document
-    (by doc_id, null last) keeps it; so no wording leaves the corpus. Shorter lines than
-    ``min_words`` stay. A null text stays null. Repeated rows count as one document, and are
+    A line goes if ``few_docs`` documents or more have it word for word and their copies make
+    ``copied_words`` words or more: 20 words in 3 documents, or 3 words in 20. It also goes if it has
+    ``min_words`` words and its template occurs in ``min_docs`` documents or more. An earlier document
+    (by doc_id, null last) keeps it; so no wording leaves the corpus. Lines that only two documents
+    share stay: these are mostly copies of each other, which should go or stay as a whole.
+    A null text stays null. Repeated rows count as one document, and are
     treated alike. A document may be left with an empty text.
     """
     checkpoint_root(docs.sparkSession)
     lines = parse_lines(docs, doc_id, text, depth, min_words).checkpoint()
-    gone = recurring_lines(lines, min_docs, agreement).groupBy("owner")
-    gone = gone.agg(F.array_sort(F.collect_set("line_no")).alias("_line_gone")).withColumnRenamed("owner", "_line_of")
+    gone = copied_lines(lines, few_docs, copied_words).unionByName(recurring_lines(lines, min_docs, agreement))
+    gone = gone.groupBy("owner").agg(F.array_sort(F.collect_set("line_no")).alias("_line_gone")).withColumnRenamed("owner", "_line_of")
     body = F.col(f"`{text}`")
     rows = docs.withColumn(_KEY, F.xxhash64(F.col(f"`{doc_id}`"), body)).join(gone, F.col(_KEY) == F.col("_line_of"), "left")
     kept = F.filter(F.split(body, "\n"), lambda _, i: ~F.array_contains("_line_gone", i))

@@ -174,6 +174,14 @@ def test_each_template_of_one_beginning_is_found(spark):
     assert {r.doc_id for r in found if not r.dropped_lines} == {0, 1, 2}
 
 
+def test_exact_copies_go_the_sooner_the_longer(spark):
+    lines = [(prose(900, 20), 3), (prose(901, 19), 3), (prose(902, 40), 2), ("All rights reserved.", 20), ("Read more", 29)]
+    rows = [(i, "\n".join([prose(i, 9), *(line for line, n in lines if i < n)])) for i in range(30)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = [sum(line in r.text.split("\n") for r in found) for line, _ in lines]
+    assert left == [1, 3, 2, 1, 29]
+
+
 def test_languages(spark):
     letters = {"aa": "abcde", "bb": "uvwxy", "cc": "éèàùç"}
     random = np.random.default_rng(0)
