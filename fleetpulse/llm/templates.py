@@ -32,14 +32,15 @@ def parse_lines(docs: DataFrame, doc_id: str, text: str, depth: int, min_words:
         F.posexplode(F.split(body, "\n")).alias("line_no", "line"),
     )
     words = F.regexp_extract_all("line", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    lines = lines.select("owner", "doc_id", "line_no", words.alias("words")).filter(F.size("words") > 0)
+    lines = lines.select("owner", "doc_id", "line_no", words.alias("words"), F.col("line").rlike("[0-9]").alias("digits")).filter(F.size("words") > 0)
     lines = lines.withColumn("n_words", F.size("words")).withColumn("exact", F.xxhash64("words"))
-    fields = F.size(F.filter("words", lambda w: w.rlike("[0-9]")))
+    fields = F.when(F.col("digits"), F.size(F.filter("words", lambda w: w.rlike("[0-9]")))).otherwise(0)
     lines = lines.withColumn("worded", fields * 2 < F.size("words"))
     general = F.transform("words", lambda w: F.when(w.rlike("[0-9]"), F.lit("<*>")).otherwise(w))
-    lines = lines.withColumn("words", F.when(F.col("worded"), general).otherwise(F.col("words")))
-    profile = F.transform("words", lambda w: F.shiftright(F.xxhash64(w), 48).cast("smallint"))
-    finer = F.transform("words", lambda w: F.shiftright(F.shiftleft(F.xxhash64(w), 16), 48).cast("smallint"))
+    lines = lines.withColumn("words", F.when(F.col("digits") & F.col("worded"), general).otherwise(F.col("words")))
+    lines = lines.withColumn("words", F.transform("words", lambda w: F.xxhash64(w)))
+    profile = F.transform("words", lambda w: F.shiftright(w, 48).cast("smallint"))
+    finer = F.transform("words", lambda w: F.shiftright(F.shiftleft(w, 16), 48).cast("smallint"))
     finer = F.when(F.size("words") < _SHORT, finer)
     leading = F.when(F.col("worded"), F.lit(depth)).otherwise(F.size("words"))
     leaf = F.xxhash64(F.size("words"), F.slice("words", F.lit(1), leading))
