@@ -1,12 +1,14 @@
 """Finding known licences by the digest of a canonical form of their text.
 
-Two copies of a licence differ in case, punctuation, line breaks, spelling and the lines that
-name the copyright holder. The canonical form drops all of these, so that equal digests mean
+Two copies of a licence differ in case, punctuation, line breaks, spelling, the title and the lines
+that name the copyright holder. The canonical form drops all of these, so that equal digests mean
 the same licence, and one hash join finds them.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,19 @@ SPELLINGS = {
     "utilis": "utiliz",
     "favour": "favor",
     "whilst": "while",
+    "https ": "http ",
 }
 
+#: A line that names a year or holder of the copyright; not one of the terms, such as "copyright notice and ...".
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}(©\n]*(?:©|\([cC]\)(?:\W*(?:19|20)\d\d|(?: +\p{Lu}[\p{L}.,]*){1,5} *$)"
+    r"|(?i:copyright)(?: *(?:\([cC]\)|©|[:,\[<{])| +(?:(?:19|20)\d\d|by )| +(?!Holder|Owner|Notice|Licen)\p{Lu}(?:\p{Ll}|\.))).*$"
+)
+#: What may stand before the terms of the short licences, in canonical form.
+TITLE = r"^(?:(?:[a-z0-9]+ ){1,8}?license (?:(?:mit|isc|expat|bsd) )?)?(?:all rights reserved )?(?=permission |redistribution )"
+#: Full texts, each in a file named by its identifier.
+TEXTS = Path(__file__).with_name("licence_texts")
+
 #: Standard notices and short licences: (identifier, text).
 KNOWN_LICENCES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -66,25 +79,36 @@ KNOWN_LICENCES = [
 
 
 def canonical_digest(text: Column) -> Column:
-    """The MD5 of a text's canonical form: words in lower case, one space apart, without lines that
-    begin with a copyright mark. Null for a text without a word besides those."""
-    words = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}(©]*(copyright\b|\(c\)|©).*$", " ")
+    """The MD5 of a text's canonical form: words in lower case, one space apart, without title
+    and copyright lines. Null for a text without a word besides those."""
+    words = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " "))
     words = F.trim(F.regexp_replace(words, r"[^\p{L}\p{N}]+", " "))
     for old, new in SPELLINGS.items():
         words = F.replace(words, F.lit(old), F.lit(new))
+    words = F.regexp_replace(words, TITLE, "")
     return F.md5(F.nullif(words, F.lit("")))
 
 
+def known_licences() -> list[tuple[str, str]]:
+    """KNOWN_LICENCES and the full texts; those with an appendix on how to apply them also without it."""
+    found = list(KNOWN_LICENCES)
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        found += [(path.stem, x) for x in ([text, terms, terms + end] if end else [text])]
+    return found
+
+
 def scan_licences(docs: DataFrame, licences: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row: doc_id, licence (that the whole text is, or null) and notices (the sorted
     identifiers that single lines match, or an empty array).
 
-    ``licences`` (licence, text) defaults to KNOWN_LICENCES; a text that belongs to several has the
+    ``licences`` (licence, text) defaults to known_licences(); a text that belongs to several has the
     first by name. A null or empty text matches nothing; repeated rows get the same result each.
     """
     spark = docs.sparkSession
     if licences is None:
-        licences = spark.createDataFrame(KNOWN_LICENCES, "licence string, text string")
+        licences = spark.createDataFrame(known_licences(), "licence string, text string")
     known = licences.select("licence", canonical_digest(F.col("text")).alias("digest")).filter("digest is not null")
     known = known.groupBy("digest").agg(F.min("licence").alias("licence"))
     body = F.col(f"`{text}`")

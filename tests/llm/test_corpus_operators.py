@@ -3,13 +3,14 @@
 import hashlib
 import os
 import re
+import textwrap
 
 import numpy as np
 import pytest
 
 from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.language import fit_languages, identify_languages
-from fleetpulse.llm.licences import scan_licences
+from fleetpulse.llm.licences import TEXTS, scan_licences
 from fleetpulse.llm.mixing import mix_sources, mixed_texts
 from fleetpulse.llm.packing import pack_sequences
 from fleetpulse.llm.repetition import judge_repetition, measure_repetition
@@ -147,6 +148,57 @@ def test_licences(spark):
     assert found == {1: ("MIT", ["MIT"]), 2: (None, ["all-rights-reserved"]), 3: (None, []), 4: (None, [])}
 
 
+ISC_FILE = """ISC License
+
+Copyright (c) 2019, A. Person
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
+OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
+"""
+MIT_FILE = """MIT License
+
+Copyright (c) 2021 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+
+
+def test_licence_files(spark):
+    full = {path.stem: path.read_text("utf-8") for path in TEXTS.glob("*.txt")}
+    bsd = "BSD 3-Clause License\n\nCopyright (c) 2020, A. Person\nAll rights reserved.\n\n"
+    bsd += full["BSD-3-Clause"][full["BSD-3-Clause"].index("Redistribution") :]
+    apache = full["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 A. Person")
+    narrow = "\n".join(textwrap.wrap(full["Apache-2.0"].partition("END OF TERMS")[0], 50))
+    rows = [("ISC", ISC_FILE), ("MIT", MIT_FILE), ("BSD-3-Clause", bsd), ("Apache-2.0", apache), ("Apache-2.0", narrow), *full.items()]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == 15 and [(r.doc_id, r.licence) for r in found if r.doc_id != r.licence] == []
+
+
 def test_boilerplate(spark):
     rows = [(i, f"{prose(i, 12)}\nThis page was visited {i} times today\n{prose(i + 50, 9)}", "keep") for i in range(8)]
     docs = spark.createDataFrame([*rows, (None, None, "keep"), (20, "", "keep")], "doc_id long, text string, leaf string")
