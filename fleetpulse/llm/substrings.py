@@ -23,20 +23,17 @@ from fleetpulse.session import checkpoint_root
 
 BUCKET_BYTES = 16 << 20
 _LAST = np.iinfo(np.int64).max  # stands for a null doc_id
-# A stretch of windows in one long: 15 bits of the text's hash, then start (34), further windows (7), anchor offset (7).
-_TAG, _START, _MORE = 48, 14, 7
+# A stretch of windows in one long: start (34 bits), further windows (7), anchor offset (7). Its text is named by
+# doc_id and ``own``, 64 hashed bits of the text, since texts may share a doc_id or have none.
+_START, _MORE = 14, 7
 
 
-def pack_places(tag: np.ndarray, start: np.ndarray, more: np.ndarray, offset: np.ndarray) -> np.ndarray:
-    return (tag << _TAG) | (start << _START) | (more << _MORE) | offset
+def pack_places(start: np.ndarray, more: np.ndarray, offset: np.ndarray) -> np.ndarray:
+    return (start << _START) | (more << _MORE) | offset
 
 
-def unpack_places(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    return place >> _TAG, (place >> _START) & ((1 << 34) - 1), (place >> _MORE) & 127, place & 127
-
-
-def _tags(chunk: Chunk, hashes: SpanHashes) -> np.ndarray:
-    return (hashes.of(chunk.bounds[:-1], chunk.bounds[1:]) >> np.uint64(49)).astype(np.int64)
+def unpack_places(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return place >> _START, (place >> _MORE) & 127, place & 127
 
 
 def anchored_stretches(chunk: Chunk, width: int, anchor: int) -> tuple[np.ndarray, ...]:
@@ -64,17 +61,17 @@ def anchored_stretches(chunk: Chunk, width: int, anchor: int) -> tuple[np.ndarra
     last = start[np.concatenate([head[1:], [len(start)]]) - 1]
     first, found = start[head], found[head]
     text = np.searchsorted(chunk.bounds, first, side="right") - 1
-    place = pack_places(_tags(chunk, hashes)[text], first - chunk.bounds[text], last - first, found - first)
+    place = pack_places(first - chunk.bounds[text], last - first, found - first)
     return text, place, grams[found], hashes.of(first, last + width) + (found - first).astype(np.uint64)
 
 
-def _later_copies(key: np.ndarray, whole: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by (key, whole, doc, place), and in that order whether a row repeats an earlier one's bytes."""
-    by = np.lexsort((place, doc, whole, key))
+def _later_copies(key: np.ndarray, whole: np.ndarray, doc: np.ndarray, own: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order by (key, whole, doc, own, place), and in that order whether a row repeats an earlier one's bytes."""
+    by = np.lexsort((place, own, doc, whole, key))
     new = np.ones(len(by), dtype=bool)
     new[1:] = (key[by][1:] != key[by][:-1]) | (whole[by][1:] != whole[by][:-1])
     first = by[np.maximum.accumulate(np.where(new, np.arange(len(by)), 0))] if len(by) else by
-    return by, (doc[by] != doc[first]) | (place[by] != place[first])
+    return by, (doc[by] != doc[first]) | (own[by] != own[first]) | (place[by] != place[first])
 
 
 def repeated_windows(symbols: np.ndarray, group: np.ndarray, age: np.ndarray, width: int) -> np.ndarray:
@@ -110,27 +107,28 @@ def _stretches(docs: DataFrame, width: int, anchor: int, buckets: int) -> DataFr
     here, so a bucket gets each passage once from a chunk, however common it is."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["bucket", "key", "whole", "doc", "place", "settled"]
+        names = ["bucket", "key", "whole", "doc", "own", "place", "settled"]
         for batch in batches:
             ids = np.asarray(batch.column(0).cast(pa.int64()).fill_null(_LAST))
+            owns = np.asarray(batch.column(2))
             for chunk in text_chunks(batch.column(1)):
                 text, place, grams, whole = anchored_stretches(chunk, width, anchor)
                 if not len(text):
                     continue
-                doc = ids[chunk.first : chunk.first + chunk.n][text]
+                doc, own = ids[chunk.first + text], owns[chunk.first + text]
                 key = (grams >> np.uint64(32)).astype(np.uint32)
                 bucket = ((grams & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
-                by, copy = _later_copies(grams, whole, doc, place)
-                rows = [(int(bucket[0]), b"", b"", doc[by[copy]].tobytes(), place[by[copy]].tobytes(), True)]
+                by, copy = _later_copies(grams, whole, doc, own, place)
+                rows = [(int(bucket[0]), b"", b"", *(x[by[copy]].tobytes() for x in (doc, own, place)), True)]
                 by = np.sort(by[~copy])
                 by = by[np.argsort(bucket[by], kind="stable")]
                 cuts = np.flatnonzero(np.diff(bucket[by])) + 1
                 for part in np.split(by, cuts):
-                    arrays = (x[part].tobytes() for x in (key, whole, doc, place))
+                    arrays = (x[part].tobytes() for x in (key, whole, doc, own, place))
                     rows.append((int(bucket[part[0]]), *arrays, False))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=names)
 
-    return docs.mapInArrow(file, "bucket long, key binary, whole binary, doc binary, place binary, settled boolean")
+    return docs.mapInArrow(file, "bucket long, key binary, whole binary, doc binary, own binary, place binary, settled boolean")
 
 
 def _repeated(table: pa.Table) -> pa.Table:
@@ -140,15 +138,15 @@ def _repeated(table: pa.Table) -> pa.Table:
         rows = table.filter(table["settled"] if settled else pa.compute.invert(table["settled"]))
         return np.frombuffer(b"".join(rows[name].to_pylist()), dtype=kind)
 
-    done = joined("doc", True, np.int64), joined("place", True, np.int64)
+    done = [joined(name, True, np.int64) for name in ("doc", "own", "place")]
     key, whole = joined("key", False, np.uint32), joined("whole", False, np.uint64)
-    doc, place = joined("doc", False, np.int64), joined("place", False, np.int64)
+    doc, own, place = (joined(name, False, np.int64) for name in ("doc", "own", "place"))
     by = np.argsort(key, kind="stable")
     same = key[by][1:] == key[by][:-1]
     by = by[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(by) else by
-    key, whole, doc, place = key[by], whole[by], doc[by], place[by]
-    by, copy = _later_copies(key, whole, doc, place)
-    key, whole, doc, place = key[by], whole[by], doc[by], place[by]
+    key, whole, doc, own, place = key[by], whole[by], doc[by], own[by], place[by]
+    by, copy = _later_copies(key, whole, doc, own, place)
+    key, whole, doc, own, place = key[by], whole[by], doc[by], own[by], place[by]
     # An original is compared further only if other bytes surround the same anchor elsewhere.
     new = np.ones(len(key), dtype=bool)
     new[1:] = key[1:] != key[:-1]
@@ -160,7 +158,8 @@ def _repeated(table: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc": np.concatenate([done[0], doc[use]]),
-            "place": np.concatenate([done[1], place[use]]),
+            "own": np.concatenate([done[1], own[use]]),
+            "place": np.concatenate([done[2], place[use]]),
             "key": np.concatenate([np.zeros(len(done[0]), np.int64), key[use].astype(np.int64) | (bucket << 32)]),
             "copy": np.concatenate([np.ones(len(done[0]), bool), copy[use]]),
         }
@@ -168,19 +167,17 @@ def _repeated(table: pa.Table) -> pa.Table:
 
 
 def _with_lists(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """Each document with the list of what ``rows`` say of its doc_id."""
-    lists = rows.groupBy("doc").agg(F.collect_list(F.struct(*[c for c in rows.columns if c != "doc"])).alias("found"))
-    return docs.join(lists, F.coalesce("doc_id", F.lit(int(_LAST))) == F.col("doc"), how)
+    """Each document with the list of what ``rows`` say of its doc_id and text."""
+    told = F.struct(*[c for c in rows.columns if c not in ("doc", "own")])
+    lists = rows.groupBy("doc", F.col("own").alias("_own")).agg(F.collect_list(told).alias("found"))
+    return docs.join(lists, (F.coalesce("doc_id", F.lit(int(_LAST))) == F.col("doc")) & (F.col("own") == F.col("_own")), how)
 
 
 def _found(batch: pa.RecordBatch, chunk: Chunk) -> tuple[np.ndarray, pa.StructArray]:
-    """The text of each entry of the lists in column ``found``, and the entries; only those with the text's tag."""
+    """The text of each entry of the lists in column ``found``, and the entries."""
     lists = batch.column(batch.schema.get_field_index("found")).slice(chunk.first, chunk.n)
     text = np.repeat(np.arange(chunk.n), np.asarray(pa.compute.list_value_length(lists).fill_null(0)))
-    rows = lists.flatten()
-    tags = _tags(chunk, SpanHashes(chunk.data))
-    fits = unpack_places(np.asarray(rows.field("place")))[0] == tags[text]
-    return text[fits], rows.filter(pa.array(fits))
+    return text, lists.flatten()
 
 
 def _segments(docs: DataFrame, width: int) -> DataFrame:
@@ -190,27 +187,30 @@ def _segments(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for chunk in text_chunks(batch.column(1)):
                 text, rows = _found(batch, chunk)
-                _, start, more, _ = unpack_places(np.asarray(rows.field("place")))
+                start, more, _ = unpack_places(np.asarray(rows.field("place")))
                 start, size = chunk.bounds[text] + start, more + width
                 ends = np.concatenate([[0], np.cumsum(size)])
                 flat = np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)
                 data = pa.py_buffer(np.ascontiguousarray(chunk.data[flat]))
                 segment = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), data])
                 doc = batch.column(0).slice(chunk.first, chunk.n).cast(pa.int64()).fill_null(_LAST).take(pa.array(text))
-                arrays = [doc, rows.field("place"), rows.field("key"), segment]
-                yield pa.RecordBatch.from_arrays(arrays, names=["doc", "place", "key", "segment"])
+                own = batch.column(2).slice(chunk.first, chunk.n).take(pa.array(text))
+                arrays = [doc, own, rows.field("place"), rows.field("key"), segment]
+                yield pa.RecordBatch.from_arrays(arrays, names=["doc", "own", "place", "key", "segment"])
 
-    return docs.mapInArrow(cut, "doc long, place long, key long, segment binary")
+    return docs.mapInArrow(cut, "doc long, own long, place long, key long, segment binary")
 
 
 def _compare(width: int, anchor: int):
     """Stretches of windows that occur in an older segment around the same anchor."""
 
     def compare(table: pa.Table) -> pa.Table:
-        key, doc, place = (np.asarray(table[c]) for c in ("key", "doc", "place"))
-        by = np.lexsort((place, doc, key))
-        key, doc, place = key[by], doc[by], place[by]
-        tag, start, more, offset = unpack_places(place)
+        names = np.stack([np.asarray(table[c]) for c in ("key", "doc", "own", "place")])
+        by = np.lexsort(names[::-1])
+        again = (names[:, by[1:]] == names[:, by[:-1]]).all(axis=0)  # from repeated rows
+        by = by[np.concatenate([[True], ~again])]
+        key, doc, own, place = names[:, by]
+        start, more, offset = unpack_places(place)
         segments = table["segment"].combine_chunks().take(pa.array(by))
         _, ends, data = segments.buffers()
         ends = np.frombuffer(ends, np.int32)[segments.offset : segments.offset + len(key) + 1].astype(np.int64)
@@ -227,8 +227,8 @@ def _compare(width: int, anchor: int):
         edges = np.diff(np.pad(again, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         i, first = np.nonzero(edges == 1)
         last = np.nonzero(edges == -1)[1] - 1
-        place = pack_places(tag[i], start[i] + first - (middle - offset)[i], last - first, np.zeros_like(i))
-        return pa.table({"doc": doc[i], "place": place})
+        place = pack_places(start[i] + first - (middle - offset)[i], last - first, np.zeros_like(i))
+        return pa.table({"doc": doc[i], "own": own[i], "place": place})
 
     return compare
 
@@ -246,21 +246,22 @@ def remove_earlier_passages(
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    texts = texts.withColumn("own", F.xxhash64("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
     filed = _stretches(texts, width, anchor, buckets).groupBy("bucket")
-    found = filed.applyInArrow(_repeated, "doc long, place long, key long, copy boolean").checkpoint()
+    found = filed.applyInArrow(_repeated, "doc long, own long, place long, key long, copy boolean").checkpoint()
 
-    segments = _segments(_with_lists(texts, found.filter("not copy").select("doc", "place", "key"), "inner"), width)
+    segments = _segments(_with_lists(texts, found.filter("not copy").select("doc", "own", "place", "key"), "inner"), width)
     segments = segments.groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"))
-    partly = segments.applyInArrow(_compare(width, anchor), "doc long, place long")
-    spans = found.filter("copy").select("doc", "place").unionByName(partly)
+    partly = segments.applyInArrow(_compare(width, anchor), "doc long, own long, place long")
+    spans = found.filter("copy").select("doc", "own", "place").unionByName(partly)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column(1)):
                 text, rows = _found(batch, chunk)
-                _, start, more, _ = unpack_places(np.asarray(rows.field("place")))
+                start, more, _ = unpack_places(np.asarray(rows.field("place")))
                 start = chunk.bounds[text] + start
                 depth = np.bincount(start, minlength=len(chunk.data) + 1)
                 depth -= np.bincount(start + more + width, minlength=len(chunk.data) + 1)

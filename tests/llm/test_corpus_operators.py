@@ -7,6 +7,7 @@ import textwrap
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.language import fit_languages, identify_languages
@@ -105,6 +106,23 @@ def test_earlier_passages(docs):
     assert remove_earlier_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_of_texts_without_id(spark):
+    shared = prose(7, 40)
+    texts = [f"{prose(i + 100, i % 50 + 1)} {shared} {prose(i + 9000, 3)}" for i in range(1500)]
+    again = [(1, f"{shared} {prose(8, 40)}"), (2, f"{prose(9, 40)} {shared}"), (2, f"{prose(9, 40)} {shared}")]
+    docs = spark.createDataFrame([*again, *((None, text) for text in texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.n_bytes, bytes(r.kept)) for r in remove_earlier_passages(docs).collect()}
+    seen, want = set(), set()
+    for doc_id, text in docs.distinct().orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).collect():
+        data, gone = text.encode(), set()
+        for i in range(len(data) - 99):
+            if data[i : i + 100] in seen:
+                gone.update(range(i, i + 100))
+            seen.add(data[i : i + 100])
+        want.add((doc_id, len(data), bytes(c for i, c in enumerate(data) if i not in gone)))
+    assert found == want
+
+
 def test_mix_takes_its_targets(docs):
     mix = mix_sources(docs, block=16)
     rows = mix.documents.collect()
