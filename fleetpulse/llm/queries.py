@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.bpe import decode_texts, encode_texts
 from fleetpulse.llm.language import fit_languages, identify_languages
 from fleetpulse.llm.licences import scan_licences
 from fleetpulse.llm.mixing import mix_sources
@@ -17,7 +18,8 @@ from fleetpulse.llm.similarity import near_duplicate_groups
 from fleetpulse.llm.substrings import remove_earlier_passages
 from fleetpulse.llm.templates import drop_recurring_lines
 from fleetpulse.llm.tokenfiles import read_token_files, write_token_files
-from fleetpulse.llm.topk import exact_top_k
+from fleetpulse.llm.topk import exact_top_k, quantized
+from fleetpulse.llm.whitening import fit_whitening, whiten
 from fleetpulse.session import new_work_dir
 
 
@@ -91,3 +93,28 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors, by inner product, of every hundredth one."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return exact_top_k(vectors.filter("vec_id % 100 = 0"), vectors)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids in a vocabulary of words, and of the text that they decode to."""
+    found = decode_texts(encode_texts(_documents(spark, folder)))
+    n_tokens = F.octet_length("ids").cast("long") / 4
+    return found.select("doc_id", n_tokens.cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on the 32 main directions of variance, a row for each; components are taken in 64ths."""
+    fixed = F.transform(quantized(F.col("embedding"), 64), lambda x: x + 1_000_000)
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", fixed.alias("vector"))
+    fit = fit_whitening(vectors, components=32)
+    found = whiten(vectors, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.get(F.lit(fit.explained).cast("array<double>"), F.col("place"))
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        explained.alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
