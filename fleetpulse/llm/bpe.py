@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-MOST_PIECES = 300_000  # kept in each Python worker, in about 60 MB
+MOST_PIECES = 800_000  # kept in each Python worker, in about 160 MB
 _PIECE = re.compile(r"[^ \t-\r]+")
 _SPACE = re.compile(r"[ \t-\r]")
+_ANY_SPACE = re.compile(r"\s")
 _END = "\n"  # stands for the suffix of a word's last symbol; byte-level symbols have no line break
 _NEVER = 1 << 40
+_LONG = 50  # symbols of a word that is joined on its own
 
 
 class WordEncoder:
@@ -59,6 +61,7 @@ class WordEncoder:
         self._by_pair = np.argsort(pairs)
         self._pairs = pairs[self._by_pair]
         #: for each token, the rule that makes it (-1: a single symbol) and its two parts
+        self._joined = joined
         self._made, self._left, self._right = np.full(size, -1), np.zeros(size, np.int64), np.zeros(size, np.int64)
         self._made[joined], self._left[joined], self._right[joined] = order, left, right
         sound = self.compatible(left, right, 2 * order)
@@ -66,6 +69,12 @@ class WordEncoder:
         for (a, b, token), together in zip(rules, sound):
             self._sound[token] = together and self._sound[a] and self._sound[b]
 
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place of the rule that joins each pair of tokens, or ``_NEVER``."""
+        pair = left * len(self.names) + right
+        at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pair, self._by_pair[at], _NEVER)
+
     def compatible(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | None = None) -> np.ndarray:
         """For each pair of tokens, whether no rule joins across the place where they meet.
 
@@ -77,9 +86,7 @@ class WordEncoder:
         good = np.ones(len(left), dtype=bool)
         live, until = np.arange(len(left)), np.full(len(left), _NEVER) if until is None else until
         while len(live):
-            pair = left * len(self.names) + right
-            at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
-            joins = (self._pairs[at] == pair) & (2 * self._by_pair[at] < until)
+            joins = 2 * self._rank(left, right) < until
             good[live[joins]] = False
             a, b = self._made[left], self._made[right]
             on = ~joins & (np.maximum(a, b) >= 0)
@@ -119,6 +126,30 @@ class WordEncoder:
                     heapq.heappush(queue, (*self._rules[pair], k, *pair))
         return [t for t in tokens if t >= 0]
 
+    def merge_all(self, words: list[str]) -> list[list[int]]:
+        """As ``merge``, for many short words at once: a row of tokens for each, where each step joins one pair."""
+        size = np.array([len(w) - 1 for w in words])
+        tokens = np.full((len(words), size.max() + 1), -1)
+        tokens[np.arange(tokens.shape[1]) < size[:, None]] = [self._ids[s] for w in words for s in [*w[:-2], w[-2:]]]
+        rank = np.where(tokens[:, 1:] < 0, _NEVER, self._rank(tokens[:, :-1], tokens[:, 1:]))
+        live, out, places = np.arange(len(words)), [[]] * len(words), np.arange(tokens.shape[1])
+        while len(live):
+            at = rank.argmin(axis=1)
+            lowest = rank[np.arange(len(live)), at]
+            done = lowest == _NEVER
+            for i, row in zip(live[done].tolist(), tokens[done].tolist()):
+                out[i] = row[: row.index(-1)]
+            live, tokens, rank, at, lowest = live[~done], tokens[~done], rank[~done], at[~done], lowest[~done]
+            rows = np.arange(len(live))
+            tokens[rows, at] = self._joined[lowest]
+            later = np.minimum(places + (places > at[:, None]), len(places) - 1)  # what follows moves up
+            tokens = np.take_along_axis(tokens, later, axis=1)
+            rank = np.take_along_axis(rank, np.minimum(later[:, :-1], rank.shape[1] - 1), axis=1)
+            for i in (np.maximum(at - 1, 0), at):
+                left, right = tokens[rows, i], tokens[rows, i + 1]
+                rank[rows, i] = np.where(right < 0, _NEVER, self._rank(left, right))
+        return out
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word of byte-level symbols."""
         words = [w + _END for w in words]
@@ -128,22 +159,37 @@ class WordEncoder:
         word = np.repeat(np.arange(len(words)), size)
         meet = np.flatnonzero(word[1:] == word[:-1])
         wrong = np.concatenate([word[~self._sound[tokens]], word[meet[~self.compatible(tokens[meet], tokens[meet + 1])]]])
-        for i in np.unique(wrong):
-            found[i] = self.merge(words[i])
+        wrong = sorted(set(wrong.tolist()), key=lambda i: len(words[i]))
+        while wrong and len(words[wrong[-1]]) > _LONG:
+            found[wrong[-1]] = self.merge(words[wrong.pop()])
+        for i in range(0, len(wrong), 4096):
+            part = wrong[i : i + 4096]
+            for j, ids in zip(part, self.merge_all([words[j] for j in part])):
+                found[j] = ids
         return found
 
+    def _words(self, texts: list[str]) -> list[list[str]]:
+        """The words of each text, in byte-level symbols. Texts without any white space are cut together."""
+        out = [[w for w, _ in self._cut(self._normalize(t))] if _ANY_SPACE.search(t) else [] for t in texts]
+        joined = [i for i, t in enumerate(texts) if not _ANY_SPACE.search(t)]
+        line = self._normalize(" ".join([texts[i] for i in joined]))
+        ends = np.cumsum([len(t) + 1 for t in line.split(" ")])
+        found = self._cut(line)
+        for (word, _), i in zip(found, np.searchsorted(ends, [start for _, (start, _) in found], side="right").tolist()):
+            out[joined[i]].append(word)
+        return out
+
     def _learn(self, pieces: set[str]) -> None:
         new = [p for p in pieces if p not in self._known]
         if len(self._known) + len(new) > MOST_PIECES:
             self._known.clear()
             new = pieces
-        parts = {}
-        for piece in new:
-            parts[piece] = [
-                part
-                for text in self._between.split(piece)
-                for part in ([text] if text in self._added else [w for w, _ in self._cut(self._normalize(text))])
-            ]
+        marked = [p for p in new if self._between.search(p)]
+        plain = list(set(new).difference(marked))
+        parts = dict(zip(plain, self._words(plain)))
+        for piece in marked:
+            texts = [t for t in self._between.split(piece) if t]
+            parts[piece] = [w for t in texts for w in ([t] if t in self._added else self._words([t])[0])]
         words = list({w for p in parts.values() for w in p} - self._added.keys())
         ids = {w: np.array(found, dtype="<u4").tobytes() for w, found in zip(words, self.encode_words(words))}
         ids |= {name: i.to_bytes(4, "little") for name, i in self._added.items()}
