@@ -39,7 +39,7 @@ class PieceEncoder:
     def _learn(self, pieces: set[str]) -> None:
         if len(self._ids) + len(pieces) > MOST_PIECES:
             self._ids.clear()
-        new = pieces - self._ids.keys()
+        new = {p for p in pieces if p not in self._ids}  # a difference of sets would go through all known ones
         # Short pieces are encoded many at a time, with line breaks between them, which become ids of their own.
         words = [p for p in new if _WORD.fullmatch(p)] if len(self._break) == 1 else []
         for i in range(0, len(words), 50):
