@@ -24,6 +24,8 @@ TIMES_OF_DAY = ("morning_peak", "midday", "evening_peak", "night")
 CITY_CENTRE = (6.9271, 79.8612)
 ZONE_PREFIX = "Colombo_"
 
+_ISO_TIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?\s*$"
+
 # Money is stored as double; sums and comparisons run on this decimal type so that
 # totals are exact on the two-decimal values the producers send.
 # An amount of 1e22 or more fails the job; no row is left out of a total.
@@ -65,7 +67,7 @@ def parse_iso_timestamp(text: Column | str) -> Column:
     failing the job under ANSI mode.
     """
     text = _col(text)
-    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))
+    return F.when(text.rlike(_ISO_TIME), F.try_to_timestamp(text))
 
 
 def event_fingerprint(

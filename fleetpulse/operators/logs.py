@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.columns import parse_iso_timestamp
-from fleetpulse.sources.messages import parse_once
+from fleetpulse.sources.messages import parse_once, strict_json
 
 RECORD_KEYS = ("ts", "level", "service", "stage", "event")
 LEVEL_RANK = {"INFO": 0, "WARNING": 1, "ERROR": 2}
@@ -31,7 +31,7 @@ def parse_logs(lines: DataFrame) -> DataFrame:
     lines.sparkSession.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     stripped = lines.select("log_file", "line_no", text.alias("_text"))
-    as_map = F.when(F.col("_text").startswith("{"), F.from_json("_text", "map<string,string>"))
+    as_map = F.when(F.col("_text").startswith("{"), strict_json(F.col("_text"), "map<string,string>"))
     parsed = parse_once(stripped, as_map, "_m")
     m = F.col("_m")
     has_keys = F.map_contains_key(m, "ts") & F.map_contains_key(m, "event")

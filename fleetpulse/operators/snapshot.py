@@ -23,6 +23,14 @@ SNAPSHOT_COLUMNS = ["metric", "labels", "ts", "value"]
 IDLE_THRESHOLD_MINUTES = 180.0
 RECENT_SECONDS = 60
 
+# Report gauges under the names that the alert rules read.
+_REPORT_NAMES = {
+    "vehicles_by_status": "vehicle_profitability_status_count",
+    "fleet_daily_earnings": "fleet_report_earnings",
+    "fleet_daily_operating_cost": "fleet_report_operating_cost",
+    "report_date_seconds": "fleet_report_date_seconds",
+}
+
 _GAUGE = "struct<metric:string,labels:map<string,string>,value:double,money:decimal(28,6),how:string>"
 
 
@@ -71,9 +79,9 @@ def _vehicle_gauges(as_of: dt.datetime) -> Column:
             _labels(("vehicle_id", F.col("id")), ("zone", F.coalesce(zone, F.lit("unknown")))),
             minutes,
         ),
-        _gauge("vehicles_idle_too_long", _labels(), (minutes > F.lit(IDLE_THRESHOLD_MINUTES)).cast("int")),
+        _gauge("vehicles_idle_over_threshold", _labels(), (minutes > F.lit(IDLE_THRESHOLD_MINUTES)).cast("int")),
         _gauge("telemetry_age_seconds", _labels(), seconds_between(F.lit(as_of), "newest_arrival"), "min"),
-        _gauge("telemetry_events_last_minute", _labels(), F.col("recent")),
+        _gauge("telemetry_recent_rows", _labels(), F.col("recent")),
     )
 
 
@@ -81,16 +89,16 @@ def _trip_gauges() -> Column:
     tl = _labels(("time_of_day", F.col("final.time_of_day")), ("zone", F.col("final.zone")))
     return F.array(
         _gauge("fleet_trips_total", tl, F.lit(1)),
-        _gauge("fleet_earnings_total", tl, exact_money("final.fare"), "money"),
+        _gauge("fleet_earnings", tl, exact_money("final.fare"), "money"),
     )
 
 
 def _defaults() -> Column:
     """Global gauges that exist even without telemetry."""
     return F.array(
-        _gauge("vehicles_idle_too_long", _labels(), F.lit(0)),
+        _gauge("vehicles_idle_over_threshold", _labels(), F.lit(0)),
         _gauge("idle_alert_threshold_minutes", _labels(), F.lit(IDLE_THRESHOLD_MINUTES), "max"),
-        _gauge("telemetry_events_last_minute", _labels(), F.lit(0)),
+        _gauge("telemetry_recent_rows", _labels(), F.lit(0)),
         _gauge("telemetry_age_seconds", _labels(), F.lit(None), "min"),
     )
 
@@ -109,9 +117,10 @@ def metric_snapshot(ev: DataFrame, prof: DataFrame, as_of) -> DataFrame:
     defaults = prof.sparkSession.range(1).select(F.explode(_defaults()).alias("g"))
     gauges = profitability_gauges(prof)
     label_key = F.when(F.col("metric") == "vehicles_by_status", F.lit("status")).otherwise(F.lit("vehicle_id"))
+    names = F.create_map(*[F.lit(x) for pair in _REPORT_NAMES.items() for x in pair])
     profit_rows = gauges.select(
         F.struct(
-            F.col("metric"),
+            F.coalesce(names[F.col("metric")], F.col("metric")).alias("metric"),
             F.when(F.col("label").isNotNull(), F.create_map(label_key, F.col("label")))
             .otherwise(F.create_map().cast("map<string,string>"))
             .alias("labels"),

@@ -16,11 +16,11 @@ from fleetpulse.plans.inputs import (
     expense_table,
     profit_table,
 )
-from fleetpulse.schemas import EXPENSE_COLUMNS, PROFIT_COLUMNS, PROFIT_TABLE_COLUMNS
+from fleetpulse.schemas import EXPENSE_COLUMNS, PROFIT_COLUMNS, PROFIT_TABLE, PROFIT_TABLE_COLUMNS
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources.messages import encode_messages
 from fleetpulse.sources.sinks import read_daily_csv, upsert_partitions, write_daily_csv
-from fleetpulse.sources.tables import read_event_table
+from fleetpulse.sources.tables import read_event_table, read_stored
 
 PROFIT_KEY = ["vehicle_id", "report_date"]
 EXPENSE_CSV_SCHEMA = (
@@ -122,19 +122,24 @@ def run_write_expense_csv(spark: SparkSession, data_dir: str, out: str | None =
     return read_daily_csv(spark, out, EXPENSE_CSV_SCHEMA)
 
 
-def export_profitability_report(
-    spark: SparkSession, prof: DataFrame, day, out: str
-) -> DataFrame:
-    """Write one day's report CSV (rounded money, worst rounded profit first) and read it back.
+def write_profitability_reports(prof: DataFrame, days: list[dt.date], out: str) -> None:
+    """Write a CSV report for each of ``days``: money rounded, worst rounded profit first.
 
     Rerunning for a day replaces that day's file only.
     """
-    d = _day(day)
     money = ["earnings", "fuel_cost", "maintenance_cost", "operating_cost", "profit", "profit_margin", "distance_covered"]
-    rows = prof.filter(F.col("report_date") == F.lit(d)).select(
+    rows = prof.filter(F.col("report_date").isin(days)).select(
         *[F.round(F.col(c), 2).alias(c) if c in money else F.col(c) for c in PROFIT_COLUMNS]
     )
     write_daily_csv(rows, out, "report_date", PROFIT_COLUMNS, sort=["profit", "vehicle_id"], one_file=True)
+
+
+def export_profitability_report(
+    spark: SparkSession, prof: DataFrame, day, out: str
+) -> DataFrame:
+    """Write one day's report CSV and read it back."""
+    d = _day(day)
+    write_profitability_reports(prof, [d], out)
     return read_daily_csv(spark, out, REPORT_CSV_SCHEMA, days=[d])
 
 
@@ -158,7 +163,7 @@ def upsert_profitability(spark: SparkSession, new_rows: DataFrame, table: str, a
 
 
 def read_profit_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*PROFIT_TABLE_COLUMNS)
+    return read_stored(spark, table, PROFIT_TABLE).select(*PROFIT_TABLE_COLUMNS)
 
 
 def run_upsert_profitability(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetpulse.schemas import MESSAGES, RAW_EXPENSE, RAW_TELEMETRY
 from fleetpulse.session import use_utc
 
+FILES_PER_BATCH = 500  # landed files that one micro-batch takes in at most
 _ENVELOPE = ["kafka_partition", "msg_offset", "broker_ts"]
 
 
@@ -56,22 +57,21 @@ def read_landed_topic(
     folder: str,
     name: str,
     streaming: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     spread: bool = True,
 ) -> DataFrame:
-    """A landed topic: every ``<name>*.parquet`` file or folder in ``folder``.
+    """A landed topic: the Parquet file or folder ``<name>.parquet`` in ``folder``.
 
-    As a stream, each new file is picked up once; the checkpoint remembers which. A
-    landed file is one unsplittable scan task, so with ``spread`` each micro-batch is
+    As a stream, each new file of it is picked up once; the checkpoint remembers which. A
+    backlog is taken in batches of ``max_files_per_trigger`` files. A landed file is one unsplittable scan task, so with ``spread`` each micro-batch is
     hash-partitioned by broker position over the task slots before it is decoded.
     """
     use_utc(spark)
     if not streaming:
         return spread_messages(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
-    reader = spark.readStream.schema(MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+    reader = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_BATCH))
+    # As a pattern (of one name), because a stream takes a single file only by a pattern.
+    stream = reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
     if spread:
         stream = stream.repartition(spark.sparkContext.defaultParallelism, "kafka_partition", "msg_offset")
     return stream
@@ -104,9 +104,38 @@ def parse_once(df: DataFrame, parsed, name: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
+def strict_json(text: Column, schema: str) -> Column:
+    """The value of ``text``, a single JSON object, or null if it is anything else.
+
+    Spark's parser reads the first value and ignores what follows. As the only element of an
+    array, the object can't be followed by anything.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    # Inside a lambda, so that the text is parsed once for both uses.
+    return F.transform(F.array(found), lambda values: F.when(F.size(values) == 1, values[0]))[0]
+
+
 def _decode(msgs: DataFrame, schema: str) -> DataFrame:
-    body = F.from_json(F.col("msg_value").cast("string"), schema, {"mode": "PERMISSIVE"})
-    return parse_once(msgs.select(*_ENVELOPE, "msg_value"), body, "m").select(*_ENVELOPE, "m.*")
+    fields = dict(f.split() for f in schema.split(", "))
+    strings = [name for name, kind in fields.items() if kind == "string"]
+    text = F.col("_text")
+    # The parser turns values of any type into text. The few bodies with another value where text
+    # belongs are parsed once more, with types.
+    odd = text.rlike(rf'"({"|".join(strings)})"\s*:\s*[^"\sn]')
+    typed = strict_json(text, f"struct<{', '.join(f'{name}: variant' for name in strings)}>")
+    body = F.struct(strict_json(text, f"struct<{schema}>").alias("all"), F.when(odd, typed).alias("typed"))
+    parsed = parse_once(msgs.select(*_ENVELOPE, F.col("msg_value").cast("string").alias("_text")), body, "m")
+
+    def checked(name: str) -> Column:
+        value = F.col(f"m.all.{name}")
+        if name in strings:
+            return F.when(F.col("m.typed").isNull() | (F.schema_of_variant(f"m.typed.{name}") == "STRING"), value)
+        # It also reads "NaN" in quotes as a number.
+        special = F.isnan(value) | (F.abs(value) == float("inf"))
+        return F.when(~special | ~text.rlike(rf'"{name}"\s*:\s*"'), value)
+
+    fields = F.struct(*[checked(name).alias(name) for name in fields])
+    return parse_once(parsed, fields, "f").select(*_ENVELOPE, "f.*")
 
 
 def decode_telemetry(msgs: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def upsert_partitions(
         return []
     if table_exists(spark, path):
         existing = (
-            spark.read.parquet(path)
+            spark.read.schema(batch.schema)  # the table may have no file yet
+            .parquet(path)
             .filter(F.col(partition_col).isin(touched))
             .select(*batch.columns)
         )
@@ -78,18 +79,19 @@ def upsert_partitions(
     return touched
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str | list[str]) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite).
 
     Rows are rebalanced by the partition column: adaptive execution splits a hot date
     into several write tasks and merges small ones, so one busy day neither lands in a
     single task nor leaves thousands of tiny files.
     """
+    columns = [partition_col] if isinstance(partition_col, str) else partition_col
     (
-        df.hint("rebalance", partition_col)
+        df.hint("rebalance", *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*columns)
         .parquet(path)
     )
 

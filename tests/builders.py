@@ -70,7 +70,7 @@ def expense(**overrides) -> dict:
 
 
 def write_topic_file(folder: str, name: str, bodies: list, start_offset: int = 0, arrivals=None, partition: int = 0) -> None:
-    """Land message bodies as one Parquet file ``<folder>/<name>-<offset>.parquet``."""
+    """Land message bodies as one Parquet file of the topic ``<folder>/<name>.parquet``."""
     import os
 
     import pyarrow as pa
@@ -90,8 +90,8 @@ def write_topic_file(folder: str, name: str, bodies: list, start_offset: int = 0
             "broker_ts": pa.array(times, pa.timestamp("us", tz="UTC")),
         }
     )
-    os.makedirs(folder, exist_ok=True)
-    path = os.path.join(folder, f"{name}-{start_offset:08d}.parquet")
+    os.makedirs(os.path.join(folder, f"{name}.parquet"), exist_ok=True)
+    path = os.path.join(folder, f"{name}.parquet", f"part-{start_offset:08d}.parquet")
     pq.write_table(table, path)
     # A file stream takes files in modification-time order; files written within the same
     # clock tick would otherwise arrive in any order, so space them out by offset.

@@ -11,6 +11,13 @@ from fleetpulse.operators import fleet, reports
 from fleetpulse.operators.snapshot import metric_snapshot
 from fleetpulse.plans.inputs import clean_events, profit_table
 
+# The names that the alert rules read.
+ALERT_NAMES = {
+    "vehicles_by_status": "vehicle_profitability_status_count",
+    "fleet_daily_earnings": "fleet_report_earnings",
+    "fleet_daily_operating_cost": "fleet_report_operating_cost",
+    "report_date_seconds": "fleet_report_date_seconds",
+}
 AS_OF = "2026-09-27T12:00:00Z"
 
 
@@ -34,18 +41,18 @@ def _expected(spark, data_dir):
     for r in earn.collect():
         lab = _labels(time_of_day=r.time_of_day, zone=r.zone)
         out[("fleet_trips_total", lab)] = r.n
-        out[("fleet_earnings_total", lab)] = r.e
+        out[("fleet_earnings", lab)] = r.e
     for r in reports.profitability_gauges(prof).collect():
         key = "status" if r.metric == "vehicles_by_status" else "vehicle_id"
-        out[(r.metric, _labels(**{key: r.label}))] = r.value
+        out[(ALERT_NAMES.get(r.metric, r.metric), _labels(**{key: r.label}))] = r.value
     for r in fleet.vehicle_idle_minutes(ev).collect():
         out[("vehicle_idle_minutes", _labels(vehicle_id=r.vehicle_id, zone=r.zone or "unknown"))] = r.idle_minutes
     (s,) = fleet.idle_summary(ev, 180).collect()
-    out[("vehicles_idle_too_long", "{}")] = s.vehicles
+    out[("vehicles_idle_over_threshold", "{}")] = s.vehicles
     out[("idle_alert_threshold_minutes", "{}")] = 180.0
     (t,) = reports.telemetry_freshness(ev, AS_OF).collect()
     out[("telemetry_age_seconds", "{}")] = t.age_seconds
-    out[("telemetry_events_last_minute", "{}")] = t.recent_rows
+    out[("telemetry_recent_rows", "{}")] = t.recent_rows
     (rf,) = reports.report_freshness(prof, AS_OF).collect()
     out[("report_age_seconds", "{}")] = rf.age_seconds
     return out
@@ -66,5 +73,5 @@ def test_snapshot_without_telemetry(spark, sf001):
     ev = clean_events(spark, sf001, keep=["broker_ts"]).limit(0)
     rows = {(r.metric, r.labels): r.value for r in metric_snapshot(ev, profit_table(spark, sf001), AS_OF).collect()}
     assert rows[("telemetry_age_seconds", "{}")] == float("inf")
-    assert rows[("vehicles_idle_too_long", "{}")] == 0
-    assert rows[("telemetry_events_last_minute", "{}")] == 0
+    assert rows[("vehicles_idle_over_threshold", "{}")] == 0
+    assert rows[("telemetry_recent_rows", "{}")] == 0
