@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import alerts, logs, requests
+from fleetpulse.operators.incidents import incident_report
 from fleetpulse.operators.snapshot import metric_snapshot
 from fleetpulse.sources.logfiles import read_log_files
 from fleetpulse.plans.inputs import api_requests, clean_events, log_lines, metric_samples, profit_table
@@ -149,3 +150,9 @@ def run_request_health(spark: SparkSession, data_dir: str, length: str = "5 minu
 def run_request_p95_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p95 latency per endpoint and UTC hour."""
     return requests.request_p95_approx(api_requests(spark, data_dir))
+
+
+def run_incident_report(spark: SparkSession, data_dir: str, lookback_seconds: int = 300) -> DataFrame:
+    """What logs and API requests show around every alert that fired."""
+    runs = alerts.alert_states(metric_samples(spark, data_dir))
+    return incident_report(runs, logs.parse_logs(log_lines(spark, data_dir)), api_requests(spark, data_dir), lookback_seconds)

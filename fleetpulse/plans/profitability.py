@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import reports
 from fleetpulse.operators.profitability import daily_expenses, reconcile_profitability
+from fleetpulse.operators.timelines import telemetry_completeness
 from fleetpulse.plans.inputs import (
+    EXPENSE_TOPIC,
     clean_events,
     clean_expense_rows,
     decoded_expenses,
@@ -18,7 +20,7 @@ from fleetpulse.plans.inputs import (
 )
 from fleetpulse.schemas import EXPENSE_COLUMNS, PROFIT_COLUMNS, PROFIT_TABLE, PROFIT_TABLE_COLUMNS
 from fleetpulse.session import new_work_dir
-from fleetpulse.sources.messages import encode_messages
+from fleetpulse.sources.messages import encode_messages, publish_messages
 from fleetpulse.sources.sinks import read_daily_csv, upsert_partitions, write_daily_csv
 from fleetpulse.sources.tables import read_event_table, read_stored
 
@@ -101,7 +103,12 @@ def run_expense_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_encode_expense_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expense table rows as keyed JSON messages, ready to republish to the topic."""
-    rows = expense_table(spark, data_dir).select(
+    return encode_expenses(expense_table(spark, data_dir))
+
+
+def encode_expenses(exp: DataFrame) -> DataFrame:
+    """Expense rows as keyed messages that decode and clean to the same rows."""
+    rows = exp.select(
         *[
             F.date_format(c, "yyyy-MM-dd").alias(c)
             if c == "expense_date"
@@ -114,6 +121,19 @@ def run_encode_expense_messages(spark: SparkSession, data_dir: str) -> DataFrame
     return encode_messages(rows, "vehicle_id")
 
 
+def run_publish_expense_messages(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """Publish the expense table to the topic ``expense_msgs`` in ``topic_dir`` and read that topic back."""
+    topic_dir = topic_dir or new_work_dir(spark, "published")
+    publish_messages(spark, encode_expenses(expense_table(spark, data_dir)), topic_dir, EXPENSE_TOPIC)
+    return clean_expense_rows(spark, topic_dir, keep=["kafka_partition", "msg_offset"]).select("kafka_partition", "msg_offset", *EXPENSE_COLUMNS)
+
+
+def run_profitability_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reconciled vehicle-day with the telemetry behind it: events, and silence of the vehicle and of the fleet."""
+    profits = reconcile_profitability(clean_events(spark, data_dir), expense_table(spark, data_dir))
+    return telemetry_completeness(profits, clean_events(spark, data_dir))
+
+
 def run_write_expense_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the expense table as one CSV folder per expense day and read it back."""
     out = out or new_work_dir(spark, "expense-csv")

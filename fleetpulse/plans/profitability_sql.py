@@ -139,3 +139,32 @@ SELECT vehicle_id, report_date,
 FROM vehicle_profit WHERE report_date = DATE '2026-09-22'
 ORDER BY round(CAST(profit AS DECIMAL(18, 6)), 2), vehicle_id
 """
+
+PROFITABILITY_COMPLETENESS_SQL = EXPENSE_CTES + """,
+points AS (
+  SELECT DISTINCT vehicle_id, CAST(event_timestamp AS DATE) AS day, event_timestamp AS t FROM ev
+),
+limits AS (
+  SELECT * FROM points
+  UNION ALL SELECT DISTINCT vehicle_id, day, CAST(day AS TIMESTAMP) FROM points
+  UNION ALL SELECT DISTINCT vehicle_id, day, CAST(day + 1 AS TIMESTAMP) FROM points
+),
+vehicles AS (
+  SELECT vehicle_id, day, max(gap) AS silent FROM (
+    SELECT vehicle_id, day, epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY vehicle_id, day ORDER BY t)) AS gap FROM limits)
+  GROUP BY ALL
+),
+fleet AS (
+  SELECT day, max(gap) AS silent FROM (SELECT day, epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY day ORDER BY t)) AS gap FROM limits)
+  GROUP BY ALL
+),
+counts AS (
+  SELECT vehicle_id, CAST(event_timestamp AS DATE) AS day, count(DISTINCT event_id) AS events FROM ev GROUP BY ALL
+)
+SELECT p.vehicle_id, report_date, profit, profitability_status, coalesce(events, 0) AS events,
+       coalesce(v.silent / 6e7, 1440) AS vehicle_silent_minutes, coalesce(f.silent / 6e7, 1440) AS fleet_silent_minutes
+FROM profit p
+LEFT JOIN counts c ON c.vehicle_id = p.vehicle_id AND c.day = report_date
+LEFT JOIN vehicles v ON v.vehicle_id = p.vehicle_id AND v.day = report_date
+LEFT JOIN fleet f ON f.day = report_date
+"""

@@ -9,6 +9,7 @@ from fleetpulse.functions import exact_money
 from fleetpulse.operators import fleet, windows
 from fleetpulse.operators.cleaning import REJECT_REASONS, telemetry_reject_reason
 from fleetpulse.operators.profitability import daily_revenue, trip_revenue_daily
+from fleetpulse.operators.timelines import fleet_time_use
 from fleetpulse.plans.inputs import clean_events, decoded_telemetry
 
 
@@ -202,3 +203,8 @@ def run_earnings_definition_gap(spark: SparkSession, data_dir: str, length: str
         .agg(total("trip").alias("per_trip"), total("day").alias("per_day"), total("win").alias("per_window"))
         .orderBy("day")
     )
+
+
+def run_fleet_time_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle minutes per status, day, zone and time of day."""
+    return fleet_time_use(clean_events(spark, data_dir))

@@ -302,3 +302,25 @@ SELECT s.zone, date_trunc('hour', s.event_timestamp) AS hour_start, count(*) AS
   CAST(sum(CAST(f.fare AS DECIMAL(18, 6))) AS DOUBLE) AS earnings
 FROM starts s JOIN finals f USING (trip_id) GROUP BY ALL
 """
+
+FLEET_TIME_USE_SQL = TELEMETRY_CTES + """,
+counted AS (
+  SELECT vehicle_id, event_timestamp AS start, zone, status FROM ev
+  QUALIFY row_number() OVER (PARTITION BY vehicle_id, event_timestamp ORDER BY event_id DESC, zone DESC, status DESC) = 1
+),
+held AS (
+  SELECT *, lead(start) OVER (PARTITION BY vehicle_id ORDER BY start) AS until FROM counted
+),
+hours AS (
+  SELECT zone, status, h, epoch_us(least(until, h + INTERVAL 1 HOUR)) - epoch_us(greatest(start, h)) AS time
+  FROM (SELECT *, unnest(generate_series(date_trunc('hour', start), until, INTERVAL 1 HOUR)) AS h FROM held WHERE until IS NOT NULL)
+)
+SELECT CAST(h AS DATE) AS day, zone,
+       CASE WHEN hour(h) BETWEEN 6 AND 9 THEN 'morning_peak' WHEN hour(h) BETWEEN 10 AND 15 THEN 'midday'
+            WHEN hour(h) BETWEEN 16 AND 19 THEN 'evening_peak' ELSE 'night' END AS time_of_day,
+       coalesce(sum(time) FILTER (WHERE status = 'idle'), 0) / 6e7 AS idle_minutes,
+       coalesce(sum(time) FILTER (WHERE status = 'enroute'), 0) / 6e7 AS enroute_minutes,
+       coalesce(sum(time) FILTER (WHERE status = 'on_trip'), 0) / 6e7 AS on_trip_minutes,
+       coalesce(sum(time) FILTER (WHERE status = 'on_trip'), 0) / sum(time) AS utilization
+FROM hours WHERE time > 0 GROUP BY 1, 2, 3
+"""

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.common import global_row_number
 from fleetpulse.schemas import MESSAGES, RAW_EXPENSE, RAW_TELEMETRY
 from fleetpulse.session import use_utc
+from fleetpulse.sources.sinks import table_exists
 
 FILES_PER_BATCH = 500  # landed files that one micro-batch takes in at most
 _ENVELOPE = ["kafka_partition", "msg_offset", "broker_ts"]
@@ -164,3 +166,25 @@ def encode_messages(rows: DataFrame, key: str | Column = "vehicle_id") -> DataFr
         F.encode(key_col, "UTF-8").alias("msg_key"),
         F.encode(body, "UTF-8").alias("msg_value"),
     )
+
+
+def publish_messages(spark: SparkSession, encoded: DataFrame, folder: str, name: str, partitions: int = 2) -> None:
+    """Append keyed messages (``msg_key``, ``msg_value``) to the landed topic ``<folder>/<name>.parquet``.
+
+    Equal keys share a partition, in the order of their values. Offsets go on after the topic's last
+    ones without gaps and are given out in parallel; messages that are there stay as they are. One
+    publisher at a time is assumed.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    partition = F.pmod(F.xxhash64("msg_key"), F.lit(partitions)).cast("int")
+    order = [F.col(c) for c in ("kafka_partition", "msg_key", "msg_value")]
+    rows = global_row_number(encoded.withColumn("kafka_partition", partition), order, "_row")
+    first = rows.groupBy("kafka_partition").agg(F.min("_row").alias("_first"))
+    if table_exists(spark, path):
+        last = spark.read.schema(MESSAGES).parquet(path).groupBy("kafka_partition").agg((F.max("msg_offset") + 1).alias("_next"))
+        first = first.join(last, "kafka_partition", "left")
+    else:
+        first = first.withColumn("_next", F.lit(0))
+    offset = F.col("_row") - F.col("_first") + F.coalesce("_next", F.lit(0))
+    rows = rows.join(first, "kafka_partition").withColumns({"msg_offset": offset.cast("long"), "broker_ts": F.current_timestamp()})
+    rows.select("kafka_partition", "msg_offset", "msg_key", "msg_value", "broker_ts").write.mode("append").parquet(path)

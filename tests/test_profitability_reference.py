@@ -17,6 +17,7 @@ CASES = [
     (profitability.run_expense_batch_summary, psql.EXPENSE_BATCH_SUMMARY_SQL, True),
     (profitability.run_expense_completeness, psql.EXPENSE_COMPLETENESS_SQL, True),
     (profitability.run_write_expense_csv, psql.EXPENSE_TABLE_SQL, False),
+    (profitability.run_profitability_completeness, psql.PROFITABILITY_COMPLETENESS_SQL, False),
     (reports.run_latest_report_rows, rsql.LATEST_REPORT_ROWS_SQL, False),
     (reports.run_daily_report, rsql.DAILY_REPORT_SQL, False),
     (reports.run_least_profitable, rsql.LEAST_PROFITABLE_SQL, True),
