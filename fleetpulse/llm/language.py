@@ -85,20 +85,22 @@ def _train(texts: np.ndarray, labels: np.ndarray, languages: list[str], steps: i
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = 4000) -> LanguageModel:
-    """Learn the languages of ``labelled`` from whole texts of about ``rows`` rows, as many for each.
+    """Learn the languages of ``labelled`` from about ``rows`` different whole texts, as many for each.
 
     This bound keeps the fit on the driver small; the sample depends on the texts alone, so it is
-    the same each time. Rows with a null or empty text or a null language teach nothing.
+    the same each time, and copies of a text count once. Rows with a null or empty text or a null language teach nothing.
     """
     known = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang"))
     known = known.filter("lang is not null and length(text) > 2")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}  # one row for each language
-    languages = sorted(counts)
-    if len(languages) < 2:
-        none = np.zeros((FEATURES, 0), np.float32)
-        return LanguageModel(languages, np.zeros((len(languages), 0)), none, none[0], np.zeros((len(languages), 0)))
-    share = F.create_map(*[F.lit(x) for k, v in counts.items() for x in (k, min(1.0, rows / len(counts) / v))])
-    draw = F.xxhash64("text").bitwiseAND((1 << 40) - 1) / float(1 << 40)
+    digest = F.xxhash64("text").alias("digest")
+    distinct = known.groupBy("lang").agg(F.approx_count_distinct(digest)).collect()  # one row for each language
+    none = np.zeros((FEATURES, 0), np.float32)
+    if len(distinct) < 2:
+        return LanguageModel([r[0] for r in distinct], np.zeros((len(distinct), 0)), none, none[0], np.zeros((len(distinct), 0)))
+    share = F.create_map(*[F.lit(x) for lang, n in distinct for x in (lang, min(1.0, rows / len(distinct) / n))])
+    draw = F.col("digest").bitwiseAND((1 << 40) - 1) / float(1 << 40)
+    drawn = known.withColumn("digest", digest).filter(draw < share[F.col("lang")])
+    drawn = drawn.groupBy("lang", "digest").agg(F.any_value("text").alias("text")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,8 +110,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", r
                 found = pa.array([(p * _SCALE).astype("<f4").tobytes() for p in parts], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(chunk.first, chunk.n), found], names=["lang", "shares"])
 
-    sample = known.filter(draw < share[F.col("lang")]).mapInArrow(count, "lang string, shares binary").toArrow()
+    sample = drawn.mapInArrow(count, "lang string, shares binary").toArrow()
     texts = np.frombuffer(b"".join(sample["shares"].to_pylist()), "<f4").reshape(-1, FEATURES)
+    languages = sorted(set(sample["lang"].to_pylist()))
     place = {k: i for i, k in enumerate(languages)}
     return _train(texts, np.array([place[x] for x in sample["lang"].to_pylist()]), languages)
 
