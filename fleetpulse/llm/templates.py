@@ -16,12 +16,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.session import checkpoint_root
+from fleetpulse.session import new_work_dir
 
 _KEY = "_line_owner"
 _SHORT = 12  # lines of fewer words carry 32 bits for each
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """The same rows from a table written to the shared folder; unlike a checkpoint, this computes them once."""
+    path = new_work_dir(rows.sparkSession, "lines")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def parse_lines(docs: DataFrame, doc_id: str, text: str, depth: int, min_words: int) -> DataFrame:
     """(owner, doc_id, line_no, n_words, exact, leaf, profile, finer) for each line with a word; the last
     three are null for lines of fewer than ``min_words`` words."""
@@ -55,7 +62,7 @@ def _later_lines(lines: DataFrame, key: str, enough: Column) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "owner")).alias("first")
     groups = lines.groupBy(key).agg(enough.alias("enough"), first).filter("enough")
     # Stored first, so that Spark can split the join of a large group.
-    groups = groups.select(F.col(key).alias("_group"), F.col("first.owner").alias("first")).checkpoint()
+    groups = _stored(groups.select(F.col(key).alias("_group"), F.col("first.owner").alias("first")))
     return lines.join(groups, F.col(key) == F.col("_group"), "left").withColumn("later", F.col("owner") != F.col("first"))
 
 
@@ -75,10 +82,10 @@ def recurring_lines(lines: DataFrame, min_docs: int, agreement: float) -> DataFr
     lines = lines.filter("leaf is not null").select("owner", "doc_id", "line_no", "leaf", whole.alias("profile"))
     found = lines.select("owner", "line_no").limit(0)
     while True:
-        busy = lines.groupBy("leaf").agg(many.alias("many")).filter("many").select("leaf").checkpoint()
-        if busy.isEmpty():
+        busy = lines.groupBy("leaf").agg(many.alias("many")).filter("many").select("leaf")
+        lines = _stored(lines.join(busy, "leaf"))
+        if lines.isEmpty():
             return found
-        lines = lines.join(busy, "leaf").checkpoint()
 
         # The usual word of each place, and the place to part the other lines by: where the fewest have a rare word.
         places = lines.select("leaf", F.posexplode("profile").alias("place", "word"))
@@ -96,12 +103,18 @@ def recurring_lines(lines: DataFrame, min_docs: int, agreement: float) -> DataFr
         alone = F.xxhash64("leaf", "owner", "line_no")
         fits = F.when(same >= agreement * F.size("profile"), F.col("leaf")).otherwise(alone).alias("fits")
         deeper = F.xxhash64("leaf", "parting.place", F.get("profile", F.col("parting.place"))).alias("deeper")
-        lines = lines.join(usual.checkpoint(), "leaf").select("owner", "doc_id", "line_no", "profile", fits, deeper)
-        lines = _later_lines(lines.checkpoint(), "fits", many).checkpoint()
+        lines = _stored(lines.join(usual, "leaf").select("owner", "doc_id", "line_no", "profile", fits, deeper))
+        lines = _stored(_later_lines(lines, "fits", many))
         found = found.unionByName(lines.filter("later").select("owner", "line_no"))
         lines = lines.filter("later is null").select("owner", "doc_id", "line_no", F.col("deeper").alias("leaf"), "profile")
 
 
+def _remaining(part: Column) -> Column:
+    """The ``lines`` of a text without those whose numbers are in ``gone``."""
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(part["lines"]) - 1), part["gone"])
+    return F.array_join(F.transform(numbers, lambda i: F.get(part["lines"], i)), "\n")
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -123,15 +136,16 @@ def drop_recurring_lines(
     (by doc_id, null last) keeps it; so no wording leaves the corpus. Lines that only two documents
     share stay: these are mostly copies of each other, which should go or stay as a whole.
     A null text stays null. Repeated rows count as one document, and are
-    treated alike. A document may be left with an empty text.
+    treated alike. A document may be left with an empty text. A column named as ``dropped`` is replaced.
     """
-    checkpoint_root(docs.sparkSession)
-    lines = parse_lines(docs, doc_id, text, depth, min_words).checkpoint()
+    lines = _stored(parse_lines(docs, doc_id, text, depth, min_words))
     gone = copied_lines(lines, few_docs, copied_words).unionByName(recurring_lines(lines, min_docs, agreement))
     gone = gone.groupBy("owner").agg(F.array_sort(F.collect_set("line_no")).alias("_line_gone")).withColumnRenamed("owner", "_line_of")
     body = F.col(f"`{text}`")
     rows = docs.withColumn(_KEY, F.xxhash64(F.col(f"`{doc_id}`"), body)).join(gone, F.col(_KEY) == F.col("_line_of"), "left")
-    kept = F.filter(F.split(body, "\n"), lambda _, i: ~F.array_contains("_line_gone", i))
-    cleaned = F.when(F.col("_line_gone").isNull(), body).otherwise(F.array_join(kept, "\n"))
-    columns = [cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]
+    # Bound to a name, so that the text is split once; the time grows with the number of lines alone.
+    parts = F.array(F.struct(F.split(body, "\n").alias("lines"), F.col("_line_gone").alias("gone")))
+    kept = F.transform(parts, _remaining)[0]
+    cleaned = F.when(F.col("_line_gone").isNull(), body).otherwise(kept)
+    columns = [cleaned.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != dropped]
     return rows.select(*columns, F.coalesce("_line_gone", F.array().cast("array<int>")).alias(dropped))

@@ -273,3 +273,29 @@ def test_top_k(spark):
         scores = [(-int(np.dot(np.array(v) * 1024, np.array(vectors[i][1]) * 1024)), j) for j, v in vectors if j != i]
         mine = sorted((r for r in found if r.query_id == i), key=lambda r: r["rank"])
         assert [(-r.score, r.vec_id) for r in mine] == sorted(scores)[:4]
+
+
+def test_a_language_of_copies_does_not_spoil_the_others(spark):
+    """Made-up languages, one of which consists of one text in many copies."""
+    random = np.random.default_rng(8)
+
+    def text(letters):
+        return " ".join("".join(random.choice(list(letters), 5)) for _ in range(40))
+
+    rows = [(text("abcde"), "aa") for _ in range(150)] + [(text("fghij"), "bb") for _ in range(150)] + [(text("klmno"), "cc")] * 9000
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"), rows=60)
+    asked = [(1, text("abcde")), (2, text("fghij")), (3, text("klmno"))]
+    found = identify_languages(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "aa", 2: "bb", 3: "cc"}
+    assert all(0 <= r.score <= 1 for r in found)
+
+
+def test_boilerplate_in_a_text_of_many_lines(spark):
+    """Each third line is in all documents; the first document keeps them."""
+    shared = " ".join(["a line of these texts"] * 4)
+    texts = ["\n".join(shared if i % 3 == 0 else f"w{n} x{i}" for i in range(60_000)) for n in range(3)]
+    docs = spark.createDataFrame([(i, t, [0.5]) for i, t in enumerate(texts)], "doc_id long, text string, dropped_lines array<double>")
+    found = {r.doc_id: r for r in drop_recurring_lines(docs).collect()}
+    assert found[0].text == texts[0]
+    assert found[2].text.split("\n") == [line for i, line in enumerate(texts[2].split("\n")) if i % 3]
+    assert found[2].dropped_lines == list(range(0, 60_000, 3))
