@@ -20,13 +20,14 @@ from fleetpulse.session import new_work_dir
 
 def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are very short or repeat themselves too much."""
-    measured = measure_repetition(docs, keep=docs.columns)
-    return judge_repetition(measured).filter("kept").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("_document"), "text")  # apart from the measures, whose names they may share
+    measured = measure_repetition(rows, keep=["_document"])
+    return judge_repetition(measured).filter("kept").select("_document.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that recur across documents; the first document keeps each."""
-    return drop_recurring_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return drop_recurring_lines(docs, dropped="_dropped_lines").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
