@@ -13,6 +13,8 @@ import heapq
 import json
 import os
 import re
+import string
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,6 +42,8 @@ class WordEncoder:
 
         library = Tokenizer.from_file(path)
         self._normalize, self._cut = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        #: whether plain letters are one word, in lower case, so that most pieces need no call of the library
+        self._letters_join = [w for w, _ in self._cut(self._normalize(string.ascii_letters))] == [string.ascii_letters.lower()]
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self._added = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -184,14 +188,17 @@ class WordEncoder:
         if len(self._known) + len(new) > MOST_PIECES:
             self._known.clear()
             new = pieces
-        marked = [p for p in new if self._between.search(p)]
-        plain = list(set(new).difference(marked))
-        parts = dict(zip(plain, self._words(plain)))
+        letters = [p for p in new if self._letters_join and p.isalpha() and p.isascii()]
+        parts = {p: [p.lower()] for p in letters}
+        rest = [p for p in new if p not in parts]
+        marked = [p for p in rest if self._between.search(p)]
+        plain = list(set(rest).difference(marked))
+        parts |= zip(plain, self._words(plain))
         for piece in marked:
             texts = [t for t in self._between.split(piece) if t]
             parts[piece] = [w for t in texts for w in ([t] if t in self._added else self._words([t])[0])]
         words = list({w for p in parts.values() for w in p} - self._added.keys())
-        ids = {w: np.array(found, dtype="<u4").tobytes() for w, found in zip(words, self.encode_words(words))}
+        ids = {w: struct.pack(f"<{len(found)}I", *found) for w, found in zip(words, self.encode_words(words))}
         ids |= {name: i.to_bytes(4, "little") for name, i in self._added.items()}
         for piece, words in parts.items():
             self._known[piece] = b"".join([ids[w] for w in words])
@@ -203,19 +210,18 @@ class WordEncoder:
         while at < len(text):
             cut = _SPACE.search(text, at + most)
             end = cut.start() if cut else len(text)
-            pieces = _PIECE.findall(text, at, end)
-            try:
-                out.extend([self._known[p] for p in pieces])
-            except KeyError:
-                self._learn(set(pieces))
-                out.extend([self._known[p] for p in pieces])
+            out += self._encode_pieces([_PIECE.findall(text, at, end)])
             at = end
         return b"".join(out)
 
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """As ``encode``, but the words of all short texts are learned together, which is faster."""
-        self._learn({p for t in texts if len(t) < 1 << 16 for p in _PIECE.findall(t)})
-        return [self.encode(t) for t in texts]
+    def encode_all(self, texts: list[str], most: int = 1 << 16) -> list[bytes]:
+        """As ``encode`` for each text; those of up to ``most`` characters go together, which is faster."""
+        short = iter(self._encode_pieces([_PIECE.findall(t) for t in texts if len(t) <= most]))
+        return [next(short) if len(t) <= most else self.encode(t) for t in texts]
+
+    def _encode_pieces(self, texts: list[list[str]]) -> list[bytes]:
+        self._learn(set().union(*texts))
+        return [b"".join([self._known[p] for p in pieces]) for pieces in texts]
 
     def decode(self, ids: bytes) -> str:
         """The names of the tokens with spaces between them, as for any tokenizer without a decoder."""
