@@ -12,13 +12,26 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MOST_PIECES = 1_000_000  # kept in each Python worker, in about 200 MB
-_SPACES_MEET = re.compile(r"\s\s|^\s|\s$|\0")
+_OTHER_SPACE = re.compile(r"[^\S \n]|\0")
 _CUT = re.compile(r"(?<=\S)(?=\s\S)")
 _WORD = re.compile(r" ?(?!<\|)\S(?:(?!<\|)\S)*")
 
 
+def _is_plain(text: str) -> bool:
+    """Whether the only white space is single spaces and line breaks between words."""
+    if "  " in text or "\n\n" in text or " \n" in text or "\n " in text or text[:1].isspace() or text[-1:].isspace():
+        return False
+    return "\0" not in text and "\t" not in text and "\r" not in text if text.isascii() else not _OTHER_SPACE.search(text)
+
+
+def _is_word(piece: str) -> bool:
+    return piece[1:].isalnum() and (piece[0] == " " or piece[0].isalnum()) or bool(_WORD.fullmatch(piece))
+
+
 class PieceEncoder:
     """Encodes texts to arrays of unsigned 32-bit ids, without adding special tokens."""
 
@@ -29,6 +42,7 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._break = self._encode(["\n"])[0]
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         #: bytes that an id needs
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
 
@@ -36,12 +50,24 @@ class PieceEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4") for x in found]
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self._ids) + len(pieces) > MOST_PIECES:
-            self._ids.clear()
-        new = {p for p in pieces if p not in self._ids}  # a difference of sets would go through all known ones
+    def _learn(self, pieces: list[str]) -> list[bytes]:
+        """The ids of different pieces. Those used lately stay known; of the others, the older half is dropped."""
+        new = []
+        for piece in pieces:
+            if piece not in self._ids:
+                if piece in self._older:
+                    self._ids[piece] = self._older[piece]
+                else:
+                    new.append(piece)
+        self._encode_pieces(new)
+        found = [self._ids[p] for p in pieces]
+        if len(self._ids) > MOST_PIECES // 2:
+            self._ids, self._older = {}, self._ids
+        return found
+
+    def _encode_pieces(self, new: list[str]) -> None:
         # Short pieces are encoded many at a time, with line breaks between them, which become ids of their own.
-        words = [p for p in new if _WORD.fullmatch(p)] if len(self._break) == 1 else []
+        words = [p for p in new if _is_word(p)] if len(self._break) == 1 else []
         for i in range(0, len(words), 50):
             part = words[i : i + 50]
             ids = self._encode(["\n".join(part)])[0]
@@ -50,17 +76,24 @@ class PieceEncoder:
             for piece, end in zip(part, ends.tolist(), strict=True):
                 self._ids[piece] = data[start:end]
                 start = end + 4
-        rest = list(new.difference(words))
+        rest = list(set(new).difference(words))
         for piece, ids in zip(rest, self._encode(rest)):
             self._ids[piece] = ids.tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [
-            _CUT.split(text) if _SPACES_MEET.search(text) else text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-            for text in texts
+        marked = [
+            t.replace(" ", "\0 ").replace("\n", "\0\n\0") if _is_plain(t) else None if "\0" in t else "\0".join(_CUT.split(t))
+            for t in texts
         ]
-        self._learn(set().union(*cut))
-        return [np.frombuffer(b"".join([self._ids[p] for p in pieces]), dtype="<u4") for pieces in cut]
+        cut = pc.split_pattern(pa.array([m or "" for m in marked], pa.large_string()), "\0")
+        pieces = cut.flatten().dictionary_encode()
+        ids = pa.array(self._learn(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+        # The ids of all pieces now lie one after the other, in the order of the texts.
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, dtype="<i8")[cut.offsets.to_numpy()] // 4
+        data = np.frombuffer(data or b"", dtype="<u4", count=int(ends[-1]))
+        found = [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        return [self._encode([t])[0] if m is None else f for t, m, f in zip(texts, marked, found)]
 
 
 @lru_cache(maxsize=1)
