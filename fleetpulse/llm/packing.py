@@ -2,9 +2,9 @@
 
 Harmonic packing sorts pieces into classes of 1/k of the capacity and fills each class's
 sequences with k pieces. Documents may be cut, so the classes here are the halves: a document
-gives full sequences, then one piece for each binary digit of what is left, and a tail shorter
-than the smallest class, which takes a whole slot of it. Every worker fills its own sequences;
-no row is moved.
+gives full sequences, then one piece for each binary digit of what is left. A tail shorter than
+the smallest half is not cut; tails of each length are a class of their own. Every worker fills
+its own sequences; no row is moved.
 """
 
 from __future__ import annotations
@@ -41,13 +41,13 @@ class SequenceFiller:
                 rest -= size
             size //= 2
         if rest:
-            yield 0, rest
+            yield rest, rest
 
     def add(self, size: int, piece: tuple) -> Iterator[tuple]:
         """Put a piece (doc_id, start, length, ...) into its class; the pieces of a sequence come out when it is full."""
         held = self._open.setdefault(size, [])
         held.append(piece)
-        if len(held) == self.capacity // (size or self.shortest):
+        if len(held) == self.capacity // size:
             yield from self._close(held)
             held.clear()
 
@@ -59,12 +59,21 @@ class SequenceFiller:
         self._next += 1
 
     def finish(self) -> Iterator[tuple]:
-        """Close what is open: equal pieces in sequences whose lengths are powers of two, tails in one."""
+        """Close what is open: equal pieces in sequences whose lengths are powers of two, other tails together."""
+        mixed, length = [], 0
         for size, held in self._open.items():
-            while held:
-                n = len(held) if size == 0 else 1 << (len(held).bit_length() - 1)
+            while held and size & (size - 1) == 0:
+                n = 1 << (len(held).bit_length() - 1)
                 yield from self._close(held[:n])
                 del held[:n]
+            for piece in held:
+                if length + size > self.capacity:
+                    yield from self._close(mixed)
+                    mixed, length = [], 0
+                mixed.append(piece)
+                length += size
+        self._open.clear()
+        yield from self._close(mixed) if mixed else ()
 
 
 def pack_sequences(
