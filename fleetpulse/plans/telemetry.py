@@ -10,6 +10,7 @@ from fleetpulse.operators import fleet, windows
 from fleetpulse.operators.cleaning import REJECT_REASONS, telemetry_reject_reason
 from fleetpulse.operators.profitability import daily_revenue, trip_revenue_daily
 from fleetpulse.operators.timelines import fleet_time_use
+from fleetpulse.operators.trips import trip_records
 from fleetpulse.plans.inputs import clean_events, decoded_telemetry
 
 
@@ -208,3 +209,8 @@ def run_earnings_definition_gap(spark: SparkSession, data_dir: str, length: str
 def run_fleet_time_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle minutes per status, day, zone and time of day."""
     return fleet_time_use(clean_events(spark, data_dir))
+
+
+def run_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's assignment, pickup and end, with waiting and riding time, distance and final fare."""
+    return trip_records(clean_events(spark, data_dir))

@@ -324,3 +324,29 @@ SELECT CAST(h AS DATE) AS day, zone,
        coalesce(sum(time) FILTER (WHERE status = 'on_trip'), 0) / sum(time) AS utilization
 FROM hours WHERE time > 0 GROUP BY 1, 2, 3
 """
+
+TRIP_RECORDS_SQL = TELEMETRY_CTES + """,
+path AS (
+  SELECT *, min(CASE WHEN status = 'on_trip' THEN n END) OVER (PARTITION BY trip_id) AS pickup,
+         max(n) OVER (PARTITION BY trip_id) AS last,
+         lag(latitude) OVER (PARTITION BY trip_id ORDER BY n) AS lat, lag(longitude) OVER (PARTITION BY trip_id ORDER BY n) AS lon
+  FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY event_timestamp, event_id, latitude, longitude) AS n
+        FROM ev WHERE trip_id <> '')
+),
+steps AS (
+  SELECT trip_id,
+         min(event_timestamp) AS assigned_at,
+         max(event_timestamp) FILTER (WHERE n = pickup) AS picked_up_at,
+         max(event_timestamp) AS ended_at,
+         max(zone) FILTER (WHERE n = pickup) AS pickup_zone,
+         max(zone) FILTER (WHERE n = last) AS dropoff_zone,
+         coalesce(sum(2 * 6371 * asin(sqrt(least(1, pow(sin(radians(latitude - lat) / 2), 2)
+           + cos(radians(lat)) * cos(radians(latitude)) * pow(sin(radians(longitude - lon) / 2), 2))))) FILTER (WHERE n > pickup), 0) AS km
+  FROM path GROUP BY trip_id
+)
+SELECT trip_id, t.vehicle_id, assigned_at, picked_up_at, ended_at, pickup_zone, dropoff_zone,
+       (epoch_us(picked_up_at) - epoch_us(assigned_at)) / 6e7 AS wait_minutes,
+       (epoch_us(ended_at) - epoch_us(picked_up_at)) / 6e7 AS ride_minutes,
+       CASE WHEN picked_up_at IS NOT NULL THEN km END AS distance_km, t.final_fare
+FROM steps JOIN trips t USING (trip_id)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.schemas import EVENT_TABLE
 from fleetpulse.session import use_utc
+from fleetpulse.sources.compaction import read_appended
 from fleetpulse.sources.sinks import table_exists
 
 
@@ -35,5 +36,5 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_event_table(spark: SparkSession, path: str, day=None) -> DataFrame:
     """Clean events from the stored event table; with ``day``, from that date's partition alone."""
-    events = read_stored(spark, path, EVENT_TABLE)
+    events = read_appended(spark, path, EVENT_TABLE)
     return events if day is None else events.filter(F.col("event_date") == F.lit(str(day)).cast("date"))

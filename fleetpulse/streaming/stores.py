@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators.cleaning import clean_expenses, clean_telemetry
 from fleetpulse.plans.inputs import EXPENSE_TOPIC, TELEMETRY_TOPIC
-from fleetpulse.schemas import CLEAN_EVENT_COLUMNS, EXPENSE_COLUMNS, EXPENSE_TABLE
+from fleetpulse.schemas import CLEAN_EVENT_COLUMNS, EVENT_TABLE, EXPENSE_COLUMNS, EXPENSE_TABLE
+from fleetpulse.sources.compaction import merge_files
 from fleetpulse.sources.messages import decode_expenses, decode_telemetry, read_landed_topic
 from fleetpulse.sources.sinks import upsert_partitions
 from fleetpulse.sources.tables import read_event_table, read_stored
@@ -56,6 +57,24 @@ def run_telemetry_event_store(
     return read_event_table(spark, table).select(*EVENT_TABLE_COLUMNS)
 
 
+def compact_event_table(spark: SparkSession, table: str) -> None:
+    """Keep events that were stored more than once only once, as first stored, in few files for each date.
+
+    The stream may go on appending meanwhile, and a run that fails changes nothing.
+    """
+    merge_files(spark, table, EVENT_TABLE, "event_date", "processed_at")
+
+
+def run_compact_event_table(
+    spark: SparkSession, data_dir: str, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Bring the event table up to date with the landed telemetry topic, compact it, and return its contents."""
+    table, checkpoint = job_dirs(spark, "telemetry-events", table, checkpoint)
+    run_telemetry_event_store(spark, data_dir, table, checkpoint)
+    compact_event_table(spark, table)
+    return read_event_table(spark, table).select(*EVENT_TABLE_COLUMNS)
+
+
 def merge_expense_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Upsert one micro-batch of clean expenses (with arrival columns) into the table.
 

@@ -37,6 +37,7 @@ CASES = [
     (telemetry.run_driver_daily_earnings, sql.DRIVER_DAILY_EARNINGS_SQL, False),
     (telemetry.run_telemetry_rejects, sql.TELEMETRY_REJECTS_SQL, True),
     (telemetry.run_fleet_time_use, sql.FLEET_TIME_USE_SQL, False),
+    (telemetry.run_trip_records, sql.TRIP_RECORDS_SQL, False),
     (telemetry.run_zone_demand_by_hour, sql.ZONE_DEMAND_BY_HOUR_SQL, False),
 ]
 
