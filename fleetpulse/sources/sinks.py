@@ -17,6 +17,9 @@ from fleetpulse.operators.common import latest_by
 from fleetpulse.session import checkpoint_root
 
 
+_EMPTY = "\ue000empty"  # stands for a quoted empty text while a CSV file is read
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -119,6 +122,7 @@ def write_daily_csv(
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "true")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("dateFormat", "yyyy-MM-dd")
@@ -129,17 +133,25 @@ def write_daily_csv(
 
 
 def read_daily_csv(spark: SparkSession, path: str, schema: str, days: list | None = None) -> DataFrame:
-    """Read back CSV written by ``write_daily_csv`` with the given column types."""
+    """Read back CSV written by ``write_daily_csv`` with the given column types.
+
+    Texts come back as they were: with their line breaks, and empty ones apart from nulls.
+    """
     reader = (
         spark.read.schema(schema + ", day date")
         .option("header", "true")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("mode", "FAILFAST")
+        .option("multiLine", "true")
+        .option("emptyValue", _EMPTY)  # else an empty text would be read as null
     )
     df = reader.csv(path)
+    texts = [c for c, kind in df.dtypes if kind == "string"]
+    df = df.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
     if days is not None:
         df = df.filter(F.col("day").isin(days))
     return df.drop("day")
