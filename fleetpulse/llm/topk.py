@@ -70,7 +70,8 @@ def exact_top_k(
     rows, columns = 1 + asked.count() // query_block, 1 + given.count() // vector_block
 
     def deal(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("id", "terms"), F.lit(blocks)).alias(own)
+        # An int like the other number of a tile: equal numbers of two types hash to different partitions.
+        block = F.pmod(F.xxhash64("id", "terms"), F.lit(blocks)).cast("int").alias(own)
         return df.select("id", "terms", block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     def search(asked: pa.Table, given: pa.Table) -> pa.Table:

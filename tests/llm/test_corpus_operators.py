@@ -275,6 +275,25 @@ def test_top_k(spark):
         assert [(-r.score, r.vec_id) for r in mine] == sorted(scores)[:4]
 
 
+def test_top_k_with_many_shuffle_partitions(spark):
+    """Tiles must meet even if no shuffle partitions are merged."""
+    random = np.random.default_rng(2)
+    vectors = {i: random.integers(-9, 10, 5).astype(float).tolist() for i in range(50)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        found = exact_top_k(table.filter("vec_id % 10 = 0"), table, k=3, query_block=2, vector_block=16).collect()
+    finally:
+        spark.conf.set(name, before)
+    expected = []
+    for i in range(0, 50, 10):
+        scores = sorted((-int(np.dot(v, vectors[i])) * 1024**2, j) for j, v in vectors.items() if j != i)
+        expected += [(i, rank, j, -score) for rank, (score, j) in enumerate(scores[:3], 1)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_a_language_of_copies_does_not_spoil_the_others(spark):
     """Made-up languages, one of which consists of one text in many copies."""
     random = np.random.default_rng(8)
