@@ -65,32 +65,46 @@ def trip_final_fare(ev: DataFrame) -> DataFrame:
 def fleet_entities(ev: DataFrame, as_of: dt.datetime | None = None, recent_seconds: int = 60) -> DataFrame:
     """One row per vehicle (kind ``v``) and per trip (kind ``t``) from a single pass.
 
-    Each event is expanded into a vehicle row and, when it has a non-empty trip id, a
-    trip row; one aggregation keyed by ``(kind, id)`` yields each vehicle's newest event
-    (``latest``) and last active time (``idle_since``) and each trip's final fare row
-    (``final``). With ``as_of`` (``ev`` then carries ``broker_ts``) it also yields each
-    vehicle's newest arrival up to ``as_of`` and its arrivals in the last
-    ``recent_seconds``. Jobs that need both vehicles and trips read the topic once.
+    Events are first reduced to one row per vehicle, trip and hour. They are dealt by these
+    before, as a task would otherwise sort all events of its part of the input. Each of these
+    rows is expanded into a vehicle row and, when it has a non-empty trip id, a trip row; an
+    aggregation keyed by ``(kind, id)`` yields each vehicle's newest event (``latest``) and last
+    active time (``idle_since``) and each trip's final fare row (``final``). With ``as_of``
+    (``ev`` then carries ``broker_ts``) it also yields each vehicle's newest arrival up to
+    ``as_of`` and its arrivals in the last ``recent_seconds``. Jobs that need both vehicles and
+    trips read the topic once.
     """
     has_trip = F.col("trip_id").isNotNull() & (F.col("trip_id") != "")
-    keys = F.array(
-        F.struct(F.lit("v").alias("kind"), F.col("vehicle_id").alias("id")),
-        F.when(has_trip, F.struct(F.lit("t").alias("kind"), F.col("trip_id").alias("id"))),
-    )
-    rows = ev.select("*", F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("_k"))
+    hourly_aggs = [
+        F.max(F.struct("event_timestamp", "event_id", "zone", "status")).alias("latest"),
+        F.max(F.when(F.col("status").isin(*_NON_IDLE), F.col("event_timestamp"))).alias("idle_since"),
+        F.max(F.struct("fare", "event_timestamp", "event_id", "zone", "time_of_day")).alias("final"),
+    ]
     is_v = F.col("_k.kind") == "v"
     aggs = [
-        F.max(F.when(is_v, F.struct("event_timestamp", "event_id", "zone", "status"))).alias("latest"),
-        F.max(F.when(is_v & F.col("status").isin(*_NON_IDLE), F.col("event_timestamp"))).alias("idle_since"),
-        F.max(F.when(~is_v, F.struct("fare", "event_timestamp", "event_id", "zone", "time_of_day"))).alias("final"),
+        F.max(F.when(is_v, F.col("latest"))).alias("latest"),
+        F.max(F.when(is_v, F.col("idle_since"))).alias("idle_since"),
+        F.max(F.when(~is_v, F.col("final"))).alias("final"),
     ]
     if as_of is not None:
-        arrived = is_v & (F.col("broker_ts") <= F.lit(as_of))
+        arrived = F.col("broker_ts") <= F.lit(as_of)
         recent_from = F.lit(as_of - dt.timedelta(seconds=recent_seconds))
-        aggs += [
+        hourly_aggs += [
             F.max(F.when(arrived, F.col("broker_ts"))).alias("newest_arrival"),
             F.count_if(arrived & (F.col("broker_ts") > recent_from)).alias("recent"),
         ]
+        aggs += [
+            F.max(F.when(is_v, F.col("newest_arrival"))).alias("newest_arrival"),
+            F.sum(F.when(is_v, F.col("recent")).otherwise(F.lit(0))).alias("recent"),
+        ]
+    hour = F.date_trunc("hour", "event_timestamp")
+    dealt = ev.withColumns({"trip_id": F.when(has_trip, F.col("trip_id")), "_hour": hour}).repartition("vehicle_id", "trip_id", "_hour")
+    hourly = dealt.groupBy("vehicle_id", "trip_id", "_hour").agg(*hourly_aggs)
+    keys = F.array(
+        F.struct(F.lit("v").alias("kind"), F.col("vehicle_id").alias("id")),
+        F.when(F.col("trip_id").isNotNull(), F.struct(F.lit("t").alias("kind"), F.col("trip_id").alias("id"))),
+    )
+    rows = hourly.select("*", F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("_k"))
     return rows.groupBy(F.col("_k.kind").alias("kind"), F.col("_k.id").alias("id")).agg(*aggs)
 
 
