@@ -6,6 +6,7 @@ import pytest
 
 from fleetpulse.operators import fleet
 from fleetpulse.operators.cleaning import clean_telemetry
+from fleetpulse.plans import telemetry
 from fleetpulse.sources.messages import decode_telemetry
 from tests.builders import event, messages
 
@@ -25,3 +26,8 @@ def sorts_while_reading(df) -> bool:
 
 def test_fleet_utilization(events):
     assert not sorts_while_reading(fleet.fleet_utilization(events))
+
+
+def test_earnings_definition_gap(spark, events, monkeypatch):
+    monkeypatch.setattr(telemetry, "clean_events", lambda *_: events)
+    assert not sorts_while_reading(telemetry.run_earnings_definition_gap(spark, ""))
