@@ -83,12 +83,15 @@ def fleet_metrics_windows(ev: DataFrame, length: str = "5 minutes") -> DataFrame
     trip within the window, zone and time of day; a second one counts and sums per
     window, zone and time of day. The same plan runs on a stream after a watermark, with
     each window emitted once when the watermark passes its end.
+
+    A batch is dealt by window, zone and time of day first. Both aggregations then run where the
+    rows are, and no task has to sort all events of its part of the input.
     """
     kinds = F.array(
         F.struct(F.lit("v").alias("kind"), F.col("vehicle_id").alias("id")),
         F.when(F.col("trip_id").isNotNull(), F.struct(F.lit("t").alias("kind"), F.col("trip_id").alias("id"))),
     )
-    rows = ev.select(
+    ev = ev.select(
         F.window("event_timestamp", length).alias("window"),
         "zone",
         "time_of_day",
@@ -96,6 +99,19 @@ def fleet_metrics_windows(ev: DataFrame, length: str = "5 minutes") -> DataFrame
         "event_id",
         "status",
         "fare",
+        "vehicle_id",
+        "trip_id",
+    )
+    if not ev.isStreaming:
+        ev = ev.repartition("window", "zone", "time_of_day")
+    rows = ev.select(
+        "window",
+        "zone",
+        "time_of_day",
+        "event_timestamp",
+        "event_id",
+        "status",
+        "fare",
         F.explode(F.filter(kinds, lambda k: k.isNotNull())).alias("k"),
     )
     is_v_row = F.col("k.kind") == "v"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetpulse.operators import fleet
+from fleetpulse.operators import fleet, windows
 from fleetpulse.operators.cleaning import clean_telemetry
 from fleetpulse.plans import telemetry
 from fleetpulse.sources.messages import decode_telemetry
@@ -31,3 +31,7 @@ def test_fleet_utilization(events):
 def test_earnings_definition_gap(spark, events, monkeypatch):
     monkeypatch.setattr(telemetry, "clean_events", lambda *_: events)
     assert not sorts_while_reading(telemetry.run_earnings_definition_gap(spark, ""))
+
+
+def test_fleet_metrics_windows(events):
+    assert not sorts_while_reading(windows.fleet_metrics_windows(events))
