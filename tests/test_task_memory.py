@@ -6,7 +6,7 @@ import pytest
 
 from fleetpulse.operators import fleet, windows
 from fleetpulse.operators.cleaning import clean_telemetry
-from fleetpulse.plans import telemetry
+from fleetpulse.plans import backfill, telemetry
 from fleetpulse.sources.messages import decode_telemetry
 from tests.builders import event, messages
 
@@ -35,3 +35,9 @@ def test_earnings_definition_gap(spark, events, monkeypatch):
 
 def test_fleet_metrics_windows(events):
     assert not sorts_while_reading(windows.fleet_metrics_windows(events))
+
+
+def test_upsert_fleet_metrics(spark, events, monkeypatch):
+    monkeypatch.setattr(backfill, "clean_events", lambda *_: events)
+    monkeypatch.setattr(backfill, "upsert_fleet_metrics", lambda spark, rows, table: rows)
+    assert not sorts_while_reading(backfill.run_upsert_fleet_metrics(spark, "", ""))
