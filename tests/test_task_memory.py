@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from fleetpulse.operators import fleet, windows
@@ -41,3 +43,8 @@ def test_upsert_fleet_metrics(spark, events, monkeypatch):
     monkeypatch.setattr(backfill, "clean_events", lambda *_: events)
     monkeypatch.setattr(backfill, "upsert_fleet_metrics", lambda spark, rows, table: rows)
     assert not sorts_while_reading(backfill.run_upsert_fleet_metrics(spark, "", ""))
+
+
+def test_metric_snapshot(events):
+    as_of = dt.datetime(2026, 10, 2, tzinfo=dt.timezone.utc)
+    assert not sorts_while_reading(fleet.fleet_entities(events, as_of))
