@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.sources.sinks import table_exists
 
+ROWS_PER_FILE = 1_000_000  # about, in merged tables
+
 
 def _newest(spark: SparkSession, path: str) -> str | None:
     """The folder of the last complete merge of the table at ``path``."""
@@ -58,14 +60,19 @@ def merge_files(spark: SparkSession, path: str, schema: str, partition_col: str,
     """Rewrite a table that a stream appends to, with few files for each ``partition_col``.
 
     Rows that are equal in all columns but ``stamp`` become one, with the earliest stamp. Running it
-    again changes no row.
+    again changes no row. The rows are shuffled once: equal ones meet in the task that writes them.
     """
     merged, files = _newest(spark, path), _stream_files(spark, path, schema)
     if not files and merged is None:
         return
     rows = _rows(spark, path, schema, merged, files)
-    once = rows.groupBy([c for c in rows.columns if c != stamp]).agg(F.min(stamp).alias(stamp))
+    # One row for each value of partition_col, such as a date.
+    files_each = rows.groupBy(partition_col).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files"))
+    others = [c for c in rows.columns if c != stamp]
+    file = F.pmod(F.xxhash64(*others), F.coalesce("_files", F.lit(1))).alias("_file")
+    dealt = rows.join(F.broadcast(files_each), partition_col, "left").select(*rows.columns, file).repartition(partition_col, "_file")
+    once = dealt.groupBy(*others, "_file").agg(F.min(stamp).alias(stamp)).drop("_file")
     number = int(merged.rsplit("/", 1)[1].split("-")[0]) + 1 if merged else 1
     to = f"{path.rstrip('/')}-merged/{number:010d}-{uuid.uuid4().hex[:8]}"
-    once.hint("rebalance", partition_col).write.partitionBy(partition_col).parquet(f"{to}/rows")
+    once.write.partitionBy(partition_col).parquet(f"{to}/rows")
     _finish(spark, to, files)

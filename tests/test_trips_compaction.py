@@ -68,3 +68,21 @@ def test_compaction_loses_nothing(spark, tmp_path, monkeypatch):
     assert len(contents()) == len(set(before)) + 2
     stores.compact_event_table(spark, table)
     assert len(contents()) == len(set(before)) + 1
+
+
+def test_a_large_date_is_merged_into_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "ROWS_PER_FILE", 20)
+    topic, table, checkpoint = (str(tmp_path / n) for n in ("data", "events", "checkpoint"))
+    bodies = [event(fare=float(i)) for i in range(30)] * 2 + [event(timestamp=at(7, 0, day=2))] * 2
+    messages(spark, bodies).write.parquet(f"{topic}/telemetry_msgs.parquet")
+    name = "spark.sql.adaptive.coalescePartitions.enabled"  # else so few rows go into one file
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        rows = stores.run_compact_event_table(spark, topic, table, checkpoint).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert len(rows) == 31
+    assert {r.fare for r in rows} >= {float(i) for i in range(30)}
+    files = [len(list(day.glob("*.parquet"))) for day in (tmp_path / "events-merged").glob("*/rows/event_date=*")]
+    assert min(files) == 1 < max(files) <= 3
