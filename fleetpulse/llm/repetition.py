@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.textbytes import IS_SPACE, Chunk, SpanHashes, Words, per_text, text_chunks, words_of
+from fleetpulse.session import bound_batches
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -126,6 +127,7 @@ def measure_repetition(
     those that overlap. A null or empty text measures 0 everywhere. Rows are neither merged
     nor dropped; a column of ``keep`` must not have the name of a measure.
     """
+    bound_batches(docs.sparkSession)
     keep = [c for c in docs.columns if c != text] if keep is None else keep
     kept = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias("_measured_text"))
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1]], MEASURES])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.textbytes import LOWER, Chunk, SpanHashes, mix, text_chunks, words_of
-from fleetpulse.session import checkpoint_root
+from fleetpulse.session import bound_batches, checkpoint_root
 
 SIGNATURE_WORDS = 16  # of 64 bits
 ORDERS = 3  # for each entry of a sketch
@@ -163,6 +163,7 @@ def near_duplicate_groups(
     has another doc_id.
     """
     checkpoint_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     rows = describe_sets(docs, doc_id, text, size, sketch).checkpoint()
     signature = [f"s{i}" for i in range(SIGNATURE_WORDS)]
     marks = ["n_shingles", "sketch", *signature]

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19  # a worker needs some 100 bytes for each
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64)
 IS_SPACE = np.zeros(256, dtype=bool)

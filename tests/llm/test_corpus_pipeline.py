@@ -2,9 +2,12 @@
 
 import os
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from fleetpulse.llm.repetition import measure_repetition
 from tests.llm.test_corpus_operators import TOKENIZER, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -22,6 +25,17 @@ def test_short_texts_go(spark, docs):
     assert found.columns == docs.columns and found.count() == 7
 
 
+def test_workers_get_long_texts_in_small_batches(spark):
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 200_000).alias("text"))
+    measure_repetition(docs)  # made-up texts of a megabyte each
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    assert docs.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 8_000_000
+
+
 def test_one_row_of_each_group_stays(spark, docs):
     found = pipeline.one_of_each(spark, pipeline.good_texts(spark, docs, ""), "")
     assert found.columns == docs.columns
