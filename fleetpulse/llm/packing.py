@@ -17,7 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.tokens import encoder
+from fleetpulse.llm.textbytes import text_chunks
+from fleetpulse.llm.tokens import SLICE_BYTES, encoder
+from fleetpulse.session import bound_batches
 
 _NAMES = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
@@ -94,6 +96,7 @@ def pack_sequences(
     id alone; repeated rows are packed each; doc_id may be null and of any type. Sequence ids
     are unique, and depend on how Spark splits the input.
     """
+    bound_batches(docs.sparkSession)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     kept = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     schema = f"doc_id {kept.schema[0].dataType.simpleString()}, start long, length long, ids binary, "
@@ -111,8 +114,8 @@ def pack_sequences(
         kind = pa.int64()
         for batch in batches:
             kind = batch.schema.types[0]
-            for at in range(0, batch.num_rows, 1000):
-                part, out = batch.slice(at, 1000), []
+            for chunk in text_chunks(batch.column(1), SLICE_BYTES):
+                part, out = batch.slice(chunk.first, chunk.n), []
                 found = encoder(path).encode([t or "" for t in part.column(1).to_pylist()])
                 for name, ids in zip(part.column(0).to_pylist(), found):
                     data, start, total = ids.tobytes() + end, 0, len(ids) + 1

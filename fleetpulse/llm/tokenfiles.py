@@ -22,8 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.tokens import encoder
-from fleetpulse.session import checkpoint_root
+from fleetpulse.llm.textbytes import text_chunks
+from fleetpulse.llm.tokens import SLICE_BYTES, encoder
+from fleetpulse.session import bound_batches, checkpoint_root
 
 _INDEX, _TABLE, _END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
@@ -99,6 +100,7 @@ def write_token_files(
     new file; only the files returned count.
     """
     checkpoint_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     kept = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     kept = kept.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
@@ -108,8 +110,8 @@ def write_token_files(
 
         def encoded() -> Iterator[tuple[int | None, np.ndarray]]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 1000):
-                    part = batch.slice(at, 1000)
+                for chunk in text_chunks(batch.column(1), SLICE_BYTES):
+                    part = batch.slice(chunk.first, chunk.n)
                     found = encoder(path).encode([t or "" for t in part.column(1).to_pylist()])
                     for name, ids in zip(part.column(0).to_pylist(), found):
                         yield name, np.append(ids, np.uint32(end_id))

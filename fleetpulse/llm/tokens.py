@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MOST_PIECES = 1_000_000  # kept in each Python worker, in about 200 MB
+MOST_PIECES = 700_000  # kept in each Python worker, in about 140 MB
+SLICE_BYTES = 1 << 22  # of text to encode at once
 _OTHER_SPACE = re.compile(r"[^\S \n]|\0")
 _CUT = re.compile(r"(?<=\S)(?=\s\S)")
 _WORD = re.compile(r" ?(?!<\|)\S(?:(?!<\|)\S)*")
@@ -81,6 +82,12 @@ class PieceEncoder:
             self._ids[piece] = ids.tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = self._encode_by_pieces(texts)
+        # Arrow would keep what the pieces took, many times the size of the texts, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return found
+
+    def _encode_by_pieces(self, texts: list[str]) -> list[np.ndarray]:
         marked = [
             t.replace(" ", "\0 ").replace("\n", "\0\n\0") if _is_plain(t) else None if "\0" in t else "\0".join(_CUT.split(t))
             for t in texts

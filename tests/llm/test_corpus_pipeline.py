@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from fleetpulse.llm.packing import pack_sequences
 from fleetpulse.llm.repetition import measure_repetition
+from fleetpulse.session import BATCH_BYTES
 from tests.llm.test_corpus_operators import TOKENIZER, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -36,6 +38,21 @@ def test_workers_get_long_texts_in_small_batches(spark):
     assert docs.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 8_000_000
 
 
+def largest_batch(docs):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    return docs.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0]
+
+
+def test_packing_gets_long_texts_in_small_batches(spark):
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 200_000).alias("text"))
+    spark.conf.unset(BATCH_BYTES)  # other operators may have set it
+    pack_sequences(docs, tokenizer=TOKENIZER)  # made-up texts of a megabyte each
+    assert largest_batch(docs) < 8_000_000
+
+
 def test_one_row_of_each_group_stays(spark, docs):
     found = pipeline.one_of_each(spark, pipeline.good_texts(spark, docs, ""), "")
     assert found.columns == docs.columns
