@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MOST_PIECES = 700_000  # kept in each Python worker, in about 140 MB
-SLICE_BYTES = 1 << 22  # of text to encode at once
+MOST_PIECES = 500_000  # kept in each Python worker, in about 100 MB
+SLICE_BYTES = 1 << 21  # of text to encode at once
 _OTHER_SPACE = re.compile(r"[^\S \n]|\0")
 _CUT = re.compile(r"(?<=\S)(?=\s\S)")
 _WORD = re.compile(r" ?(?!<\|)\S(?:(?!<\|)\S)*")
