@@ -38,3 +38,13 @@ def read_event_table(spark: SparkSession, path: str, day=None) -> DataFrame:
     """Clean events from the stored event table; with ``day``, from that date's partition alone."""
     events = read_appended(spark, path, EVENT_TABLE)
     return events if day is None else events.filter(F.col("event_date") == F.lit(str(day)).cast("date"))
+
+
+def follow_event_table(spark: SparkSession, path: str) -> DataFrame:
+    """The event table as a stream of what its own stream appends, which must have been started before.
+
+    A micro-batch takes all files stored since the last one. The files of one append hold many dates, so
+    a part of them would move the watermark past events that are stored already.
+    """
+    use_utc(spark)
+    return spark.readStream.schema(EVENT_TABLE).parquet(path)

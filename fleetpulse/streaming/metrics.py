@@ -49,9 +49,10 @@ def read_metrics_table(spark: SparkSession, table: str) -> DataFrame:
     return read_stored(spark, table, METRIC_TABLE).select(*METRIC_COLUMNS)
 
 
-def start_fleet_metrics_stream(msgs: DataFrame, table: str, checkpoint: str, length: str = "5 minutes", available_now: bool = True):
-    spark = msgs.sparkSession
-    metrics = streaming_fleet_metrics(clean_telemetry(decode_telemetry(msgs)), length)
+def start_fleet_metrics_stream(ev: DataFrame, table: str, checkpoint: str, length: str = "5 minutes", available_now: bool = True):
+    """Merge the metrics of a stream of clean events into the metrics table as windows close."""
+    spark = ev.sparkSession
+    metrics = streaming_fleet_metrics(ev, length)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         merge_metric_rows(spark, batch, table)
@@ -69,7 +70,7 @@ def run_fleet_metrics_stream(
     """Stream the landed telemetry topic into the metrics table at ``table``."""
     _, checkpoint = job_dirs(spark, "fleet-metrics", table, checkpoint)
     msgs = read_landed_topic(spark, data_dir, TELEMETRY_TOPIC, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    run_to_end(start_fleet_metrics_stream(msgs, table, checkpoint))
+    run_to_end(start_fleet_metrics_stream(clean_telemetry(decode_telemetry(msgs)), table, checkpoint))
     return read_metrics_table(spark, table)
 
 

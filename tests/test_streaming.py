@@ -127,6 +127,31 @@ def test_pipeline_starts_three_checkpointed_queries(spark, tmp_path):
     assert metrics.read_metrics_table(spark, str(out / "metrics")).count() == 1
 
 
+def test_metrics_follow_the_event_table_over_restarts(spark, tmp_path):
+    from fleetpulse.operators.windows import fleet_metrics_windows
+    from fleetpulse.sources.messages import read_landed_topic
+    from fleetpulse.streaming.pipeline import start_pipeline
+
+    folder, out = str(tmp_path / "topics"), tmp_path / "out"
+    write_topic_file(folder, "expense_msgs", [expense()], 0)
+    bodies = []
+    for day in (1, 2, 3):
+        # Each part holds two dates, so it is stored in several files.
+        part = [event(vehicle_id=f"V{m}", fare=float(m), timestamp=at(h, m, day=d)) for d, h in ((day, 23), (day + 1, 1)) for m in range(9)]
+        write_topic_file(folder, "telemetry_msgs", part, 100 * day)
+        bodies += part
+        topics = [read_landed_topic(spark, folder, name, streaming=True) for name in ("telemetry_msgs", "expense_msgs")]
+        queries = start_pipeline(*topics, *(str(out / d) for d in ("events", "metrics", "expenses", "ckpt")), available_now=True)
+        for q in queries:
+            q.awaitTermination()
+            assert q.exception() is None
+        # Messages are not decoded a second time.
+        assert queries[1].lastProgress["sources"][0]["description"].endswith("/events]")
+    got = metrics.read_metrics_table(spark, str(out / "metrics"))
+    closed = fleet_metrics_windows(_batch_events(spark, bodies)).filter(F.col("window_end") < F.lit(at(1, 0, day=4)).cast("timestamp"))
+    assert sorted(got.collect()) == sorted(closed.select(*got.columns).collect()) and got.count() == 10
+
+
 def test_late_events_match_a_sequential_scan(spark, sf001):
     from fleetpulse.plans.inputs import clean_events
 
