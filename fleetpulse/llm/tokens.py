@@ -33,6 +33,14 @@ def _is_word(piece: str) -> bool:
     return piece[1:].isalnum() and (piece[0] == " " or piece[0].isalnum()) or bool(_WORD.fullmatch(piece))
 
 
+def _texts(pieces: pa.LargeStringArray) -> list[str]:
+    """The pieces, none of which holds a null character, as one text that is cut again: much faster than one by one."""
+    if not len(pieces):
+        return []
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), pa.scalar("\0", pieces.type))
+    return joined[0].as_py().split("\0")
+
+
 class PieceEncoder:
     """Encodes texts to arrays of unsigned 32-bit ids, without adding special tokens."""
 
@@ -53,33 +61,40 @@ class PieceEncoder:
 
     def _learn(self, pieces: list[str]) -> list[bytes]:
         """The ids of different pieces. Those used lately stay known; of the others, the older half is dropped."""
+        found = list(map(self._ids.get, pieces))
         new = []
-        for piece in pieces:
-            if piece not in self._ids:
-                if piece in self._older:
-                    self._ids[piece] = self._older[piece]
+        for i, ids in enumerate(found):
+            if ids is None:
+                if pieces[i] in self._older:
+                    found[i] = self._ids[pieces[i]] = self._older[pieces[i]]
                 else:
-                    new.append(piece)
-        self._encode_pieces(new)
-        found = [self._ids[p] for p in pieces]
+                    new.append(i)
+        texts = [pieces[i] for i in new]
+        encoded = self._encode_pieces(texts)
+        self._ids.update(zip(texts, encoded))
+        for i, ids in zip(new, encoded):
+            found[i] = ids
         if len(self._ids) > MOST_PIECES // 2:
             self._ids, self._older = {}, self._ids
         return found
 
-    def _encode_pieces(self, new: list[str]) -> None:
+    def _encode_pieces(self, new: list[str]) -> list[bytes]:
         # Short pieces are encoded many at a time, with line breaks between them, which become ids of their own.
-        words = [p for p in new if _is_word(p)] if len(self._break) == 1 else []
-        for i in range(0, len(words), 50):
-            part = words[i : i + 50]
-            ids = self._encode(["\n".join(part)])[0]
+        found = [b""] * len(new)
+        words, rest = [], []
+        for i, piece in enumerate(new):
+            (words if len(self._break) == 1 and _is_word(piece) else rest).append(i)
+        for at in range(0, len(words), 50):
+            part = words[at : at + 50]
+            ids = self._encode(["\n".join([new[i] for i in part])])[0]
             ends = np.append(np.flatnonzero(ids == self._break[0]), len(ids)) * 4
             data, start = ids.tobytes(), 0
-            for piece, end in zip(part, ends.tolist(), strict=True):
-                self._ids[piece] = data[start:end]
+            for i, end in zip(part, ends.tolist(), strict=True):
+                found[i] = data[start:end]
                 start = end + 4
-        rest = list(set(new).difference(words))
-        for piece, ids in zip(rest, self._encode(rest)):
-            self._ids[piece] = ids.tobytes()
+        for i, ids in zip(rest, self._encode([new[i] for i in rest])):
+            found[i] = ids.tobytes()
+        return found
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self._encode_by_pieces(texts)
@@ -94,7 +109,7 @@ class PieceEncoder:
         ]
         cut = pc.split_pattern(pa.array([m or "" for m in marked], pa.large_string()), "\0")
         pieces = cut.flatten().dictionary_encode()
-        ids = pa.array(self._learn(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+        ids = pa.array(self._learn(_texts(pieces.dictionary)), pa.large_binary()).take(pieces.indices)
         # The ids of all pieces now lie one after the other, in the order of the texts.
         _, ends, data = ids.buffers()
         ends = np.frombuffer(ends, dtype="<i8")[cut.offsets.to_numpy()] // 4
